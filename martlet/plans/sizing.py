@@ -1,0 +1,22 @@
+"""Size checks before broadcasting a side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a catalogue-like table may have and still be broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def small_dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is proven small.
+
+    Above the bound the hint is left off and Spark plans an ordinary shuffle join.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df

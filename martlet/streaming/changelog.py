@@ -1,0 +1,46 @@
+"""A keyed sink for streaming aggregates in update mode.
+
+Each micro-batch writes its updated rows, which carry absolute values, into its own
+folder ``batch_id=<n>``; rewriting a batch after a restart replaces that folder, so a
+replay is harmless. Reading takes, per key, the row of the latest batch. Writes cost
+only the size of the batch; ``compact`` folds the log into one snapshot when it has
+grown.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch of updated rows (idempotent per ``batch_id``)."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
+                schema: str | None = None) -> DataFrame:
+    """Current rows of the log: for each key, the row written by the latest batch."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(f"{schema}, batch_id BIGINT")
+    try:
+        log = reader.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        # No batch has been written yet: the log is empty.
+        log = spark.createDataFrame([], f"{schema}, batch_id BIGINT")
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, "_row.*")
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
+    """Write the current rows of the log to ``target`` as one snapshot."""
+    read_latest(spark, path, keys).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
