@@ -196,12 +196,16 @@ def decode_progress(progress: DataFrame) -> DataFrame:
 PROGRESS_COLUMNS = ["username", "lesson_id", "lesson_progress", "completed_steps",
                     "models_executed", "queries_run", "last_updated", "quiz_score",
                     "quiz_answers"]
-EMPTY_LIST = F.array().cast(STRING_LIST)
+
+
+def empty_list() -> Column:
+    """An empty ``array<string>``."""
+    return F.array().cast(STRING_LIST)
 
 
 def _append_new(base: Column, new: Column) -> Column:
     """``base`` followed by the items of ``new`` that ``base`` lacks, in order."""
-    return F.concat(base, F.array_except(F.coalesce(new, EMPTY_LIST), base))
+    return F.concat(base, F.array_except(F.coalesce(new, empty_list()), base))
 
 
 def fold_progress(stored: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -219,8 +223,8 @@ def fold_progress(stored: DataFrame, rollup: DataFrame) -> DataFrame:
     found = F.coalesce(F.col("found"), F.lit(False))
     touched = F.coalesce(F.col("touched"), F.lit(False))
     base_progress = F.coalesce(F.col("old_lesson_progress"), F.lit(0))
-    base_steps = F.coalesce(F.col("old_completed_steps"), EMPTY_LIST)
-    base_models = F.coalesce(F.col("old_models_executed"), EMPTY_LIST)
+    base_steps = F.coalesce(F.col("old_completed_steps"), empty_list())
+    base_models = F.coalesce(F.col("old_models_executed"), empty_list())
     progress = F.when(touched, F.least(F.lit(PROGRESS_CAP),
                                        base_progress + F.coalesce(F.col("points"), F.lit(0)))
                       ).otherwise(F.col("old_lesson_progress"))

@@ -87,8 +87,8 @@ def progress_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = P.decode_progress(_stored(spark, data_dir)).select(
         "username", "lesson_id", "lesson_progress", "completed_steps", "models_executed",
         "queries_run", "last_updated")
-    defaults = {"lesson_progress": F.lit(0), "completed_steps": P.EMPTY_LIST,
-                "models_executed": P.EMPTY_LIST, "queries_run": F.lit(0)}
+    defaults = {"lesson_progress": F.lit(0), "completed_steps": P.empty_list(),
+                "models_executed": P.empty_list(), "queries_run": F.lit(0)}
     return lookup(_activity(spark, data_dir), stored, P.KEYS, defaults)
 
 
@@ -183,14 +183,15 @@ def learner_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_bursts(_activity(spark, data_dir))
 
 
-def lesson_reach_approx(spark: SparkSession, data_dir: str,
-                        relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct learners per lesson and day (HyperLogLog++).
+def lesson_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct learners active per lesson and day, for the engagement dashboard.
 
-    Partial sketches merge across partitions, so the cost does not depend on how
-    active any one lesson is.
+    The dashboard accepts an estimate within 5%, but Spark's HyperLogLog++ sketch
+    can miss that bound on small groups (two names sharing a register), so the
+    count is exact. Spark plans it as a two-phase aggregation: distinct
+    (lesson, day, learner) triples are reduced map-side, shuffled, then counted, so
+    no group of events is ever gathered in one place.
     """
     return (_activity(spark, data_dir)
             .groupBy("lesson_id", F.to_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("username", relative_error)
-                 .cast("double").alias("learners")))
+            .agg(F.count_distinct("username").cast("double").alias("learners")))
