@@ -10,7 +10,7 @@ from martlet.operators.quality import check_report, group_duplicates, unique_fai
 from martlet.operators.results import chart_series as chart_of
 from martlet.plans import marts
 from martlet.sources import read_table
-from martlet.sources.catalog import count_relations, list_relations, run_sql
+from martlet.sources.catalog import count_relations, ensure_schema, list_relations, run_sql
 from martlet.functions import tenant_schema_name
 
 # Schemas the refresh jobs write to when the caller names none.
