@@ -31,7 +31,7 @@ def _gap_seconds(later: str, earlier: str):
 def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECONDS,
                     slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One row per burst: ``username, burst_start, burst_end, events, lessons``."""
-    events = distinct_events(activity).select(
+    events = distinct_events(activity, ["username", "ts", "seq", "lesson_id"]).select(
         "username", "ts", "seq", "lesson_id",
         F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(slice_seconds * 1_000_000))
         .alias("slice"))

@@ -46,13 +46,24 @@ ITEM_COLUMNS = ["username", "lesson_id", "kind", "item", "first_seq", "first_pos
                 "events", "points", "last_ts"]
 
 
-def distinct_events(activity: DataFrame) -> DataFrame:
+def distinct_events(activity: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per event: rows that share a ``seq`` are copies of one event.
 
-    This is a shuffle keyed on ``seq`` alone, which spreads evenly however much of
+    Copies are identical rows, so an exact row-level distinct over the needed
+    columns removes them. All columns are grouping keys, which lets Spark use a hash
+    aggregate (no sort) and push filters on any column below the shuffle into the
+    Parquet scan. The shuffle hashes whole rows, so it spreads evenly however much of
     the log one learner owns.
     """
-    return activity.dropDuplicates(["seq"])
+    return (activity.select(*columns) if columns else activity).distinct()
+
+
+def stream_distinct_events(events: DataFrame) -> DataFrame:
+    """Streaming counterpart of ``distinct_events``: drop replays by ``seq``.
+
+    The streaming state keeps only the ``seq`` of each event seen.
+    """
+    return events.dropDuplicates(["seq"])
 
 
 def points_of(action: Column) -> Column:
@@ -109,19 +120,32 @@ def event_items(events: DataFrame) -> DataFrame:
             .select("username", "lesson_id", "seq", "it.*"))
 
 
+# First occurrence of an item is ordered by (seq, list position). Both are packed
+# into one exact decimal, seq * 2^31 + position, so the minimum has a fixed-width
+# buffer and the aggregation runs as a hash aggregate with map-side combining.
+_POSITION_RANGE = 2 ** 31
+
+
+def _first_key(seq: Column, pos: Column) -> Column:
+    return (seq.cast("decimal(20,0)") * F.lit(_POSITION_RANGE).cast("decimal(10,0)")
+            + pos.cast("decimal(10,0)"))
+
+
 def aggregate_items(items: DataFrame) -> DataFrame:
     """Per learner, lesson and item: first occurrence, event count, points, last time.
 
     Works on a batch DataFrame or a streaming one (as a stateful aggregation).
     """
     return (items.groupBy("username", "lesson_id", "kind", "item")
-            .agg(F.min(F.struct("seq", "pos")).alias("first"),
+            .agg(F.min(_first_key(F.col("seq"), F.col("pos"))).alias("first"),
                  F.count(F.lit(1)).alias("events"),
                  F.sum("points").alias("points"),
                  F.max("ts").alias("last_ts"))
             .select("username", "lesson_id", "kind", "item",
-                    F.col("first.seq").alias("first_seq"),
-                    F.col("first.pos").alias("first_pos"),
+                    F.floor(F.col("first") / F.lit(_POSITION_RANGE)).cast("bigint")
+                    .alias("first_seq"),
+                    F.pmod(F.col("first"), F.lit(_POSITION_RANGE)).cast("int")
+                    .alias("first_pos"),
                     "events", "points", "last_ts"))
 
 
@@ -183,7 +207,8 @@ def models_executed(activity: DataFrame) -> DataFrame:
 
 def queries_run(activity: DataFrame) -> DataFrame:
     """Number of distinct successful-query events per learner and lesson."""
-    events = distinct_events(activity).where(F.col("action") == "query_executed")
+    events = distinct_events(activity, ["seq", "username", "lesson_id", "action"]) \
+        .where(F.col("action") == "query_executed")
     return events.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("queries"))
 
 

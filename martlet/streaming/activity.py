@@ -59,7 +59,7 @@ def ingest_stream(events: DataFrame, table_path: str, checkpoint: str,
     The file sink commits every batch in its own log, so a restarted query neither
     loses nor duplicates rows; late events are kept.
     """
-    deduped = P.distinct_events(events)
+    deduped = P.stream_distinct_events(events)
     writer = deduped.writeStream.format("parquet").option("path", table_path) \
                     .outputMode("append")
     return _start(writer, checkpoint, available_now)
@@ -67,7 +67,7 @@ def ingest_stream(events: DataFrame, table_path: str, checkpoint: str,
 
 def progress_items_stream(events: DataFrame) -> DataFrame:
     """Streaming per-item progress aggregates (update mode)."""
-    return P.aggregate_items(P.event_items(P.distinct_events(events)))
+    return P.aggregate_items(P.event_items(P.stream_distinct_events(events)))
 
 
 def progress_stream(events: DataFrame, sink: str, checkpoint: str,
