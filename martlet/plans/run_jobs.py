@@ -29,28 +29,39 @@ ACTIVITY_RULES = ["replayed", "unknown_user", "unknown_lesson", "other_action",
 def activity_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the activity log that break each expectation, always six rules.
 
-    One pass flags every row against the learner and lesson lists; ``replayed`` is
-    the row count minus the exact distinct ``seq`` count of the same aggregation.
+    The log is first reduced to row counts per learner, lesson, action and the two
+    per-row flags (map-side combined, so a very active learner costs nothing
+    extra); only that small summary is joined to the learner and lesson lists.
+    ``replayed`` is the row count minus the number of distinct ``seq`` values,
+    from a grouped count per ``seq``.
     """
     activity = read_table(spark, data_dir, "activity")
+    action = F.col("action")
+    summary = activity.groupBy(
+        "username", "lesson_id", "action",
+        ((action == "model_saved") & F.col("model_file").isNull()).alias("save_without_file"),
+        ((action == "models_executed") & F.coalesce(F.size("models") <= 0, F.lit(True)))
+        .alias("run_without_models"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     learners = read_table(spark, data_dir, "learners").select(
         "username", F.lit(True).alias("_user"))
-    lessons = read_table(spark, data_dir, "lessons").select(
-        "lesson_id", F.lit(True).alias("_lesson"))
-    flagged = activity.join(learners, "username", "left").join(
-        small_dimension(lessons), "lesson_id", "left")
-    action = F.col("action")
+    lessons = small_dimension(read_table(spark, data_dir, "lessons").select(
+        "lesson_id", F.lit(True).alias("_lesson")))
+    flagged = summary.join(learners, "username", "left").join(lessons, "lesson_id", "left")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
     counts = flagged.agg(
-        (F.count(F.lit(1)) - F.count_distinct("seq")).alias("replayed"),
-        F.count_if(F.col("_user").isNull()).alias("unknown_user"),
-        F.count_if(F.col("_lesson").isNull()).alias("unknown_lesson"),
-        F.count_if(~action.isin(list(ACTION_POINTS))).alias("other_action"),
-        F.count_if((action == "model_saved") & F.col("model_file").isNull())
-        .alias("save_without_file"),
-        F.count_if((action == "models_executed")
-                   & F.coalesce(F.size("models") <= 0, F.lit(True)))
-        .alias("run_without_models"))
-    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"),
-                                           F.col(r).cast("bigint").alias("rows"))
-                                  for r in ACTIVITY_RULES]))
-    return counts.select(stacked.alias("r")).select("r.rule", "r.rows")
+        rows_where(F.col("_user").isNull()).alias("unknown_user"),
+        rows_where(F.col("_lesson").isNull()).alias("unknown_lesson"),
+        rows_where(~action.isin(list(ACTION_POINTS))).alias("other_action"),
+        rows_where(F.col("save_without_file")).alias("save_without_file"),
+        rows_where(F.col("run_without_models")).alias("run_without_models"))
+    replayed = (activity.groupBy("seq").agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
+                     .alias("replayed")))
+    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows"))
+                                  for r in ACTIVITY_RULES[1:]]))
+    return (replayed.select(F.lit("replayed").alias("rule"), F.col("replayed").alias("rows"))
+            .unionByName(counts.select(stacked.alias("r")).select("r.rule", "r.rows")))
