@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.operators.quality import check_report, group_duplicates, unique_failures
 from martlet.operators.results import chart_series as chart_of
 from martlet.plans import marts
+from martlet.plans.build import run_together
 from martlet.sources import read_table
 from martlet.sources.catalog import count_relations, ensure_schema, list_relations, run_sql
 from martlet.functions import tenant_schema_name
@@ -154,9 +155,10 @@ def cafe_mart_refresh(spark: SparkSession, data_dir: str,
 
 
 def refresh_all(spark: SparkSession, data_dir: str, schema: str) -> str:
-    """Run both refresh jobs into ``schema``."""
-    orders_mart_refresh(spark, data_dir, schema)
-    cafe_mart_refresh(spark, data_dir, schema)
+    """Run both refresh jobs into ``schema``, side by side (they share no relation)."""
+    ensure_schema(spark, schema)
+    run_together([lambda: orders_mart_refresh(spark, data_dir, schema),
+                  lambda: cafe_mart_refresh(spark, data_dir, schema)])
     return schema
 
 

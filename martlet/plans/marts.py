@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.plans.build import build_in_levels
 from martlet.sources.catalog import ensure_schema, qualified, write_table, write_view
 
 # Staging select list of the orders pipeline, shared by the DataFrame model and the
@@ -134,22 +135,27 @@ def refresh_cafe(spark: SparkSession, cafe_orders: DataFrame, cafe_customers: Da
     """Rebuild the café pipeline in ``schema`` and return the customer dimension.
 
     Stores both inputs, their unchanged copies, the staged tables, the sales fact and
-    then the dimension, each read back from storage by its child.
+    then the dimension, each read back from storage by its child. Relations of one
+    level are written together; a level starts when its parents are stored.
     """
     ensure_schema(spark, schema)
 
     def table(name: str) -> DataFrame:
         return spark.table(qualified(schema, name))
 
-    write_table(cafe_orders, schema, "cafe_orders")
-    write_table(cafe_customers, schema, "cafe_customers")
-    write_table(table("cafe_orders"), schema, "raw_cafe_orders")
-    write_table(table("cafe_customers"), schema, "raw_cafe_customers")
-    write_table(stg_cafe_orders(table("raw_cafe_orders")), schema, "stg_cafe_orders")
-    write_table(stg_cafe_customers(table("raw_cafe_customers")), schema, "stg_cafe_customers")
-    write_table(fact_sales(table("stg_cafe_orders")), schema, "fact_sales")
-    write_table(dim_customers(table("stg_cafe_customers"), table("fact_sales")),
-                schema, "dim_customers")
+    build_in_levels([
+        [lambda: write_table(cafe_orders, schema, "cafe_orders"),
+         lambda: write_table(cafe_customers, schema, "cafe_customers")],
+        [lambda: write_table(table("cafe_orders"), schema, "raw_cafe_orders"),
+         lambda: write_table(table("cafe_customers"), schema, "raw_cafe_customers")],
+        [lambda: write_table(stg_cafe_orders(table("raw_cafe_orders")), schema,
+                             "stg_cafe_orders"),
+         lambda: write_table(stg_cafe_customers(table("raw_cafe_customers")), schema,
+                             "stg_cafe_customers")],
+        [lambda: write_table(fact_sales(table("stg_cafe_orders")), schema, "fact_sales")],
+        [lambda: write_table(dim_customers(table("stg_cafe_customers"), table("fact_sales")),
+                             schema, "dim_customers")],
+    ])
     return table("dim_customers")
 
 
