@@ -195,3 +195,28 @@ def lesson_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_activity(spark, data_dir)
             .groupBy("lesson_id", F.to_date("ts").alias("day"))
             .agg(F.count_distinct("username").cast("double").alias("learners")))
+
+
+def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lesson and counted action: distinct learners who reached that step.
+
+    Lists every counted action for every lesson seen in activity, in lesson order
+    (``step_order`` 1 to 5), with 0 learners where nobody got that far, and the
+    share of the lesson's active learners, so a drop between steps shows where
+    learners stop. Distinct learners are counted with a two-phase aggregation.
+    """
+    activity = _activity(spark, data_dir)
+    reached = (activity.where(F.col("action").isin(list(P.ACTION_POINTS)))
+               .groupBy("lesson_id", "action")
+               .agg(F.count_distinct("username").alias("learners")))
+    active = activity.groupBy("lesson_id").agg(
+        F.count_distinct("username").alias("active_learners"))
+    steps = spark.createDataFrame(
+        [(a, i) for i, a in enumerate(P.ACTION_POINTS, start=1)],
+        "action STRING, step_order INT")
+    grid = active.join(F.broadcast(steps), how="cross")
+    return (grid.join(reached, ["lesson_id", "action"], "left")
+            .select("lesson_id", "step_order", "action",
+                    F.coalesce("learners", F.lit(0)).cast("bigint").alias("learners"),
+                    (F.coalesce("learners", F.lit(0)) / F.col("active_learners"))
+                    .alias("share")))
