@@ -85,6 +85,15 @@ def progress_stream(events: DataFrame, sink: str, checkpoint: str,
 def read_progress(spark: SparkSession, sink: str, stored: DataFrame) -> DataFrame:
     """The progress table: stored progress folded with the sink's current items."""
     items = changelog.read_latest(spark, sink, ITEM_KEYS, ITEM_SCHEMA)
+    return _fold(items, stored)
+
+
+def compact_progress(spark: SparkSession, sink: str) -> int | None:
+    """Fold the progress sink's log into a snapshot; run it between micro-batches."""
+    return changelog.compact(spark, sink, ITEM_KEYS, ITEM_SCHEMA)
+
+
+def _fold(items: DataFrame, stored: DataFrame) -> DataFrame:
     folded = P.fold_progress(P.decode_progress(stored), P.rollup_items(items))
     return folded.select(*P.PROGRESS_COLUMNS)
 

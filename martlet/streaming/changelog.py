@@ -1,46 +1,82 @@
 """A keyed sink for streaming aggregates in update mode.
 
 Each micro-batch writes its updated rows, which carry absolute values, into its own
-folder ``batch_id=<n>``; rewriting a batch after a restart replaces that folder, so a
-replay is harmless. Reading takes, per key, the row of the latest batch. Writes cost
-only the size of the batch; ``compact`` folds the log into one snapshot when it has
-grown.
+folder ``log/batch_id=<n>``; rewriting a batch after a restart replaces that folder,
+so a replay is harmless. Reading takes, per key, the row of the latest batch.
+Writes cost only the size of the batch.
+
+``compact`` folds everything up to the latest batch into ``snapshots/upto=<n>``;
+readers then combine the newest snapshot with the log batches written after it, so
+the read cost stays bounded however long the stream runs. Older log folders are
+left in place (ignored by readers) for the operator to archive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+
+def _log(path: str) -> str:
+    return f"{path.rstrip('/')}/log"
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch of updated rows (idempotent per ``batch_id``)."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    batch.write.mode("overwrite").parquet(f"{_log(path)}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
-                schema: str | None = None) -> DataFrame:
-    """Current rows of the log: for each key, the row written by the latest batch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, batch_id BIGINT")
+def _read(spark: SparkSession, path: str, schema: str, part: str) -> DataFrame | None:
     try:
-        log = reader.parquet(path)
+        return spark.read.schema(f"{schema}, {part} BIGINT").parquet(path)
     except AnalysisException:
-        if schema is None:
-            raise
-        # No batch has been written yet: the log is empty.
-        log = spark.createDataFrame([], f"{schema}, batch_id BIGINT")
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
+        return None  # nothing written there yet
+
+
+def log_batches(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """All logged rows with their ``batch_id``, or None when no batch was written."""
+    return _read(spark, _log(path), schema, "batch_id")
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
+                schema: str) -> DataFrame:
+    """Current rows of the sink: per key, the newest value."""
+    keys = list(keys)
+    snaps = _read(spark, _snapshots(path), schema, "upto")
+    log = log_batches(spark, path, schema)
+    upto = None
+    if snaps is not None:
+        upto = snaps.agg(F.max("upto")).first()[0]  # folder metadata only
+    parts = []
+    if upto is not None:
+        parts.append(snaps.where(F.col("upto") == upto)
+                     .withColumnRenamed("upto", "batch_id"))
+        if log is not None:
+            parts.append(log.where(F.col("batch_id") > upto))
+    elif log is not None:
+        parts.append(log)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, "_row.*")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> DataFrame:
-    """Write the current rows of the log to ``target`` as one snapshot."""
-    read_latest(spark, path, keys).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
+    """Fold the sink into a snapshot up to its latest batch; returns that batch id."""
+    log = log_batches(spark, path, schema)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id")).first()[0]
+    current = read_latest(spark, path, keys, schema)
+    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto

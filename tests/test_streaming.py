@@ -66,10 +66,11 @@ def test_progress_stream_equals_batch_refresh_after_restart(spark, odd_dir, stre
     _deliver(base, 3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
     _run(S.progress_stream(events, f"{root}/items", f"{root}/ck"))
+    assert S.compact_progress(spark, f"{root}/items") is not None
     _deliver(base, PARTS, start=3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
     _run(S.progress_stream(events, f"{root}/items", f"{root}/ck"))
-    batches = [d for d in os.listdir(f"{root}/items") if d.startswith("batch_id=")]
+    batches = [d for d in os.listdir(f"{root}/items/log") if d.startswith("batch_id=")]
     assert len(batches) >= PARTS
     got = S.read_progress(spark, f"{root}/items", stored)
     want = P.refresh_progress(stored, activity)
