@@ -3,8 +3,10 @@
 A model's ``refs`` name its parents in the same lesson. The graph of one lesson is
 acyclic but may share parents (diamonds). Traversals are iterative frontier joins:
 each round is a set-based join of the frontier with the edge table, and the loop
-runs once per graph level, not once per row. Lineage is cut with ``checkpoint()``
-every few rounds so the plan stays small on deep graphs.
+runs once per graph level, not once per row. A round refers to earlier state more
+than once, so without a cut its plan would double every round; each round's result
+is therefore checkpointed (written to the shared checkpoint folder, which also lets
+a lost executor's work be read back instead of recomputed).
 """
 
 from __future__ import annotations
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 
 from martlet.session import scratch_root
 
-# Checkpoint the traversal state after this many rounds.
-CHECKPOINT_EVERY = 8
 # A traversal that has not settled after this many rounds has a cycle.
 MAX_ROUNDS = 10_000
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once (the checkpoint write reads the cache)."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def lineage_edges(models: DataFrame) -> DataFrame:
     """One row per ``(lesson_id, parent, child)``; a parent named twice counts once."""
     return (models.select("lesson_id", F.explode("refs").alias("parent"),
@@ -48,28 +56,24 @@ def downstream_of(edges: DataFrame, roots: DataFrame, include_children: bool = T
     if not include_children:
         return reached
     scratch_root(edges.sparkSession)
-    frontier = reached
+    pieces = [_cut(reached)]
+    children = _cut(edges.select("lesson_id", F.col("parent").alias("model"), "child"))
     depth = 0
     while True:
         depth += 1
         if depth > MAX_ROUNDS:
             raise ValueError("lineage graph has a cycle")
-        step = (frontier.join(edges.withColumnRenamed("parent", "model"),
-                              ["lesson_id", "model"])
+        so_far = pieces[0]
+        for piece in pieces[1:]:
+            so_far = so_far.unionByName(piece)
+        step = (pieces[-1].join(children, ["lesson_id", "model"])
                 .select("lesson_id", "root", F.col("child").alias("model"))
                 .distinct())
-        new = step.join(reached, ["lesson_id", "root", "model"], "left_anti") \
-                  .withColumn("depth", F.lit(depth))
-        if depth % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
+        new = _cut(step.join(so_far, ["lesson_id", "root", "model"], "left_anti")
+                   .withColumn("depth", F.lit(depth)))
         if new.isEmpty():
-            return reached
-        reached = reached.unionByName(new)
-        if depth % CHECKPOINT_EVERY == 0:
-            reached = reached.checkpoint()
-        frontier = new
+            return so_far
+        pieces.append(new)
 
 
 def model_lineage(models: DataFrame, root_prefix: str = "stg_") -> DataFrame:
@@ -87,7 +91,7 @@ def build_levels(models: DataFrame) -> DataFrame:
     child's level to one more than its parent's, until nothing changes.
     """
     scratch_root(models.sparkSession)
-    edges = _model_edges(models).select("lesson_id", "parent", "child")
+    edges = _cut(_model_edges(models).select("lesson_id", "parent", "child"))
     levels = models.select("lesson_id", "model_name").distinct() \
                    .withColumn("level", F.lit(0))
     rounds = 0
@@ -104,7 +108,7 @@ def build_levels(models: DataFrame) -> DataFrame:
                            F.greatest("level", F.coalesce("proposed", F.lit(0))).alias("level"),
                            (F.coalesce(F.col("proposed"), F.lit(0)) > F.col("level"))
                            .alias("_raised")))
-        updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.cache()
+        updated = _cut(updated)
         if updated.where("_raised").isEmpty():
             result = updated.drop("_raised")
             return models.select("lesson_id", "model_name").join(

@@ -145,8 +145,9 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Rows sharing (lesson_id, model_name) are copies, so a row distinct keeps one.
     return small_dimension(read_table(spark, data_dir, "lesson_models").select(
-        "lesson_id", "model_name", "model_sql").dropDuplicates(["lesson_id", "model_name"]))
+        "lesson_id", "model_name", "model_sql").distinct())
 
 
 def sandbox_restore(spark: SparkSession, data_dir: str) -> DataFrame:
