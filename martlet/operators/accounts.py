@@ -16,6 +16,14 @@ SESSION_TTL_SECONDS = 86_400
 SESSION_JSON_SCHEMA = "username STRING, created_at STRING"
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock time, with no time-zone shift.
+
+    Built from ISO text so neither the driver's nor the session's zone applies.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
@@ -77,7 +85,7 @@ def new_accounts(signups: DataFrame, learners: DataFrame, as_of: dt.datetime) ->
     return (signups.join(accepted, "seq", "left_semi")
             .select("username", password_hash("password").alias("password_hash"),
                     "email", tenant_schema("username").alias("schema_name"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
+                    ntz_literal(as_of).alias("created_at")))
 
 
 def session_fields(sessions: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def session_fields(sessions: DataFrame) -> DataFrame:
 def _fresh(created_at: Column, as_of: dt.datetime, ttl_seconds: int) -> Column:
     # Valid while as_of - created_at < ttl, to the microsecond; sessions dated after
     # as_of are valid.
-    limit = F.lit(as_of - dt.timedelta(seconds=ttl_seconds)).cast("timestamp_ntz")
+    limit = ntz_literal(as_of - dt.timedelta(seconds=ttl_seconds))
     return created_at > limit
 
 
