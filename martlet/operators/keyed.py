@@ -108,3 +108,29 @@ def rows_of_owners(table: DataFrame, owners: DataFrame, owner_key: str = "userna
     """Rows of ``table`` whose owner appears in ``owners``."""
     return table.join(owners.select(owner_key).dropDuplicates([owner_key]), owner_key,
                       "left_semi")
+
+
+def resolve_overrides(base: DataFrame, edits: DataFrame, keys: Sequence[str], value: str,
+                      owner_keys: Sequence[str]) -> DataFrame:
+    """Each owner's view of ``base``: their saved value wins, else the base value.
+
+    ``base`` holds shipped rows keyed by ``keys``; ``edits`` holds saved values keyed
+    by ``owner_keys`` plus ``keys``. For every owner with at least one edit, every
+    base row sharing the owner's scope (the ``keys`` that are also owner keys) is
+    returned with ``value`` taken from the owner's edit when one exists (even an
+    empty one), else from ``base``, else ``''``; ``restored`` tells which. Edits
+    without a base row are not returned.
+    """
+    keys, owner_keys = list(keys), list(owner_keys)
+    scope = [k for k in owner_keys if k in keys]
+    owners = edits.select(*owner_keys).distinct()
+    slots = owners.join(base.select(*keys, F.col(value).alias("_base")), scope)
+    saved = edits.select(*owner_keys, *[k for k in keys if k not in owner_keys],
+                         F.col(value).alias("_edit"), F.lit(True).alias("_saved"))
+    joined = slots.join(saved, owner_keys + [k for k in keys if k not in owner_keys], "left")
+    restored = _present("_saved")
+    return joined.select(
+        *owner_keys, *[k for k in keys if k not in owner_keys],
+        F.when(restored, F.col("_edit")).otherwise(F.coalesce("_base", F.lit("")))
+        .alias(value),
+        restored.alias("restored"))

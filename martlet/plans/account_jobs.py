@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import account_date_text
 from martlet.operators import accounts as A
+from martlet.operators.keyed import resolve_overrides
 from martlet.operators.quality import key_audit
 from martlet.plans.sizing import small_dimension
 from martlet.session import scratch_path
@@ -157,17 +158,9 @@ def sandbox_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     with the saved text when there is one (even empty), else the shipped text.
     """
     edits = read_table(spark, data_dir, "model_edits").select(
-        "username", "lesson_id", "model_name", F.col("model_sql").alias("edit_sql"))
-    pairs = edits.select("username", "lesson_id").distinct()
-    slots = pairs.join(_shipped(spark, data_dir), "lesson_id")
-    restored = slots.join(edits.withColumn("_saved", F.lit(True)),
-                          ["username", "lesson_id", "model_name"], "left")
-    saved = F.coalesce(F.col("_saved"), F.lit(False))
-    return restored.select(
-        "username", "lesson_id", "model_name",
-        F.when(saved, F.col("edit_sql")).otherwise(F.coalesce("model_sql", F.lit("")))
-        .alias("model_sql"),
-        saved.alias("restored"))
+        "username", "lesson_id", "model_name", "model_sql")
+    return resolve_overrides(_shipped(spark, data_dir), edits, ["lesson_id", "model_name"],
+                             "model_sql", ["username", "lesson_id"])
 
 
 def restored_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from martlet.operators.results import chart_series as chart_of
 from martlet.plans import marts
 from martlet.plans.build import run_together
 from martlet.sources import read_table
-from martlet.sources.catalog import count_relations, ensure_schema, list_relations, run_sql
+from martlet.sources.catalog import (
+    check_min_relations, ensure_schema, list_relations, run_sql,
+)
 from martlet.functions import tenant_schema_name
 
 # Schemas the refresh jobs write to when the caller names none.
@@ -182,7 +184,8 @@ def lesson_completion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lessons = read_table(spark, data_dir, "lessons")
     try:
-        built = count_relations(spark, refresh_all(spark, data_dir, fresh_schema_name()))
+        schema = refresh_all(spark, data_dir, fresh_schema_name())
+        built = check_min_relations(spark, schema, 0).first().models_built
     except Exception:  # the check reports failure instead of stopping the job
         built = None
     models_built = F.lit(built).cast("bigint")

@@ -83,3 +83,17 @@ def run_sql(spark: SparkSession, schema: str, text: str,
     session = spark.newSession()
     session.catalog.setCurrentDatabase(schema)
     return session.sql(text, args) if args else session.sql(text)
+
+
+def check_min_relations(spark: SparkSession, schema: str, minimum: int = 2) -> DataFrame:
+    """One row: ``models_built`` (stored relations in ``schema``) and ``passed``.
+
+    The check passes when the schema holds at least ``minimum`` relations; a check
+    that cannot run (for example, a missing schema) reports NULL and fails.
+    """
+    try:
+        built = count_relations(spark, schema)
+    except Exception:  # a failed check is reported, not raised
+        built = None
+    return spark.createDataFrame([(built, built is not None and built >= minimum)],
+                                 "models_built BIGINT, passed BOOLEAN")

@@ -72,3 +72,18 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "EqualTo(status,completed)" in fact
     assert "ReadSchema: struct<customer_id:bigint,store_location:string,amount:double," \
            "status:string>" in fact
+
+
+def test_min_relations_check_counts_stored_relations_only(spark, small_dir):
+    from martlet.sources import write_table
+    from martlet.sources.catalog import check_min_relations
+    schema = mart_jobs.fresh_schema_name("test_min")
+    ensure_schema(spark, schema)
+    orders = mart_jobs.raw_cafe_orders(spark, small_dir)
+    write_table(orders, schema, "cafe_orders")
+    write_table(orders.limit(3), schema, "cafe_customers")
+    spark.range(2).createOrReplaceTempView("not_stored")
+    row = check_min_relations(spark, schema).first()
+    assert (row.models_built, row.passed) == (2, True)
+    missing = check_min_relations(spark, "no_such_schema_here").first()
+    assert (missing.models_built, missing.passed) == (None, False)
