@@ -93,13 +93,14 @@ def counted_events(events: DataFrame) -> DataFrame:
             .withColumn("step", step_of(action, F.col("model_file"))))
 
 
-def event_items(events: DataFrame) -> DataFrame:
+def event_items(events: DataFrame, kinds: tuple[str, ...] = ("step", "model")) -> DataFrame:
     """Explode each counted event into the items it contributes.
 
     Every counted event gives one ``step`` item carrying its points and time; a
     models run also gives one ``model`` item per listed model with its list position.
     The input must already hold one row per event (see ``distinct_events``); the
-    function is stateless, so it serves batch and streaming inputs alike.
+    function is stateless, so it serves batch and streaming inputs alike. ``kinds``
+    limits the output to step items or model items when only one list is wanted.
     """
     scored = counted_events(events)
     step_item = F.struct(
@@ -114,9 +115,10 @@ def event_items(events: DataFrame) -> DataFrame:
         lambda x: F.struct(
             F.lit("model").alias("kind"), x["m"].alias("item"), x["i"].alias("pos"),
             F.lit(0).alias("points"), F.lit(None).cast("timestamp_ntz").alias("ts")))
+    parts = ([F.array(step_item)] if "step" in kinds else []) + \
+            ([model_items] if "model" in kinds else [])
     return (scored
-            .select("username", "lesson_id", "seq",
-                    F.explode(F.concat(F.array(step_item), model_items)).alias("it"))
+            .select("username", "lesson_id", "seq", F.explode(F.concat(*parts)).alias("it"))
             .select("username", "lesson_id", "seq", "it.*"))
 
 
@@ -185,15 +187,24 @@ def activity_rollup(activity: DataFrame) -> DataFrame:
 
 
 def progress_score(activity: DataFrame) -> DataFrame:
-    """Capped points per learner and lesson, with the time of the last counted event."""
-    return activity_rollup(activity).select(
-        *KEYS, F.least(F.lit(PROGRESS_CAP), F.col("points")).cast("int").alias("score"),
-        F.col("last_ts"))
+    """Capped points per learner and lesson, with the time of the last counted event.
+
+    Needs no lists, so it is one aggregation over the distinct counted events.
+    """
+    events = counted_events(distinct_events(
+        activity, ["seq", "username", "lesson_id", "ts", "action", "model_file"]))
+    return (events.groupBy(*KEYS)
+            .agg(F.least(F.lit(PROGRESS_CAP), F.sum("points")).cast("int").alias("score"),
+                 F.max("ts").alias("last_ts")))
 
 
 def completed_steps(activity: DataFrame) -> DataFrame:
     """Distinct steps per learner and lesson, in the order first recorded."""
-    return activity_rollup(activity).select(*KEYS, "steps")
+    events = distinct_events(
+        activity, ["seq", "username", "lesson_id", "ts", "action", "model_file"]
+    ).withColumn("models", F.lit(None).cast(STRING_LIST))
+    items = aggregate_items(event_items(events, ("step",)))
+    return rollup_items(items).select(*KEYS, "steps")
 
 
 def models_executed(activity: DataFrame) -> DataFrame:
@@ -201,8 +212,9 @@ def models_executed(activity: DataFrame) -> DataFrame:
 
     Only pairs with at least one models run appear, even when every list was empty.
     """
-    return (activity_rollup(activity).where(F.col("ran_models"))
-            .select(*KEYS, "models"))
+    runs = distinct_events(activity).where(F.col("action") == "models_executed")
+    items = aggregate_items(event_items(runs))
+    return rollup_items(items).select(*KEYS, "models")
 
 
 def queries_run(activity: DataFrame) -> DataFrame:
