@@ -9,7 +9,6 @@ from martlet.functions import lesson_display_name, lesson_icon, lesson_short_lab
 from martlet.operators import lineage as L
 from martlet.operators.results import profile_result
 from martlet.sources import read_table
-from martlet.sources.tables import TABLE_SCHEMAS
 
 
 def lesson_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,3 @@ def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "rows", "columns", "kb")
         result = part if result is None else result.unionByName(part)
     return result
-
-
-__all__ = ["lesson_labels", "lineage_edges", "model_lineage", "model_build_order",
-           "table_profiles", "TABLE_SCHEMAS"]

@@ -6,7 +6,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from martlet.plans import mart_jobs, progress_jobs
 from martlet.sources.catalog import ensure_schema, list_relations, run_sql
