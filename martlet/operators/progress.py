@@ -58,14 +58,6 @@ def distinct_events(activity: DataFrame, columns: list[str] | None = None) -> Da
     return (activity.select(*columns) if columns else activity).distinct()
 
 
-def stream_distinct_events(events: DataFrame) -> DataFrame:
-    """Streaming counterpart of ``distinct_events``: drop replays by ``seq``.
-
-    The streaming state keeps only the ``seq`` of each event seen.
-    """
-    return events.dropDuplicates(["seq"])
-
-
 def points_of(action: Column) -> Column:
     """Points an action earns; NULL for actions that are not counted."""
     expr = None

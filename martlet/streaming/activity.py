@@ -4,10 +4,11 @@
 * ``progress_stream``: learner progress kept current as events arrive.
 * ``daily_counts_stream``: events per day, lesson and action, late events included.
 
-Replays are dropped with ``dropDuplicates("seq")`` in streaming state. Replays may
-come at any time, so that state is kept for every seen ``seq`` (one key per event);
-a RocksDB state store (``martlet.session.DEFAULT_CONF``) keeps it on local disk
-and in the checkpoint rather than in executor memory.
+Replays may come at any time, so every seen ``seq`` is remembered; ``replays``
+keeps them as per-bucket offset sets (about one bit per event for a dense log)
+instead of one state key per event. The RocksDB state store configured in
+``martlet.session.DEFAULT_CONF`` keeps all streaming state on local disk and in
+the checkpoint rather than in executor memory.
 
 Progress state is kept per learner, lesson and item (a step or a model), which is
 bounded by the distinct steps and models, not by events. Each batch emits the items
@@ -25,14 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from martlet.operators import progress as P
 from martlet.sources.tables import TABLE_SCHEMAS
 from martlet.streaming import changelog
+from martlet.streaming.replays import drop_replays
 
 ITEM_KEYS = ["username", "lesson_id", "kind", "item"]
 ITEM_SCHEMA = ("username STRING, lesson_id STRING, kind STRING, item STRING, "
                "first_seq BIGINT, first_pos INT, events BIGINT, points BIGINT, "
                "last_ts TIMESTAMP_NTZ")
 COUNT_KEYS = ["day", "lesson_id", "action"]
-# How late an event may arrive, in event time, and still be counted per day.
-DAILY_LATENESS = "3 days"
 
 
 def activity_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
@@ -59,7 +59,7 @@ def ingest_stream(events: DataFrame, table_path: str, checkpoint: str,
     The file sink commits every batch in its own log, so a restarted query neither
     loses nor duplicates rows; late events are kept.
     """
-    deduped = P.stream_distinct_events(events)
+    deduped = drop_replays(events)
     writer = deduped.writeStream.format("parquet").option("path", table_path) \
                     .outputMode("append")
     return _start(writer, checkpoint, available_now)
@@ -67,7 +67,7 @@ def ingest_stream(events: DataFrame, table_path: str, checkpoint: str,
 
 def progress_items_stream(events: DataFrame) -> DataFrame:
     """Streaming per-item progress aggregates (update mode)."""
-    return P.aggregate_items(P.event_items(P.stream_distinct_events(events)))
+    return P.aggregate_items(P.event_items(drop_replays(events)))
 
 
 def progress_stream(events: DataFrame, sink: str, checkpoint: str,
@@ -103,13 +103,12 @@ def daily_counts_stream(events: DataFrame, sink: str, checkpoint: str,
     """Distinct events per calendar day of ``ts``, lesson and action.
 
     The day is taken from ``ts`` as written, with no time-zone shift. Replays are
-    dropped within the lateness bound, which also bounds that state; the counts
-    themselves are small (days x lessons x actions) and kept without expiry.
+    removed exactly, so an event counts once however late it or its copy arrives;
+    the counts themselves are small (days x lessons x actions) and kept without
+    expiry.
     """
-    timed = (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
-             .withWatermark("_event_time", DAILY_LATENESS))
-    deduped = timed.dropDuplicatesWithinWatermark(["seq"])
-    counts = (deduped.groupBy(F.to_date("ts").alias("day"), "lesson_id", "action")
+    counts = (drop_replays(events)
+              .groupBy(F.to_date("ts").alias("day"), "lesson_id", "action")
               .agg(F.count(F.lit(1)).alias("events")))
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,0 +1,79 @@
+"""Exact removal of replayed events in a stream, with compact state.
+
+A replay is a second copy of an event (same ``seq``) that may arrive in any later
+micro-batch, so exact removal must remember every ``seq`` ever seen. Keeping one
+state key per event costs tens of bytes each, which does not scale to a
+very long log. Here the ``seq`` values are grouped into buckets of 65,536
+consecutive values and each bucket keeps the set of offsets it has seen: a sorted
+array of 16-bit offsets while it is sparse, an 8 KiB bitmap once that is smaller.
+A log with dense ``seq`` values costs about one bit per event, and the result is
+exact whatever the arrival order.
+
+It is a custom stateful operator (``applyInPandasWithState``) keyed by bucket.
+New events have nearby ``seq`` values, so a micro-batch touches few buckets,
+each processed in one vectorised step; a replay far in the past only touches its
+own bucket's state.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+BUCKET_BITS = 16
+BUCKET_SIZE = 1 << BUCKET_BITS
+# Above this many offsets, the 8 KiB bitmap is smaller than the 2-byte array.
+ARRAY_LIMIT = BUCKET_SIZE // 16
+_ARRAY, _BITMAP = 0, 1
+EMPTY = np.empty(0, dtype=np.uint16)
+
+
+# The state function runs in Python workers, which need not have this package
+# installed: ship this module's code with the job instead of importing it there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def encode_offsets(offsets: np.ndarray) -> bytes:
+    """Serialise a sorted set of bucket offsets in its smaller form."""
+    if len(offsets) < ARRAY_LIMIT:
+        return bytes([_ARRAY]) + offsets.astype("<u2").tobytes()
+    mask = np.zeros(BUCKET_SIZE, dtype=bool)
+    mask[offsets] = True
+    return bytes([_BITMAP]) + np.packbits(mask).tobytes()
+
+
+def decode_offsets(blob: bytes) -> np.ndarray:
+    """The sorted offsets held by a serialised set."""
+    data = np.frombuffer(blob, dtype=np.uint8, offset=1)
+    if blob[0] == _ARRAY:
+        return data.view("<u2").astype(np.uint16)
+    return np.flatnonzero(np.unpackbits(data)).astype(np.uint16)
+
+
+def _drop_seen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+               ) -> Iterator[pd.DataFrame]:
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return
+    batch = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)) \
+        .drop_duplicates(subset="seq")
+    seen = decode_offsets(state.get[0]) if state.exists else EMPTY
+    offsets = (batch["seq"].to_numpy(dtype=np.int64) & (BUCKET_SIZE - 1)).astype(np.uint16)
+    fresh = ~np.isin(offsets, seen)
+    if fresh.any():
+        state.update((encode_offsets(np.union1d(seen, offsets[fresh])),))
+        yield batch.loc[fresh].drop(columns=["_bucket"])
+
+
+def drop_replays(events: DataFrame) -> DataFrame:
+    """Streaming events with every repeated ``seq`` after the first copy removed."""
+    bucketed = events.withColumn("_bucket", F.shiftright(F.col("seq"), BUCKET_BITS))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        _drop_seen, events.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout)

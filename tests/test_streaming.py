@@ -11,12 +11,18 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martlet.operators import progress as P
 from martlet.sources import read_table
 from martlet.streaming import activity as S
+from martlet.streaming.replays import (
+    ARRAY_LIMIT, BUCKET_SIZE, decode_offsets, encode_offsets,
+)
 from tests.compare import _norm, _sort_key
 
 PARTS = 6
@@ -98,3 +104,32 @@ def test_daily_counts_stream_counts_each_event_once(spark, stream_input):
     want = (activity.groupBy(F.to_date("ts").alias("day"), "lesson_id", "action")
             .agg(F.count_distinct("seq").alias("events")))
     assert _rows(got) == _rows(want)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.sets(st.integers(min_value=0, max_value=BUCKET_SIZE - 1), max_size=9000))
+def test_offset_sets_round_trip(offsets):
+    values = np.array(sorted(offsets), dtype=np.uint16)
+    blob = encode_offsets(values)
+    assert np.array_equal(decode_offsets(blob), values)
+    assert len(blob) <= 1 + max(2 * ARRAY_LIMIT, BUCKET_SIZE // 8)
+
+
+def test_daily_counts_exact_when_files_arrive_out_of_order(spark, odd_dir):
+    activity = read_table(spark, odd_dir, "activity")
+    base = tempfile.mkdtemp(prefix="scrambled-")
+    scrambled = activity.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(4)))
+    for i in (3, 1, 0, 2):
+        scrambled.where(F.col("_part") == i).drop("_part").unionByName(
+            activity.limit(20)).coalesce(1).write.parquet(f"{base}/part{i}")
+    os.makedirs(f"{base}/incoming")
+    for n, i in enumerate((3, 1, 0, 2)):
+        name = next(f for f in os.listdir(f"{base}/part{i}") if f.endswith(".parquet"))
+        shutil.copy(f"{base}/part{i}/{name}", f"{base}/incoming/activity-{n}.parquet")
+    root = tempfile.mkdtemp(prefix="daily-scrambled-")
+    events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
+    _run(S.daily_counts_stream(events, f"{root}/counts", f"{root}/ck"))
+    got = S.read_daily_counts(spark, f"{root}/counts")
+    want = (activity.groupBy(F.to_date("ts").alias("day"), "lesson_id", "action")
+            .agg(F.count_distinct("seq").alias("events")))
+    assert _rows(got) == _rows(want)
