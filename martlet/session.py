@@ -7,13 +7,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Target size of one scan split and of one shuffle partition after adaptive
+# coalescing: large enough to keep task counts manageable on very large inputs,
+# small enough that a partition's aggregation and sort buffers fit in executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
 # Settings that matter for the jobs in this library. Adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time; the skew-join split protects the
 # activity joins from the one very active learner.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -41,6 +48,17 @@ def build_session(master: str | None = None, app_name: str = "martlet",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           minimum: int = 200) -> int:
+    """Initial shuffle partition count for a job reading ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input (shuffles in these jobs are no
+    larger than their input), never fewer than ``minimum``; adaptive execution then
+    merges partitions that turn out small.
+    """
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, streaming checkpoints and lineage cuts.
 
