@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from martlet.functions import (
 from martlet.operators import progress as P
 from martlet.operators.bursts import activity_bursts
 from martlet.operators.keyed import lookup
+from martlet.operators.accounts import ntz_literal
 from martlet.plans.sizing import small_dimension
 from martlet.session import scratch_path
 from martlet.sources import read_table
@@ -220,3 +223,29 @@ def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("learners", F.lit(0)).cast("bigint").alias("learners"),
                     (F.coalesce("learners", F.lit(0)) / F.col("active_learners"))
                     .alias("share")))
+
+
+# Reference time and idle limit of the stalled-lesson report.
+STALLED_AS_OF = dt.datetime(2026, 6, 1, 0, 0, 0)
+STALLED_AFTER_DAYS = 14
+
+
+def stalled_lessons(spark: SparkSession, data_dir: str, as_of: dt.datetime = STALLED_AS_OF,
+                    idle_days: int = STALLED_AFTER_DAYS) -> DataFrame:
+    """Unfinished lessons a learner has not touched for ``idle_days`` before ``as_of``.
+
+    Uses the refreshed progress (stored rows with the activity log applied): rows
+    below 100% whose steps lack ``lesson_completed`` and whose last update is more
+    than ``idle_days`` days before ``as_of``, with the idle time in days, for
+    re-engagement messages.
+    """
+    progress = P.refresh_progress(_stored(spark, data_dir), _activity(spark, data_dir))
+    idle = (F.expr("timestampdiff(MICROSECOND, last_updated, as_of_ts)")
+            / F.lit(86_400 * 1e6))
+    return (progress.withColumn("as_of_ts", ntz_literal(as_of))
+            .where((F.col("lesson_progress") < 100)
+                   & ~F.array_contains("completed_steps", "lesson_completed")
+                   & (F.col("last_updated")
+                      < ntz_literal(as_of - dt.timedelta(days=idle_days))))
+            .select("username", "lesson_id", "lesson_progress", "last_updated",
+                    idle.alias("idle_days")))

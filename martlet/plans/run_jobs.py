@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions import run_succeeded
 from martlet.operators import runs as R
 from martlet.operators.progress import ACTION_POINTS
 from martlet.plans.sizing import small_dimension
@@ -21,6 +22,24 @@ def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_outcome_summary(read_table(spark, data_dir, "run_logs"))
 
 
+# Log line naming the engine version a run used.
+ENGINE_PATTERN = r"Running with engine (\S+)"
+
+
+def run_engine_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, successes, failures and failure rate per engine version named in the log.
+
+    Runs whose log names no engine (or has no log) form the NULL group.
+    """
+    logs = read_table(spark, data_dir, "run_logs")
+    engine = F.nullif(F.regexp_extract("log", ENGINE_PATTERN, 1), F.lit(""))
+    ok = run_succeeded("exit_code", "log")
+    return (logs.groupBy(engine.alias("engine"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count_if(ok).alias("succeeded"),
+                 F.count_if(~ok).alias("failed"))
+            .withColumn("failure_rate", F.col("failed") / F.col("runs")))
+
+
 # Rules of the activity-log check, in report order.
 ACTIVITY_RULES = ["replayed", "unknown_user", "unknown_lesson", "other_action",
                   "save_without_file", "run_without_models"]
