@@ -106,3 +106,21 @@ def test_upsert_equals_changes_one_at_a_time(spark, existing, changes):
     for k, u, e in changes:
         want[k] = (u, want[k][1]) if k in want else (u, e)
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_dir):
+    from martlet.plans import progress_jobs
+    from tests.compare import _norm, _sort_key
+
+    jobs = [progress_jobs.learner_progress_refresh, progress_jobs.learner_activity_sessions,
+            progress_jobs.models_executed]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([sorted((_norm(tuple(r)) for r in job(spark, odd_dir).collect()),
+                                   key=_sort_key) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
