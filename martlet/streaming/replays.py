@@ -3,9 +3,9 @@
 A replay is a second copy of an event (same ``seq``) that may arrive in any later
 micro-batch, so exact removal must remember every ``seq`` ever seen. Keeping one
 state key per event costs tens of bytes each, which does not scale to a
-very long log. Here the ``seq`` values are grouped into buckets of 65,536
+very long log. Here the ``seq`` values are grouped into buckets of 4,096
 consecutive values and each bucket keeps the set of offsets it has seen: a sorted
-array of 16-bit offsets while it is sparse, an 8 KiB bitmap once that is smaller.
+array of 16-bit offsets while it is sparse, a 512-byte bitmap once that is smaller.
 A log with dense ``seq`` values costs about one bit per event, and the result is
 exact whatever the arrival order.
 
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-BUCKET_BITS = 16
+BUCKET_BITS = 12
 BUCKET_SIZE = 1 << BUCKET_BITS
-# Above this many offsets, the 8 KiB bitmap is smaller than the 2-byte array.
+# Above this many offsets, the bitmap is smaller than the array of 2-byte offsets.
 ARRAY_LIMIT = BUCKET_SIZE // 16
 _ARRAY, _BITMAP = 0, 1
 EMPTY = np.empty(0, dtype=np.uint16)
