@@ -11,7 +11,8 @@ from martlet.operators.quality import check_report, group_duplicates, unique_fai
 from martlet.operators.results import chart_series as chart_of
 from martlet.plans import marts
 from martlet.plans.build import run_together
-from martlet.sources import read_table
+from martlet.sources import load_seed, read_table
+from martlet.sources.tables import TABLE_SCHEMAS
 from martlet.sources.catalog import (
     check_min_relations, ensure_schema, list_relations, run_sql,
 )
@@ -157,6 +158,24 @@ def cafe_mart_refresh(spark: SparkSession, data_dir: str,
                               read_table(spark, data_dir, "cafe_customers"), schema)
 
 
+def refresh_from_csv(spark: SparkSession, seeds_dir: str, schema: str) -> DataFrame:
+    """Rebuild both mart pipelines in ``schema`` from headed CSV seed files.
+
+    ``seeds_dir`` holds ``shop_orders.csv``, ``cafe_orders.csv`` and
+    ``cafe_customers.csv``. Each is read with its declared schema in fail-fast mode,
+    so a value that does not fit its column stops the job instead of becoming NULL.
+    Returns the customer dimension.
+    """
+    def seed(name: str) -> DataFrame:
+        return load_seed(spark, f"{seeds_dir.rstrip('/')}/{name}.csv", TABLE_SCHEMAS[name])
+
+    ensure_schema(spark, schema)
+    run_together([lambda: marts.refresh_orders(spark, seed("shop_orders"), schema),
+                  lambda: marts.refresh_cafe(spark, seed("cafe_orders"),
+                                             seed("cafe_customers"), schema)])
+    return spark.table(f"`{schema}`.`dim_customers`")
+
+
 def refresh_all(spark: SparkSession, data_dir: str, schema: str) -> str:
     """Run both refresh jobs into ``schema``, side by side (they share no relation)."""
     ensure_schema(spark, schema)

@@ -86,3 +86,25 @@ def test_min_relations_check_counts_stored_relations_only(spark, small_dir):
     assert (row.models_built, row.passed) == (2, True)
     missing = check_min_relations(spark, "no_such_schema_here").first()
     assert (missing.models_built, missing.passed) == (None, False)
+
+
+def test_refresh_from_csv_seeds(spark, tmp_path):
+    seeds = {
+        "shop_orders": "order_id,customer_name,customer_id,order_date,amount,status\n"
+                       "1,Ada,101,2025-01-01,120,completed\n2,ada,101,2025-01-02,150,Completed\n"
+                       "3,Bo,102,2025-01-03,90,refunded\n",
+        "cafe_orders": "order_id,customer_id,order_date,store_location,amount,status\n"
+                       "1,101,2025-01-01,Harbourside,4.5,completed\n"
+                       "2,101,2025-01-02,Harbourside,5.0,completed\n"
+                       "3,103,2025-01-03,Station Road,2.0,refunded\n",
+        "cafe_customers": "customer_id,customer_name,region,join_date,loyalty_points\n"
+                          "101,Ada Lane,North,2024-01-01,10\n103,Cy Moor,South,2024-02-01,5\n",
+    }
+    for name, text in seeds.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    schema = mart_jobs.fresh_schema_name("test_csv")
+    dim = mart_jobs.refresh_from_csv(spark, str(tmp_path), schema)
+    assert sorted((r.customer_id, r.total_spent) for r in dim.collect()) == [(101, 9.5), (103, None)]
+    summary = spark.table(f"{schema}.sales_summary")
+    assert sorted(tuple(r) for r in summary.collect()) == [(101, "Ada", 1, 120), (101, "ada", 1, 150)]
+    assert len(list_relations(spark, schema).collect()) == 12
