@@ -67,7 +67,13 @@ def scratch_root(spark: SparkSession) -> str:
     temporary folder; a cluster session without one is an error, because a folder on
     one machine's disk is not visible to the executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     current = sc.getCheckpointDir()
     if current:
         return current
