@@ -108,3 +108,29 @@ def test_refresh_from_csv_seeds(spark, tmp_path):
     summary = spark.table(f"{schema}.sales_summary")
     assert sorted(tuple(r) for r in summary.collect()) == [(101, "Ada", 1, 120), (101, "ada", 1, 150)]
     assert len(list_relations(spark, schema).collect()) == 12
+
+
+# Jobs that write or stream run their work when called; their plans are checked
+# through the operators they share with the jobs below.
+WRITING_JOBS = {"orders_mart_refresh", "cafe_mart_refresh", "lesson_completion_check",
+                "schema_relations", "learner_sql_query", "learner_progress_refresh",
+                "learner_progress_stream", "activity_ingest_stream", "daily_activity_counts",
+                "account_registration", "expired_session_purge", "account_state_purge",
+                "model_lineage", "model_build_order"}
+
+
+def test_batch_plans_stay_in_the_jvm_and_partition_windows(spark, small_dir):
+    from martlet.plans.reference_sql import reference_sql
+    from tests.test_reference_sql import job
+
+    checked = windows = 0
+    for name in sorted(set(reference_sql()) - WRITING_JOBS):
+        lines = _plan(job(name)(spark, small_dir)).splitlines()
+        assert not any("EvalPython" in line for line in lines), name
+        for i, line in enumerate(lines):
+            if line.endswith(") Window"):
+                arguments = next(x for x in lines[i:] if x.startswith("Arguments:"))
+                assert "], [], [" not in arguments, (name, arguments)
+                windows += 1
+        checked += 1
+    assert checked > 40 and windows >= 4
