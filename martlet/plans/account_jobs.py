@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions import account_date_text
@@ -79,9 +79,10 @@ def account_state_purge(spark: SparkSession, data_dir: str, output: str | None =
                         ) -> DataFrame:
     """Delete progress, session and model-edit rows of learners that no longer exist.
 
-    Each cleaned table is written under ``output``; learners is left unchanged. The
-    orphan flag of every row is computed once, stored with the cleaned table's
-    rows, and the kept/removed counts are read from what was written.
+    Each cleaned table is written under ``output``; learners is left unchanged. Every
+    table is read once: the write of its kept rows also observes how many rows were
+    kept and removed (Spark counts observed metrics from successful task attempts
+    only, so a retried task is not counted twice).
     """
     target = output or scratch_path(spark, "purge")
     learners = _learners(spark, data_dir)
@@ -91,19 +92,18 @@ def account_state_purge(spark: SparkSession, data_dir: str, output: str | None =
                            .getField("username"),
         "model_edits": F.col("username"),
     }
-    counts = None
+    counts = []
     for name, owner in owners.items():
-        table = read_table(spark, data_dir, name)
-        flagged = A.orphan_rows(table, learners, owner)
-        flagged.write.mode("overwrite").partitionBy("_orphan").parquet(f"{target}/{name}_flagged")
-        stored = spark.read.parquet(f"{target}/{name}_flagged")
-        stored.where(~F.col("_orphan")).drop("_orphan") \
-            .write.mode("overwrite").parquet(f"{target}/{name}")
-        part = stored.agg(F.count_if(~F.col("_orphan")).alias("rows_kept"),
-                          F.count_if(F.col("_orphan")).alias("rows_removed")) \
-                     .select(F.lit(name).alias("table_name"), "rows_kept", "rows_removed")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        flagged = A.orphan_rows(read_table(spark, data_dir, name), learners, owner)
+        seen = Observation(f"purge_{name}")
+        (flagged.observe(seen, F.count_if(~F.col("_orphan")).alias("rows_kept"),
+                         F.count_if(F.col("_orphan")).alias("rows_removed"))
+         .where(~F.col("_orphan")).drop("_orphan")
+         .write.mode("overwrite").parquet(f"{target}/{name}"))
+        metrics = seen.get
+        counts.append((name, metrics["rows_kept"], metrics["rows_removed"]))
+    return spark.createDataFrame(
+        counts, "table_name STRING, rows_kept BIGINT, rows_removed BIGINT")
 
 
 def tenant_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

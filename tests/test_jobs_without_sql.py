@@ -20,3 +20,21 @@ def test_learner_sql_result_comes_with_a_profile(spark, small_dir):
     result = mart_jobs.learner_sql_query(spark, small_dir)
     profile = profile_result(result).first()
     assert profile.rows == result.count() and profile.columns == 3 and profile.kb > 0
+
+
+def test_purge_writes_cleaned_tables_with_the_kept_rows(spark, odd_dir, tmp_path):
+    from martlet.plans import account_jobs
+    from martlet.sources import read_table
+
+    counts = {r.table_name: r for r in
+              account_jobs.account_state_purge(spark, odd_dir, str(tmp_path)).collect()}
+    learners = read_table(spark, odd_dir, "learners").select("username")
+    for name in ("learner_progress", "model_edits"):
+        cleaned = spark.read.parquet(str(tmp_path / name))
+        assert cleaned.count() == counts[name].rows_kept
+        assert cleaned.join(learners, "username", "left_anti").count() == 0
+        assert counts[name].rows_kept + counts[name].rows_removed == \
+            read_table(spark, odd_dir, name).count()
+    sessions = spark.read.parquet(str(tmp_path / "login_sessions"))
+    assert sessions.columns == ["session_token", "session_data", "created_at"]
+    assert sessions.count() == counts["login_sessions"].rows_kept
