@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.progress import distinct_events
 
 # Longest idle gap inside one burst, in seconds.
 IDLE_GAP_SECONDS = 30 * 60
@@ -31,10 +30,15 @@ def _gap_seconds(later: str, earlier: str):
 def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECONDS,
                     slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One row per burst: ``username, burst_start, burst_end, events, lessons``."""
-    events = distinct_events(activity, ["username", "ts", "seq", "lesson_id"]).select(
-        "username", "ts", "seq", "lesson_id",
-        F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(slice_seconds * 1_000_000))
-        .alias("slice"))
+    # One shuffle by (learner, slice) serves the replay removal, the first window and
+    # the per-slice aggregation: each needs rows clustered by keys that include both.
+    # Replays are rare, so combining them before this shuffle would save little.
+    slice_of = F.floor(F.unix_micros(F.col("ts").cast("timestamp"))
+                       / F.lit(slice_seconds * 1_000_000))
+    events = (activity.select("username", "ts", "seq", "lesson_id",
+                              slice_of.alias("slice"))
+              .repartition("username", "slice")
+              .distinct())
     in_slice = Window.partitionBy("username", "slice").orderBy("ts", "seq")
     flagged = events.withColumn("_prev", F.lag("ts").over(in_slice)).withColumn(
         "_new", F.when(F.col("_prev").isNull()
