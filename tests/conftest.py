@@ -19,15 +19,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    scratch = tempfile.mkdtemp(prefix="martlet-test-")
     session = (SparkSession.builder.master("local[*]")
                .appName("martlet-tests")
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-test-"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
