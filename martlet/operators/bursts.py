@@ -33,8 +33,10 @@ def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECOND
     # One shuffle by (learner, slice) serves the replay removal, the first window and
     # the per-slice aggregation: each needs rows clustered by keys that include both.
     # Replays are rare, so combining them before this shuffle would save little.
-    slice_of = F.floor(F.unix_micros(F.col("ts").cast("timestamp"))
-                       / F.lit(slice_seconds * 1_000_000))
+    # Slices count from a fixed wall-clock origin on the zone-free timestamps, so
+    # they are monotonic in ts whatever the session time zone.
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
+    slice_of = F.floor(micros / F.lit(slice_seconds * 1_000_000))
     events = (activity.select("username", "ts", "seq", "lesson_id",
                               slice_of.alias("slice"))
               .repartition("username", "slice")
