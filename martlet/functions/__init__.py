@@ -2,12 +2,13 @@
 
 from martlet.functions.columns import (
     account_date_text, decode_string_list, display_label, lesson_display_name,
-    lesson_icon, lesson_short_label, payload_bytes, run_succeeded, tenant_schema,
-    tenant_schema_name,
+    lesson_icon, lesson_short_label, ntz_micros, ntz_seconds_between, payload_bytes,
+    run_succeeded, tenant_schema, tenant_schema_name,
 )
 
 __all__ = [
     "account_date_text", "decode_string_list", "display_label", "lesson_display_name",
-    "lesson_icon", "lesson_short_label", "payload_bytes", "run_succeeded",
+    "lesson_icon", "lesson_short_label", "ntz_micros", "ntz_seconds_between",
+    "payload_bytes", "run_succeeded",
     "tenant_schema", "tenant_schema_name",
 ]

@@ -82,6 +82,25 @@ def lesson_display_name(title: Column | str) -> Column:
     return F.when(pos > 0, F.substring(t, pos + 1, 1 << 30)).otherwise(t)
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` value, zone-free.
+
+    Built from the value's own date and time fields: Spark's ``timestampdiff`` and
+    casts to ``timestamp`` pass ``timestamp_ntz`` columns through the session time
+    zone, which bends differences around daylight-saving changes.
+    """
+    t = _col(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long")
+    fraction = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + fraction
+
+
+def ntz_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds (double) for ``timestamp_ntz`` values, zone-free."""
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(1e6)
+
+
 def account_date_text(created_at: Column | str) -> Column:
     """Creation date as ``yyyy-MM-dd`` text with no time zone shift, or ``N/A``."""
     return F.coalesce(F.date_format(_col(created_at), "yyyy-MM-dd"), F.lit("N/A"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.functions import tenant_schema
+from martlet.functions import ntz_seconds_between, tenant_schema
 
 # Shortest password accepted at sign-up, in characters (code points).
 MIN_PASSWORD_LENGTH = 6
@@ -126,7 +126,7 @@ def session_time_mismatch(sessions: DataFrame) -> DataFrame:
     fields = session_fields(sessions)
     json_ts = F.col("json_created_text").try_cast("timestamp_ntz")
     with_ts = fields.withColumn("json_created_at", json_ts)
-    gap = F.expr("timestampdiff(MICROSECOND, json_created_at, created_at)") / F.lit(1e6)
+    gap = ntz_seconds_between("json_created_at", "created_at")
     return (with_ts.where(F.col("json_created_at").isNull()
                           | (F.col("json_created_at") != F.col("created_at")))
             .select("session_token", "created_at", "json_created_at",

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions import ntz_micros, ntz_seconds_between
+
 
 # Longest idle gap inside one burst, in seconds.
 IDLE_GAP_SECONDS = 30 * 60
@@ -24,7 +26,7 @@ SLICE_SECONDS = 3600
 
 
 def _gap_seconds(later: str, earlier: str):
-    return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})") / F.lit(1e6)
+    return ntz_seconds_between(F.col(earlier), F.col(later))
 
 
 def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECONDS,
@@ -35,8 +37,7 @@ def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECOND
     # Replays are rare, so combining them before this shuffle would save little.
     # Slices count from a fixed wall-clock origin on the zone-free timestamps, so
     # they are monotonic in ts whatever the session time zone.
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
-    slice_of = F.floor(micros / F.lit(slice_seconds * 1_000_000))
+    slice_of = F.floor(ntz_micros("ts") / F.lit(slice_seconds * 1_000_000))
     events = (activity.select("username", "ts", "seq", "lesson_id",
                               slice_of.alias("slice"))
               .repartition("username", "slice")

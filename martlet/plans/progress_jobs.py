@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions import (
-    decode_string_list, display_label, lesson_display_name,
+    decode_string_list, ntz_seconds_between, display_label, lesson_display_name,
 )
 from martlet.operators import progress as P
 from martlet.operators.bursts import activity_bursts
@@ -240,8 +240,7 @@ def stalled_lessons(spark: SparkSession, data_dir: str, as_of: dt.datetime = STA
     re-engagement messages.
     """
     progress = P.refresh_progress(_stored(spark, data_dir), _activity(spark, data_dir))
-    idle = (F.expr("timestampdiff(MICROSECOND, last_updated, as_of_ts)")
-            / F.lit(86_400 * 1e6))
+    idle = ntz_seconds_between("last_updated", "as_of_ts") / F.lit(86_400.0)
     return (progress.withColumn("as_of_ts", ntz_literal(as_of))
             .where((F.col("lesson_progress") < 100)
                    & ~F.array_contains("completed_steps", "lesson_completed")

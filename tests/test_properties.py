@@ -124,3 +124,22 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir):
+    from martlet.plans import account_jobs, progress_jobs
+    from tests.compare import _norm, _sort_key
+
+    jobs = [progress_jobs.learner_activity_sessions, progress_jobs.lesson_reach_approx,
+            account_jobs.active_sessions, account_jobs.session_time_mismatch,
+            account_jobs.account_dates, progress_jobs.stalled_lessons]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted((_norm(tuple(r)) for r in job(spark, odd_dir).collect()),
+                                   key=_sort_key) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
