@@ -39,7 +39,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     ``rules`` pairs a verdict with a host and path start, such as ``("block", "com/ads/")``.
     A rule covers its host and all subdomains.
     """
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<verdict: string, rule: string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         rule_host, slash, rest = rule.partition("/")
         fits = (((host == rule_host) | host.endswith("." + rule_host))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import (extraction, fingerprints, hosts, mixing, packing, quality, rules,
-                         sharding, simhash)
+from martlet.llm import (extraction, fingerprints, hosts, mixing, ngrams, packing, quality,
+                         rules, sharding, simhash)
 from martlet.llm.common import crc_remainder, read, stored
 
 SHARDS = 40
 HELD_OUT_FIFTH = 5
+HELD_OUT_TENTH = 10
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -62,6 +63,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          "slot", "grown_shard")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the ids is never learned from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = crc_remainder(F.col("doc_id"), HELD_OUT_TENTH) == 0
+    model = ngrams.train(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         ngrams.text_scores(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known",
+                         F.lit(model.totals["tokens"]).cast("long").alias("train_tokens"),
+                         "found.base_score", "found.score")
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
     return rules.apply_rules(read(spark, data_dir, "documents")).select(
