@@ -37,11 +37,13 @@ def tenant_schema_name(username: str) -> str:
 
 
 def decode_string_list(text: Column | str) -> Column:
-    """Parse JSON array text into ``array<string>``; NULL or unreadable text is ``[]``.
+    """Parse JSON array text into ``array<string>``; NULL and empty text are ``[]``.
 
-    Order and repeats are kept, whatever the spacing of the text.
+    Order and repeats are kept, whatever the spacing of the text. Text that is not a JSON
+    array stops the job, since reading it as an empty list would lose what it held.
     """
-    parsed = F.from_json(_col(text), T.ArrayType(T.StringType()))
+    filled = F.when(F.trim(_col(text)) != "", _col(text))
+    parsed = F.from_json(filled, T.ArrayType(T.StringType()), {"mode": "FAILFAST"})
     return F.coalesce(parsed, F.array().cast(T.ArrayType(T.StringType())))
 
 

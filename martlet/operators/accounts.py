@@ -52,18 +52,24 @@ def validate_signups(signups: DataFrame, learners: DataFrame) -> DataFrame:
     valid forms for one username the lowest ``seq`` is therefore the only one that
     can be accepted; it is found with a grouped minimum rather than a per-username
     window, so a username submitted very often does not land in one task.
-    Returns ``seq``, ``username``, ``email`` and ``reason`` (no password).
+    Returns ``seq``, ``username``, ``email``, ``reason`` and, for accepted ones,
+    the password's hash (no password).
     """
-    judged = signups.select("seq", "username", "email", form_reason(signups).alias("form"))
+    judged = signups.select("seq", "username", "email", form_reason(signups).alias("form"),
+                            password_hash("password").alias("password_hash"))
     first_valid = (judged.where(F.col("form").isNull())
                    .groupBy("username").agg(F.min("seq").alias("first_seq")))
     existing = learners.select("username").withColumn("exists", F.lit(True))
     claims = first_valid.join(existing, "username", "left")
-    joined = judged.join(claims, "username", "left")
+    valid = judged.where(F.col("form").isNull()).join(claims, "username", "left")
     taken = F.coalesce(F.col("exists"), F.lit(False)) | (F.col("seq") != F.col("first_seq"))
-    reason = F.when(F.col("form").isNotNull(), F.col("form")) \
-              .when(taken, F.lit("username_taken"))
-    return joined.select("seq", "username", "email", reason.alias("reason"))
+    # Rejected forms need no claim, so many that share a username never meet in one task.
+    rejected = judged.where(F.col("form").isNotNull())
+    return valid.select(
+        "seq", "username", "email", F.when(taken, F.lit("username_taken")).alias("reason"),
+        F.when(~taken, F.col("password_hash")).alias("password_hash")).unionByName(
+        rejected.select("seq", "username", "email", F.col("form").alias("reason"),
+                        F.lit(None).cast("string").alias("password_hash")))
 
 
 def accepted_signups(signups: DataFrame, learners: DataFrame) -> DataFrame:
@@ -79,11 +85,10 @@ def password_hash(password: Column | str) -> Column:
     return F.sha2(col, 256)
 
 
-def new_accounts(signups: DataFrame, learners: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Learner rows for the accepted submissions, created at ``as_of``."""
-    accepted = accepted_signups(signups, learners).select("seq")
-    return (signups.join(accepted, "seq", "left_semi")
-            .select("username", password_hash("password").alias("password_hash"),
+def new_accounts(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Learner rows for the submissions that ``validate_signups`` accepted."""
+    return (judged.where(F.col("reason").isNull())
+            .select("username", "password_hash",
                     "email", tenant_schema("username").alias("schema_name"),
                     ntz_literal(as_of).alias("created_at")))
 

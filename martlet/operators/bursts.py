@@ -1,14 +1,10 @@
 """Bursts of learner activity separated by idle gaps (time-on-lesson sessions).
 
-A learner's events are ordered by ``ts`` (ties by ``seq``); a new burst starts when
-the gap to the previous event exceeds the idle limit. A per-learner window would put
-the busiest learner's whole history in one task, so the work runs in two passes:
-
-1. Window per learner *and hour* of activity: bursts inside each hour slice. The
-   slices spread a hot learner over many tasks.
-2. Window per learner over the slice bursts, which are few: a slice burst continues
-   the previous one when the gap between them is within the limit. This joins
-   bursts that cross slice boundaries and gives the same result as one window.
+A new burst starts when the gap to the learner's previous event exceeds the idle limit.
+Time is cut into slices as wide as that limit, so events of one slice always belong to one
+burst. Each learner's slices are aggregated first, with map-side combining and without
+sorting events; one small window per learner then chains the slices whose gap is within
+the limit.
 """
 
 from __future__ import annotations
@@ -21,37 +17,25 @@ from martlet.functions import ntz_micros, ntz_seconds_between
 
 # Longest idle gap inside one burst, in seconds.
 IDLE_GAP_SECONDS = 30 * 60
-# Width of the slices the first pass works on, in seconds.
-SLICE_SECONDS = 3600
 
 
 def _gap_seconds(later: str, earlier: str):
     return ntz_seconds_between(F.col(earlier), F.col(later))
 
 
-def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECONDS,
-                    slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def activity_bursts(activity: DataFrame, idle_gap_seconds: int = IDLE_GAP_SECONDS) -> DataFrame:
     """One row per burst: ``username, burst_start, burst_end, events, lessons``."""
-    # One shuffle by (learner, slice) serves the replay removal, the first window and
-    # the per-slice aggregation: each needs rows clustered by keys that include both.
-    # Replays are rare, so combining them before this shuffle would save little.
-    # Slices count from a fixed wall-clock origin on the zone-free timestamps, so
-    # they are monotonic in ts whatever the session time zone.
-    slice_of = F.floor(ntz_micros("ts") / F.lit(slice_seconds * 1_000_000))
-    events = (activity.select("username", "ts", "seq", "lesson_id",
-                              slice_of.alias("slice"))
-              .repartition("username", "slice")
-              .distinct())
-    in_slice = Window.partitionBy("username", "slice").orderBy("ts", "seq")
-    flagged = events.withColumn("_prev", F.lag("ts").over(in_slice)).withColumn(
-        "_new", F.when(F.col("_prev").isNull()
-                       | (_gap_seconds("ts", "_prev") > idle_gap_seconds), 1).otherwise(0))
-    numbered = flagged.withColumn("_n", F.sum("_new").over(
-        in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = (numbered.groupBy("username", "slice", "_n")
-              .agg(F.min(F.struct("ts", "seq")).alias("first"),
-                   F.max(F.struct("ts", "seq")).alias("last"),
-                   F.count(F.lit(1)).alias("events"),
+    # Slices count from a fixed wall-clock origin on the zone-free timestamps, so they are
+    # monotonic in ts whatever the session time zone. Copies of an event are equal rows.
+    slice_of = F.floor(ntz_micros("ts") / F.lit(max(idle_gap_seconds, 1) * 1_000_000))
+    events = activity.select("username", "ts", "seq", "lesson_id").distinct()
+    pieces = (events.groupBy("username", slice_of.alias("slice"), "lesson_id")
+              .agg(F.min("ts").alias("from"), F.max("ts").alias("to"),
+                   F.count(F.lit(1)).alias("events"))
+              .groupBy("username", "slice")
+              .agg(F.struct(F.min("from").alias("ts")).alias("first"),
+                   F.struct(F.max("to").alias("ts")).alias("last"),
+                   F.sum("events").alias("events"),
                    F.collect_set("lesson_id").alias("lessons")))
     across = Window.partitionBy("username").orderBy("first")
     chained = pieces.withColumn("_prev_last", F.lag("last").over(across)).withColumn(

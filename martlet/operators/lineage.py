@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from martlet.session import scratch_root
 
-# A traversal that has not settled after this many rounds has a cycle.
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, computing it once (the checkpoint write reads the cache)."""
@@ -61,8 +58,6 @@ def downstream_of(edges: DataFrame, roots: DataFrame, include_children: bool = T
     depth = 0
     while True:
         depth += 1
-        if depth > MAX_ROUNDS:
-            raise ValueError("lineage graph has a cycle")
         so_far = pieces[0]
         for piece in pieces[1:]:
             so_far = so_far.unionByName(piece)
@@ -94,11 +89,8 @@ def build_levels(models: DataFrame) -> DataFrame:
     edges = _cut(_model_edges(models).select("lesson_id", "parent", "child"))
     levels = models.select("lesson_id", "model_name").distinct() \
                    .withColumn("level", F.lit(0))
-    rounds = 0
+    sizes = _cut(levels.groupBy("lesson_id").agg(F.count(F.lit(1)).alias("models")))
     while True:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise ValueError("lineage graph has a cycle")
         proposed = (levels.withColumnRenamed("model_name", "parent")
                     .join(edges, ["lesson_id", "parent"])
                     .groupBy("lesson_id", F.col("child").alias("model_name"))
@@ -115,3 +107,6 @@ def build_levels(models: DataFrame) -> DataFrame:
                 result, ["lesson_id", "model_name"], "left").select(
                 "lesson_id", "model_name", F.col("level").cast("int").alias("level"))
         levels = updated.drop("_raised")
+        # Without a cycle, the deepest of n models is at level n - 1.
+        if not levels.join(sizes, "lesson_id").where("level >= models").isEmpty():
+            raise ValueError("lineage graph has a cycle")

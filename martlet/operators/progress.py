@@ -90,8 +90,8 @@ def event_items(events: DataFrame, kinds: tuple[str, ...] = ("step", "model")) -
 
     Every counted event gives one ``step`` item carrying its points and time; a
     models run also gives one ``model`` item per listed model with its list position.
-    The input must already hold one row per event (see ``distinct_events``); the
-    function is stateless, so it serves batch and streaming inputs alike. ``kinds``
+    Copies of an event give copies of its items, which only event counts and points can
+    tell apart; the function is stateless, so it serves batch and streaming inputs alike. ``kinds``
     limits the output to step items or model items when only one list is wanted.
     """
     scored = counted_events(events)
@@ -144,8 +144,25 @@ def aggregate_items(items: DataFrame) -> DataFrame:
 
 
 def activity_items(activity: DataFrame) -> DataFrame:
-    """Per-item aggregates of the whole activity log (batch)."""
-    return aggregate_items(event_items(distinct_events(activity)))
+    """Per-item aggregates of the whole activity log (batch).
+
+    Copies of an event change neither when an item first appears nor the latest time, so
+    items are aggregated straight from the log. Only points and event counts need each
+    event once; they come from a distinct over four narrow columns, as rows of kind
+    ``count``.
+    """
+    items = aggregate_items(event_items(activity)) \
+        .withColumns({"events": F.lit(None).cast("bigint"), "points": F.lit(None).cast("bigint")})
+    once = distinct_events(activity, ["seq", "username", "lesson_id", "action"]) \
+        .where(F.col("action").isin(list(ACTION_POINTS)))
+    counts = (once.groupBy(*KEYS, "action")
+              .agg(F.count(F.lit(1)).alias("events"),
+                   F.sum(points_of(F.col("action"))).alias("points"))
+              .select(*KEYS, F.lit("count").alias("kind"), F.col("action").alias("item"),
+                      F.lit(None).cast("bigint").alias("first_seq"),
+                      F.lit(None).cast("int").alias("first_pos"), "events", "points",
+                      F.lit(None).cast("timestamp_ntz").alias("last_ts")))
+    return items.unionByName(counts)
 
 
 def _ordered_items(kind: str) -> Column:
@@ -164,8 +181,8 @@ def rollup_items(items: DataFrame) -> DataFrame:
     """
     is_step = F.col("kind") == "step"
     return (items.groupBy(*KEYS)
-            .agg(F.sum(F.when(is_step, F.col("points"))).alias("points"),
-                 F.sum(F.when(is_step & (F.col("item") == "query_executed"),
+            .agg(F.sum("points").alias("points"),
+                 F.sum(F.when((F.col("kind") != "model") & (F.col("item") == "query_executed"),
                               F.col("events"))).alias("queries"),
                  F.max("last_ts").alias("last_ts"),
                  _ordered_items("step").alias("steps"),
@@ -183,19 +200,20 @@ def progress_score(activity: DataFrame) -> DataFrame:
 
     Needs no lists, so it is one aggregation over the distinct counted events.
     """
-    events = counted_events(distinct_events(
-        activity, ["seq", "username", "lesson_id", "ts", "action", "model_file"]))
+    events = distinct_events(activity, ["seq", "username", "lesson_id", "ts", "action"]) \
+        .where(F.col("action").isin(list(ACTION_POINTS)))
     return (events.groupBy(*KEYS)
-            .agg(F.least(F.lit(PROGRESS_CAP), F.sum("points")).cast("int").alias("score"),
+            .agg(F.least(F.lit(PROGRESS_CAP), F.sum(points_of(F.col("action")))).cast("int").alias("score"),
                  F.max("ts").alias("last_ts")))
 
 
 def completed_steps(activity: DataFrame) -> DataFrame:
-    """Distinct steps per learner and lesson, in the order first recorded."""
-    events = distinct_events(
-        activity, ["seq", "username", "lesson_id", "ts", "action", "model_file"]
-    ).withColumn("models", F.lit(None).cast(STRING_LIST))
-    items = aggregate_items(event_items(events, ("step",)))
+    """Distinct steps per learner and lesson, in the order first recorded.
+
+    Copies of an event cannot change when a step first appears, so they stay.
+    """
+    items = aggregate_items(event_items(
+        activity.withColumn("models", F.lit(None).cast(STRING_LIST)), ("step",)))
     return rollup_items(items).select(*KEYS, "steps")
 
 
@@ -203,8 +221,9 @@ def models_executed(activity: DataFrame) -> DataFrame:
     """Distinct models run per learner and lesson, in the order first run.
 
     Only pairs with at least one models run appear, even when every list was empty.
+    Copies of an event cannot change when a model first appears, so they stay.
     """
-    runs = distinct_events(activity).where(F.col("action") == "models_executed")
+    runs = activity.where(F.col("action") == "models_executed")
     items = aggregate_items(event_items(runs))
     return rollup_items(items).select(*KEYS, "models")
 

@@ -11,7 +11,6 @@ from martlet.functions import account_date_text
 from martlet.operators import accounts as A
 from martlet.operators.keyed import resolve_overrides
 from martlet.operators.quality import key_audit
-from martlet.plans.sizing import small_dimension
 from martlet.session import scratch_path
 from martlet.sources import read_table
 
@@ -39,17 +38,18 @@ def account_registration(spark: SparkSession, data_dir: str, as_of: dt.datetime
                          output: str | None = None) -> DataFrame:
     """Register valid sign-ups: quarantine rejects, append new accounts to learners.
 
-    Writes ``quarantine`` (seq and reason of each rejected submission) and
-    ``learners`` (every old row plus the new accounts) under ``output``, and returns
-    the new learners table read back. No plain password is written anywhere.
+    Writes ``judged`` (every submission with its reason), ``quarantine`` (seq and reason
+    of each rejected submission) and ``learners`` (every old row plus the new accounts)
+    under ``output``, and returns the new learners table read back. No plain password is written anywhere.
     """
     target = output or scratch_path(spark, "registration")
     signups = read_table(spark, data_dir, "signups")
     learners = _learners(spark, data_dir)
-    judged = A.validate_signups(signups, learners)
+    A.validate_signups(signups, learners).write.mode("overwrite").parquet(f"{target}/judged")
+    judged = spark.read.parquet(f"{target}/judged")
     judged.where(F.col("reason").isNotNull()).select("seq", "reason") \
         .write.mode("overwrite").parquet(f"{target}/quarantine")
-    learners.unionByName(A.new_accounts(signups, learners, as_of)) \
+    learners.unionByName(A.new_accounts(judged, as_of)) \
         .write.mode("overwrite").parquet(f"{target}/learners")
     return spark.read.parquet(f"{target}/learners")
 
@@ -147,8 +147,8 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows sharing (lesson_id, model_name) are copies, so a row distinct keeps one.
-    return small_dimension(read_table(spark, data_dir, "lesson_models").select(
-        "lesson_id", "model_name", "model_sql").distinct())
+    return read_table(spark, data_dir, "lesson_models").select(
+        "lesson_id", "model_name", "model_sql").distinct()
 
 
 def sandbox_restore(spark: SparkSession, data_dir: str) -> DataFrame:

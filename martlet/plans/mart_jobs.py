@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.quality import check_report, group_duplicates, unique_failures
 from martlet.operators.results import chart_series as chart_of
+from martlet.operators.results import profile_result
 from martlet.plans import marts
 from martlet.plans.build import run_together
 from martlet.sources import load_seed, read_table
 from martlet.sources.tables import TABLE_SCHEMAS
 from martlet.sources.catalog import (
-    check_min_relations, ensure_schema, list_relations, run_sql,
+    check_min_relations, ensure_schema, list_relations, quote, run_sql,
 )
 from martlet.functions import tenant_schema_name
 
 # Schemas the refresh jobs write to when the caller names none.
 ORDERS_SCHEMA = "shop_marts"
 CAFE_SCHEMA = "cafe_marts"
+# What both refresh jobs build.
+MART_RELATIONS = frozenset({
+    "shop_orders", "staging_orders", "refined_orders", "sales_summary", "cafe_orders",
+    "cafe_customers", "raw_cafe_orders", "raw_cafe_customers", "stg_cafe_orders",
+    "stg_cafe_customers", "fact_sales", "dim_customers"})
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,28 +192,53 @@ def refresh_all(spark: SparkSession, data_dir: str, schema: str) -> str:
     return schema
 
 
+def ensure_marts(spark: SparkSession, data_dir: str, schema: str) -> str:
+    """Build the marts in ``schema`` unless it holds all of them for ``data_dir``.
+
+    A schema remembers its inputs' folder. Run ``refresh_all`` after the inputs changed.
+    """
+    ensure_schema(spark, schema)
+    known = {r[0]: r[1] for r in spark.sql(f"DESCRIBE SCHEMA EXTENDED {quote(schema)}").collect()}
+    built = {r.relation_name for r in list_relations(spark, schema).collect()}
+    if f"(martlet.source,{data_dir})" not in (known.get("Properties") or "") \
+            or not MART_RELATIONS <= built:
+        refresh_all(spark, data_dir, schema)
+        source = data_dir.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER SCHEMA {quote(schema)} SET DBPROPERTIES ('martlet.source' = '{source}')")
+    return schema
+
+
 def fresh_schema_name(prefix: str = "learner_run") -> str:
     """A schema name no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_marts(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Both refresh jobs in a new schema, which is dropped afterwards."""
+    schema = fresh_schema_name()
+    try:
+        yield refresh_all(spark, data_dir, schema)
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {quote(schema)} CASCADE")
+
+
 def schema_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relations both refresh jobs leave in a new schema, with their kinds."""
-    return list_relations(spark, refresh_all(spark, data_dir, fresh_schema_name()))
+    with temporary_marts(spark, data_dir) as schema:
+        found = list_relations(spark, schema).collect()  # one row per relation of the marts
+    return spark.createDataFrame(found, "relation_name STRING, kind STRING")
 
 
 def lesson_completion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lesson's completion: relations built in a fresh schema against its minimum.
 
-    The count comes from the catalog (metadata), not from data. A check that cannot
-    run reports NULL and counts as not passed.
+    The count comes from the catalog (metadata), not from data. A count that cannot be
+    taken reports NULL and counts as not passed; a refresh that fails raises its own error.
     """
     lessons = read_table(spark, data_dir, "lessons")
-    try:
-        schema = refresh_all(spark, data_dir, fresh_schema_name())
+    with temporary_marts(spark, data_dir) as schema:
         built = check_min_relations(spark, schema, 0).first().models_built
-    except Exception:  # the check reports failure instead of stopping the job
-        built = None
     models_built = F.lit(built).cast("bigint")
     return lessons.select(
         "lesson_id", models_built.alias("models_built"),
@@ -220,10 +253,13 @@ SAMPLE_LEARNER_SQL = (
 
 def learner_sql_query(spark: SparkSession, data_dir: str, username: str = "kelo.vantri",
                       text: str = SAMPLE_LEARNER_SQL) -> DataFrame:
-    """Build the marts in the learner's tenant schema and run their SQL text there.
+    """Run a learner's SQL text in their tenant schema; return the result with its profile.
 
-    The result is lazy; ``martlet.operators.results.profile_result`` gives the
-    profile shown under it.
+    Marts that the schema already holds for ``data_dir`` are used as they are. The profile
+    stands beside every row: ``result_rows``, ``result_columns`` and ``result_kb``.
     """
-    schema = refresh_all(spark, data_dir, tenant_schema_name(username))
-    return run_sql(spark, schema, text)
+    result = run_sql(spark, ensure_marts(spark, data_dir, tenant_schema_name(username)), text)
+    profile = profile_result(result).first()
+    return result.select("*", F.lit(profile.rows).cast("bigint").alias("result_rows"),
+                         F.lit(profile.columns).alias("result_columns"),
+                         F.lit(profile.kb).cast("double").alias("result_kb"))

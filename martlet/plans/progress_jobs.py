@@ -14,7 +14,6 @@ from martlet.operators import progress as P
 from martlet.operators.bursts import activity_bursts
 from martlet.operators.keyed import lookup
 from martlet.operators.accounts import ntz_literal
-from martlet.plans.sizing import small_dimension
 from martlet.session import scratch_path
 from martlet.sources import read_table
 
@@ -98,11 +97,10 @@ def progress_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lessons_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed lesson for every learner with stored progress or 0.
 
-    The output is learners x lessons by definition; the lesson catalogue is the
-    small side and is broadcast after its size is checked.
+    The output is learners x lessons by definition.
     """
-    lessons = small_dimension(read_table(spark, data_dir, "lessons").select(
-        "lesson_id", lesson_display_name("title").alias("name")))
+    lessons = read_table(spark, data_dir, "lessons").select(
+        "lesson_id", lesson_display_name("title").alias("name"))
     learners = read_table(spark, data_dir, "learners").select("username")
     stored = _stored(spark, data_dir).select("username", "lesson_id", "lesson_progress")
     grid = learners.join(lessons, how="cross")
@@ -125,12 +123,12 @@ QUIZ_ANSWERS_SCHEMA = "MAP<STRING, STRUCT<correct: BOOLEAN>>"
 
 def quiz_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points available, stored score and correct answers per stored progress row."""
-    points = small_dimension(read_table(spark, data_dir, "lessons").select(
+    points = read_table(spark, data_dir, "lessons").select(
         "lesson_id",
         F.aggregate(F.coalesce(F.col("quiz.points"), F.array().cast("array<int>")),
                     F.lit(0).cast("bigint"),
                     lambda acc, p: acc + F.coalesce(p, F.lit(0)).cast("bigint"))
-        .alias("points_available")))
+        .alias("points_available"))
     answers = F.from_json(F.col("quiz_answers"), QUIZ_ANSWERS_SCHEMA)
     correct = F.size(F.filter(F.map_values(answers),
                               lambda a: F.coalesce(a["correct"], F.lit(False))))

@@ -12,9 +12,9 @@ the checkpoint rather than in executor memory.
 
 Progress state is kept per learner, lesson and item (a step or a model), which is
 bounded by the distinct steps and models, not by events. Each batch emits the items
-it changed with absolute values; the sink stores them per batch and the progress
-table is the stored progress folded with the latest item rows, by the same code as
-the batch refresh, so both give the same table.
+it changed with absolute values; the progress rows of the touched learners and lessons
+are rebuilt from them, by the same code as the batch refresh, and upserted into the
+sink, so both give the same table.
 """
 
 from __future__ import annotations
@@ -32,17 +32,26 @@ ITEM_KEYS = ["username", "lesson_id", "kind", "item"]
 ITEM_SCHEMA = ("username STRING, lesson_id STRING, kind STRING, item STRING, "
                "first_seq BIGINT, first_pos INT, events BIGINT, points BIGINT, "
                "last_ts TIMESTAMP_NTZ")
+PROGRESS_SCHEMA = ("username STRING, lesson_id STRING, lesson_progress INT, "
+                   "completed_steps ARRAY<STRING>, models_executed ARRAY<STRING>, "
+                   "queries_run INT, last_updated TIMESTAMP_NTZ, quiz_score INT, "
+                   "quiz_answers STRING")
 COUNT_KEYS = ["day", "lesson_id", "action"]
+COUNT_SCHEMA = "day DATE, lesson_id STRING, action STRING, events BIGINT"
+# Batches after which a sink's batches are folded into a snapshot.
+COMPACT_EVERY = 50
 
 
 def activity_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
-                    glob: str = "activity*.parquet") -> DataFrame:
-    """Activity Parquet files arriving in ``folder`` as a stream, in file order."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS["activity"])
-              .option("pathGlobFilter", glob))
+                    name: str = "activity*.parquet") -> DataFrame:
+    """Activity files arriving in ``folder`` as a stream, in file order.
+
+    ``name`` is a pattern for Parquet files or for folders that hold the table's parts.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS["activity"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}}}")  # braces make it a pattern
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -70,27 +79,46 @@ def progress_items_stream(events: DataFrame) -> DataFrame:
     return P.aggregate_items(P.event_items(drop_replays(events)))
 
 
-def progress_stream(events: DataFrame, sink: str, checkpoint: str,
+def progress_stream(events: DataFrame, stored: DataFrame, sink: str, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Keep per-item progress aggregates current in ``sink``; see ``read_progress``."""
+    """Keep the progress table in ``sink`` current; see ``read_progress``.
+
+    The sink starts from the ``stored`` progress rows. Each batch rebuilds the rows of the
+    learners and lessons it touched, from their items and their stored row, and upserts
+    them. The rebuilt rows are absolute, so repeating a batch changes nothing.
+    """
     items = progress_items_stream(events)
+    spark = events.sparkSession
+    table, parts = f"{sink.rstrip('/')}/progress", f"{sink.rstrip('/')}/items"
+    if not changelog.started(spark, table):
+        none = spark.createDataFrame([], ITEM_SCHEMA)
+        changelog.write_snapshot(_fold(none, stored), table, -1)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select(*P.ITEM_COLUMNS), sink, batch_id)
+        session = batch.sparkSession
+        changelog.write_batch(batch.select(*P.ITEM_COLUMNS), parts, batch_id)
+        changed = changelog.read_batch(session, parts, ITEM_SCHEMA, batch_id) \
+            .select(*P.KEYS).distinct()
+        same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in P.KEYS]
+        touched = [df.alias("t").join(changed.alias("c"), same, "left_semi") for df in
+                   (changelog.read_latest(session, parts, ITEM_KEYS, ITEM_SCHEMA), stored)]
+        changelog.write_batch(_fold(*touched), table, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_progress(session, sink)
 
     writer = items.writeStream.outputMode("update").foreachBatch(upsert_batch)
     return _start(writer, checkpoint, available_now)
 
 
-def read_progress(spark: SparkSession, sink: str, stored: DataFrame) -> DataFrame:
-    """The progress table: stored progress folded with the sink's current items."""
-    items = changelog.read_latest(spark, sink, ITEM_KEYS, ITEM_SCHEMA)
-    return _fold(items, stored)
+def read_progress(spark: SparkSession, sink: str) -> DataFrame:
+    """The progress rows that the sink holds."""
+    return changelog.read_latest(spark, f"{sink.rstrip('/')}/progress", P.KEYS, PROGRESS_SCHEMA)
 
 
 def compact_progress(spark: SparkSession, sink: str) -> int | None:
-    """Fold the progress sink's log into a snapshot; run it between micro-batches."""
-    return changelog.compact(spark, sink, ITEM_KEYS, ITEM_SCHEMA)
+    """Fold the sink's batches into snapshots; the stream does so every COMPACT_EVERY batches."""
+    changelog.compact(spark, f"{sink.rstrip('/')}/items", ITEM_KEYS, ITEM_SCHEMA)
+    return changelog.compact(spark, f"{sink.rstrip('/')}/progress", P.KEYS, PROGRESS_SCHEMA)
 
 
 def _fold(items: DataFrame, stored: DataFrame) -> DataFrame:
@@ -113,6 +141,8 @@ def daily_counts_stream(events: DataFrame, sink: str, checkpoint: str,
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, sink, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            changelog.compact(batch.sparkSession, sink, COUNT_KEYS, COUNT_SCHEMA)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_batch)
     return _start(writer, checkpoint, available_now)
@@ -120,5 +150,4 @@ def daily_counts_stream(events: DataFrame, sink: str, checkpoint: str,
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current per-day counts held by a ``daily_counts_stream`` sink."""
-    return changelog.read_latest(spark, sink, COUNT_KEYS,
-                                 "day DATE, lesson_id STRING, action STRING, events BIGINT")
+    return changelog.read_latest(spark, sink, COUNT_KEYS, COUNT_SCHEMA)

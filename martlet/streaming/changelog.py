@@ -1,70 +1,78 @@
-"""A keyed sink for streaming aggregates in update mode.
+"""A keyed sink for streaming results in update mode.
 
 Each micro-batch writes its updated rows, which carry absolute values, into its own
 folder ``log/batch_id=<n>``; rewriting a batch after a restart replaces that folder,
 so a replay is harmless. Reading takes, per key, the row of the latest batch.
 Writes cost only the size of the batch.
 
-``compact`` folds everything up to the latest batch into ``snapshots/upto=<n>``;
-readers then combine the newest snapshot with the log batches written after it, so
-the read cost stays bounded however long the stream runs. Older log folders are
-left in place (ignored by readers) for the operator to archive.
+``compact`` folds everything up to the latest batch into ``snapshots/upto=<n>``. Readers
+take the newest snapshot and only the batches after it, so the read cost stays bounded
+however long the stream runs. Older folders are left for the operator to archive.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _log(path: str) -> str:
-    return f"{path.rstrip('/')}/log"
+def _folders(spark: SparkSession, path: str, part: str) -> dict[int, str]:
+    """Finished ``part=<n>`` folders under ``path``; none when the path does not exist."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(top):
+        return {}
+    done = files.globStatus(jvm.org.apache.hadoop.fs.Path(top, f"{part}=*/_SUCCESS"))
+    folders = [status.getPath().getParent() for status in done]
+    return {int(folder.getName().partition("=")[2]): folder.toString() for folder in folders}
 
 
-def _snapshots(path: str) -> str:
-    return f"{path.rstrip('/')}/snapshots"
+def _log(spark: SparkSession, path: str) -> dict[int, str]:
+    return _folders(spark, f"{path.rstrip('/')}/log", "batch_id")
+
+
+def _snapshots(spark: SparkSession, path: str) -> dict[int, str]:
+    return _folders(spark, f"{path.rstrip('/')}/snapshots", "upto")
+
+
+def started(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to the sink."""
+    return bool(_snapshots(spark, path) or _log(spark, path))
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch of updated rows (idempotent per ``batch_id``)."""
-    batch.write.mode("overwrite").parquet(f"{_log(path)}/batch_id={batch_id}")
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/log/batch_id={batch_id}")
 
 
-def _read(spark: SparkSession, path: str, schema: str, part: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(f"{schema}, {part} BIGINT").parquet(path)
-    except AnalysisException:
-        return None  # nothing written there yet
+def write_snapshot(rows: DataFrame, path: str, upto: int) -> None:
+    """Store the whole table as it is after batch ``upto``."""
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/snapshots/upto={upto}")
 
 
-def log_batches(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """All logged rows with their ``batch_id``, or None when no batch was written."""
-    return _read(spark, _log(path), schema, "batch_id")
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that one micro-batch wrote."""
+    return spark.read.schema(schema).parquet(_log(spark, path)[batch_id])
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str) -> DataFrame:
     """Current rows of the sink: per key, the newest value."""
     keys = list(keys)
-    snaps = _read(spark, _snapshots(path), schema, "upto")
-    log = log_batches(spark, path, schema)
-    upto = None
-    if snaps is not None:
-        upto = snaps.agg(F.max("upto")).first()[0]  # folder metadata only
-    parts = []
+    snapshots, log = _snapshots(spark, path), _log(spark, path)
+    upto = max(snapshots, default=None)
+    newer = {n: folder for n, folder in log.items() if upto is None or n > upto}
+    rows = spark.createDataFrame([], f"{schema}, batch_id BIGINT")
     if upto is not None:
-        parts.append(snaps.where(F.col("upto") == upto)
-                     .withColumnRenamed("upto", "batch_id"))
-        if log is not None:
-            parts.append(log.where(F.col("batch_id") > upto))
-    elif log is not None:
-        parts.append(log)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = spark.read.schema(schema).parquet(snapshots[upto]) \
+            .withColumn("batch_id", F.lit(upto).cast("bigint"))
+    if newer:
+        recent = (spark.read.schema(f"{schema}, batch_id BIGINT")
+                  .option("basePath", f"{path.rstrip('/')}/log").parquet(*newer.values()))
+        rows = recent if upto is None else rows.unionByName(recent)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
@@ -73,10 +81,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> int | None:
     """Fold the sink into a snapshot up to its latest batch; returns that batch id."""
-    log = log_batches(spark, path, schema)
-    if log is None:
-        return None
-    upto = log.agg(F.max("batch_id")).first()[0]
-    current = read_latest(spark, path, keys, schema)
-    current.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    upto = max(_log(spark, path), default=None)
+    if upto is not None and upto not in _snapshots(spark, path):
+        write_snapshot(read_latest(spark, path, keys, schema), path, upto)
     return upto

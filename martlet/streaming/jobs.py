@@ -1,6 +1,6 @@
 """Streaming jobs run to completion over the activity table of a data folder.
 
-Each job streams the folder's activity file through its checkpoint until all of it
+Each job streams the folder's activity table through its checkpoint until all of it
 has been read (``availableNow``), then returns the sink's contents. Sinks and
 checkpoints live under the session's shared scratch root.
 """
@@ -24,7 +24,7 @@ def _run(query) -> None:
 def activity_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream activity into a deduplicated event table and return that table."""
     root = scratch_path(spark, "activity_ingest")
-    events = S.activity_stream(spark, data_dir, glob="activity.parquet")
+    events = S.activity_stream(spark, data_dir, name="activity.parquet")
     _run(S.ingest_stream(events, f"{root}/events", f"{root}/checkpoint"))
     return spark.read.schema(TABLE_SCHEMAS["activity"]).parquet(f"{root}/events")
 
@@ -32,15 +32,15 @@ def activity_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def learner_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream activity into learner progress and return the progress table."""
     root = scratch_path(spark, "progress_stream")
-    events = S.activity_stream(spark, data_dir, glob="activity.parquet")
-    _run(S.progress_stream(events, f"{root}/items", f"{root}/checkpoint"))
-    return S.read_progress(spark, f"{root}/items", read_table(spark, data_dir,
-                                                               "learner_progress"))
+    events = S.activity_stream(spark, data_dir, name="activity.parquet")
+    _run(S.progress_stream(events, read_table(spark, data_dir, "learner_progress"),
+                           f"{root}/sink", f"{root}/checkpoint"))
+    return S.read_progress(spark, f"{root}/sink")
 
 
 def daily_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream activity into per-day event counts and return them."""
     root = scratch_path(spark, "daily_counts")
-    events = S.activity_stream(spark, data_dir, glob="activity.parquet")
+    events = S.activity_stream(spark, data_dir, name="activity.parquet")
     _run(S.daily_counts_stream(events, f"{root}/counts", f"{root}/checkpoint"))
     return S.read_daily_counts(spark, f"{root}/counts")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martlet.operators import progress as P
 from martlet.sources import read_table
 from martlet.streaming import activity as S
+from martlet.streaming import jobs
 from martlet.streaming.replays import (
     ARRAY_LIMIT, BUCKET_SIZE, decode_offsets, encode_offsets,
 )
@@ -71,18 +72,29 @@ def test_progress_stream_equals_batch_refresh_after_restart(spark, odd_dir, stre
     stored = read_table(spark, odd_dir, "learner_progress")
     _deliver(base, 3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
-    _run(S.progress_stream(events, f"{root}/items", f"{root}/ck"))
-    assert S.compact_progress(spark, f"{root}/items") is not None
+    _run(S.progress_stream(events, stored, f"{root}/sink", f"{root}/ck"))
+    assert S.compact_progress(spark, f"{root}/sink") is not None
     _deliver(base, PARTS, start=3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
-    _run(S.progress_stream(events, f"{root}/items", f"{root}/ck"))
-    batches = [d for d in os.listdir(f"{root}/items/log") if d.startswith("batch_id=")]
+    _run(S.progress_stream(events, stored, f"{root}/sink", f"{root}/ck"))
+    batches = [d for d in os.listdir(f"{root}/sink/progress/log") if d.startswith("batch_id=")]
     assert len(batches) >= PARTS
-    got = S.read_progress(spark, f"{root}/items", stored)
+    got = S.read_progress(spark, f"{root}/sink")
     want = P.refresh_progress(stored, activity)
     assert _rows(got) == _rows(want)
 
 
+def test_streams_read_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "activity").repartition(4).write.parquet(
+        str(tmp_path / "activity.parquet"))
+    read_table(spark, odd_dir, "learner_progress").write.parquet(
+        str(tmp_path / "learner_progress.parquet"))
+    for job in (jobs.activity_ingest_stream, jobs.daily_activity_counts,
+                jobs.learner_progress_stream):
+        whole = job(spark, str(tmp_path))
+        assert whole.count() > 0 and _rows(whole) == _rows(job(spark, odd_dir))
+
+
 def test_ingest_stream_keeps_one_row_per_event(spark, stream_input):
     base, activity = stream_input
     root = tempfile.mkdtemp(prefix="ingest-stream-")
