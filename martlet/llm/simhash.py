@@ -122,8 +122,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     roots = connected_components(near_links(distinct.select("fp")))
     linked = distinct.join(roots, F.col("fp") == F.col("node"))
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    groups = (distinct.join(linked.join(lowest, "root").select("fp", "group_id"), "fp", "left")
-              .select("fp", F.coalesce("group_id", "first_id").alias("component_id")))
+    # Stored, so that the last join reads both sides plainly and Spark can split a
+    # fingerprint that very many copies share.
+    groups = stored(distinct.join(linked.join(lowest, "root").select("fp", "group_id"), "fp",
+                                  "left")
+                    .select("fp", F.coalesce("group_id", "first_id").alias("component_id")),
+                    "groups")
     return rows.join(groups, "fp").select(F.col("id").alias(id_column), "text_hash", "fp",
                                           "component_id")
 
