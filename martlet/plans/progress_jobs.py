@@ -11,7 +11,7 @@ from martlet.functions import (
     decode_string_list, ntz_seconds_between, display_label, lesson_display_name,
 )
 from martlet.operators import progress as P
-from martlet.operators.bursts import activity_bursts
+from martlet.operators.bursts import activity_bursts, time_on_lessons
 from martlet.operators.keyed import lookup
 from martlet.operators.accounts import ntz_literal
 from martlet.session import scratch_path
@@ -184,6 +184,11 @@ def learner_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_bursts(_activity(spark, data_dir))
 
 
+def learner_time_on_lesson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active minutes of each learner in each lesson, without idle gaps over 30 minutes."""
+    return time_on_lessons(_activity(spark, data_dir))
+
+
 def lesson_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct learners active per lesson and day, for the engagement dashboard.
 
