@@ -20,7 +20,7 @@ The streaming job keeps the per-item aggregates as state and reuses the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -325,3 +325,25 @@ def progress_changes(stored: DataFrame, activity: DataFrame) -> DataFrame:
                     .alias("change"),
                     F.col("old_lesson_progress").alias("old_progress"),
                     F.col("lesson_progress").alias("new_progress")))
+
+
+def progress_history(stored: DataFrame, activity: DataFrame) -> DataFrame:
+    """Progress per learner and lesson at the end of each day with a counted event.
+
+    Returns the keys, ``day``, the day's uncapped ``points`` and ``progress``. An event belongs
+    to the date of its own time, however late it was recorded. Events are summed per day
+    first, so the running total sees one row per pair and day.
+    """
+    events = distinct_events(
+        activity.select("seq", *KEYS, F.to_date("ts").alias("day"), "action")
+    ).where(F.col("action").isin(list(ACTION_POINTS)))
+    days = events.groupBy(*KEYS, "day").agg(
+        F.sum(points_of(F.col("action"))).cast("bigint").alias("points"))
+    so_far = Window.partitionBy(*KEYS).orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    base = F.coalesce("lesson_progress", F.lit(0))
+    return (days.withColumn("_total", F.sum("points").over(so_far))
+            .join(stored.select(*KEYS, "lesson_progress"), KEYS, "left")
+            .select(*KEYS, "day", "points",
+                    F.least(F.lit(PROGRESS_CAP), base + F.col("_total")).cast("int")
+                    .alias("progress")))

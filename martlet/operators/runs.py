@@ -20,3 +20,22 @@ def run_outcome_summary(run_logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_if(ok).alias("succeeded"),
                  F.count_if(~ok).alias("failed")))
+
+
+# The kind of error that a log names, such as "Database Error in model stg_orders".
+ERROR_KIND = r"(?i)(?<!\p{L})(\p{L}+) error in model"
+
+
+def run_failure_causes(run_logs: DataFrame) -> DataFrame:
+    """Failed runs per lesson, model and kind of error, with the learners they hit.
+
+    The kind is the word before the log's first "error in model", in lower case, and
+    ``unknown`` where the log names none.
+    """
+    named = F.lower(F.regexp_extract("log", ERROR_KIND, 1))
+    cause = F.coalesce(F.nullif(named, F.lit("")), F.lit("unknown"))
+    return (run_logs.where(~run_succeeded("exit_code", "log"))
+            .groupBy("lesson_id", "model", cause.alias("cause"))
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.count_distinct("username").alias("learners"),
+                 F.max("started_at").alias("last_started")))

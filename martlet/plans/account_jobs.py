@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from martlet.functions import account_date_text
 from martlet.operators import accounts as A
+from martlet.operators.export import learner_documents
 from martlet.operators.keyed import resolve_overrides
 from martlet.operators.quality import key_audit
+from martlet.operators.sandbox import build_check
 from martlet.session import scratch_path
 from martlet.sources import read_table
 
@@ -163,6 +165,11 @@ def sandbox_restore(spark: SparkSession, data_dir: str) -> DataFrame:
                              "model_sql", ["username", "lesson_id"])
 
 
+def sandbox_build_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which models of each restored sandbox can be built, and what stops the others."""
+    return build_check(sandbox_restore(spark, data_dir))
+
+
 def restored_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner and lesson: saved edits that would be restored, and the others."""
     shipped = _shipped(spark, data_dir).select("lesson_id", "model_name") \
@@ -172,3 +179,17 @@ def restored_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = F.coalesce(F.col("_shipped"), F.lit(False))
     return marked.groupBy("username", "lesson_id").agg(
         F.count_if(hit).alias("restored"), F.count_if(~hit).alias("ignored"))
+
+
+def learner_data_export(spark: SparkSession, data_dir: str, output: str | None = None
+                        ) -> DataFrame:
+    """Write one JSON document per learner with everything stored about them.
+
+    For data requests and backups. The documents go to ``output`` (default: a new folder under
+    the shared scratch root), one per line, and are returned as read back from there.
+    """
+    target = output or scratch_path(spark, "learner_export")
+    documents = learner_documents(*(read_table(spark, data_dir, name) for name in (
+        "learners", "learner_progress", "model_edits", "login_sessions")))
+    documents.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    return spark.read.schema(documents.schema).option("mode", "FAILFAST").json(target)

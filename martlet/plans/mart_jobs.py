@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +83,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_sales(marts.stg_cafe_orders(read_table(spark, data_dir, "cafe_orders")))
 
 
+def cafe_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completed orders and revenue per café store, with the month before."""
+    return marts.monthly_sales(marts.stg_cafe_orders(read_table(spark, data_dir, "cafe_orders")))
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Café members with their total completed spend."""
     return _dim(spark, data_dir)
@@ -263,3 +270,34 @@ def learner_sql_query(spark: SparkSession, data_dir: str, username: str = "kelo.
     return result.select("*", F.lit(profile.rows).cast("bigint").alias("result_rows"),
                          F.lit(profile.columns).alias("result_columns"),
                          F.lit(profile.kb).cast("double").alias("result_kb"))
+
+
+# A learner's worksheet: named SQL texts over both marts.
+SAMPLE_WORKSHEET = {
+    "schema": "SELECT current_schema() AS name",
+    "days": "SELECT order_id, CAST(order_date AS STRING) AS day FROM refined_orders",
+    "stores": ("SELECT store_location, SUM(total_orders) AS orders "
+               "FROM fact_sales GROUP BY store_location"),
+    "status": "SELECT status FROM refined_orders",
+}
+
+
+def learner_worksheet(spark: SparkSession, data_dir: str, username: str = "kelo.vantri",
+                      texts: Mapping[str, str] = SAMPLE_WORKSHEET) -> DataFrame:
+    """Run each SQL text of a worksheet in the learner's schema and report its result's size.
+
+    One row per text: ``name, succeeded, rows, columns, kb``. A text that cannot run is logged
+    and reported with NULL figures, and the texts after it still run. Results are measured
+    where they are computed; only their figures reach the caller.
+    """
+    schema = ensure_marts(spark, data_dir, tenant_schema_name(username))
+    report = []
+    for name, text in texts.items():
+        try:
+            size = profile_result(run_sql(spark, schema, text)).first()
+            report.append((name, True, size.rows, size.columns, size.kb))
+        except PySparkException as error:
+            logging.getLogger(__name__).warning("worksheet text %r failed: %s", name, error)
+            report.append((name, False, None, None, None))
+    return spark.createDataFrame(
+        report, "name STRING, succeeded BOOLEAN, rows BIGINT, columns INT, kb DOUBLE")

@@ -16,7 +16,7 @@ read each parent back from storage, as a materialised model would be.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.plans.build import build_in_levels
@@ -88,6 +88,23 @@ def fact_sales(stg_orders: DataFrame) -> DataFrame:
                  F.avg("amount").alias("avg_order_value")))
 
 
+def monthly_sales(stg_orders: DataFrame) -> DataFrame:
+    """Completed café orders per month and store, beside the revenue of the month before.
+
+    Counts the orders that ``fact_sales`` counts. Orders without a date and orders without a
+    store form groups of their own. ``previous_revenue`` is that of the calendar month before,
+    and NULL when the store sold nothing then.
+    """
+    months = (stg_orders.where(F.col("status") == COMPLETED)
+              .groupBy(F.trunc("order_date", "month").alias("month"), "store_location")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
+    by_month = Window.partitionBy("store_location").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return (months.withColumn("previous_revenue",
+                              F.when(follows, F.lag("revenue").over(by_month)))
+            .withColumn("ratio", F.try_divide("revenue", "previous_revenue")))
+
+
 DIM_KEYS = ["customer_id", "customer_name", "region", "loyalty_points"]
 
 

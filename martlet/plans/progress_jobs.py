@@ -13,6 +13,7 @@ from martlet.functions import (
 from martlet.operators import progress as P
 from martlet.operators.bursts import activity_bursts, time_on_lessons
 from martlet.operators.keyed import lookup
+from martlet.operators.retention import weekly_retention
 from martlet.operators.accounts import ntz_literal
 from martlet.session import scratch_path
 from martlet.sources import read_table
@@ -84,6 +85,16 @@ def progress_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.progress_changes(_stored(spark, data_dir), _activity(spark, data_dir))
 
 
+def progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of each learner and lesson at the end of every active day."""
+    return P.progress_history(_stored(spark, data_dir), _activity(spark, data_dir))
+
+
+def learner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's new learners who are still active in later weeks."""
+    return weekly_retention(_activity(spark, data_dir))
+
+
 def progress_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored progress for every pair in activity, with defaults where none is stored."""
     stored = P.decode_progress(_stored(spark, data_dir)).select(

@@ -21,6 +21,11 @@ def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_outcome_summary(read_table(spark, data_dir, "run_logs"))
 
 
+def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed runs per lesson, model and the kind of error that the log names."""
+    return R.run_failure_causes(read_table(spark, data_dir, "run_logs"))
+
+
 # Log line naming the engine version a run used.
 ENGINE_PATTERN = r"Running with engine (\S+)"
 
