@@ -4,7 +4,7 @@ Terms are three-character patterns of a text's shape (letters, digits, white spa
 kind of punctuation) and words that repeat the one before. A bounded sample of labelled
 documents gives the term weights, a truncated singular value decomposition and the labelled
 vectors, which are broadcast. Every document is then compared with all of them, in blocks of
-exact cosine products, and its nearest neighbours vote with their similarity.
+exact cosine products, and its nearest neighbours vote with a power of their similarity.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 6000
 MAX_TERMS = 2048
 DIMENSIONS = 64
-NEIGHBOURS = 25
+NEIGHBOURS = 15
+# Votes are similarities to this power, so that a rare kind of document is not outvoted by many
+# that resemble it less. Both numbers come from cross-validation over labelled documents.
+SHARPNESS = 8
 # Documents compared at once, and characters whose patterns are counted at once.
 BLOCK_DOCS = 512
 BLOCK_CHARS = 1 << 20
@@ -87,7 +90,7 @@ class NeighbourModel:
         return _unit(out * self.weights)
 
     def scores(self, texts: list[bytes | None], neighbours: int) -> np.ndarray:
-        """Share of the nearest neighbours' similarity that falls on label 1."""
+        """Share of the nearest neighbours' votes that falls on label 1."""
         out = np.full(len(texts), self.prior)
         k = min(neighbours, len(self.labels))
         for start in range(0, len(texts) if k else 0, BLOCK_DOCS):
@@ -95,6 +98,7 @@ class NeighbourModel:
             cosines = _unit(self.rows(counted) @ self.axes) @ self.vectors.T
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 0).astype(float)
+            votes **= SHARPNESS
             total = votes.sum(axis=1)
             share = (votes * self.labels[near]).sum(axis=1) / np.where(total > 0, total, 1)
             out[start:start + BLOCK_DOCS] = np.where(total > 0, share, self.prior)
