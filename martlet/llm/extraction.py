@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from martlet.llm.common import stored
 from martlet.llm.hosts import url_host
 
-# Comments, declarations, elements whose content is not markup, and tags.
+# Comments, declarations, elements whose content is not markup, and tags. As in browsers, quotes
+# count only after an equals sign, and what a page's end cuts off is still markup.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript|template|svg)\b.*?"
-    r"(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|<[!?][^>]*>",
+    r"(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
                    re.IGNORECASE)

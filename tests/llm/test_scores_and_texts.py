@@ -171,3 +171,10 @@ def test_odd_rows_and_empty_tables(spark):
     assert ngrams.train(none).totals["tokens"] == 0
     pages = spark.createDataFrame([], "url string, html string, host string")
     assert hosts.judge_urls(pages, []).count() == extraction.extract_text(pages).count() == 0
+
+
+def test_broken_tags_leave_no_markup():
+    for end in ("<a class='x", '<a href="y', "</artic", "<!-- note", ""):
+        html = f"<article><p title='it's' b=\"2 > 1\">One <i>two</i></p><p>three{end}"
+        assert extraction.text_at(html, None) == "One two\nthree"
+    assert extraction.text_at("<p>1 < 2 and 3 > 2", None) == "1 < 2 and 3 > 2"
