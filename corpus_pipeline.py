@@ -7,7 +7,6 @@ of ``documents``; the last returns the pieces of the packed sequences with their
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlet.llm import mixing, packing, quality, rules, simhash
 from martlet.llm.common import read, stored
@@ -19,13 +18,12 @@ LEAST_QUALITY = 0.3
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble those labelled as poor."""
     model = quality.train(docs, read(spark, sf_dir, "labels"))
-    return (docs.withColumn("_score", quality.quality_score(F.col("text"), model, spark))
-            .where(F.col("_score") >= LEAST_QUALITY).drop("_score"))
+    return quality.drop_poor(docs, model, LEAST_QUALITY)
 
 
 def check_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break the quality rules of their language and source."""
-    return rules.apply_rules(docs).where("kept").select(*docs.columns)
+    return rules.drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

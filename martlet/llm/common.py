@@ -23,6 +23,27 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with its columns named ``_0, _1, ...``, and the new names of those ``used``.
+
+    An operator that returns its input's columns can then name its own as it likes, whatever
+    the input's are called; ``put_back`` gives them their names again.
+    """
+    names = [name.lower() for name in df.columns]
+    return (df.toDF(*[f"_{i}" for i in range(len(names))]),
+            [f"_{names.index(name.lower())}" for name in used])
+
+
+def put_back(rows: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """Columns that were set aside under their own ``names``, then those ``added``.
+
+    Added columns replace any of the same name.
+    """
+    new = {name.lower() for name in added}
+    return rows.select(*[F.col(f"_{i}").alias(name) for i, name in enumerate(names)
+                         if name.lower() not in new], *added)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once under the shared scratch folder and read it back.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored
+from martlet.llm.common import put_back, set_aside, stored
 from martlet.llm.hosts import url_host
 
 # Comments, declarations, elements whose content is not markup, and tags. As in browsers, quotes
@@ -158,7 +158,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     are decoded. NULL and empty pages, and pages without main text, have an empty text. Pages
     without a host vote together. An empty table gives an empty result.
     """
-    html = F.col(html_column)
+    rows, (url, html) = set_aside(pages, url_column, html_column)
+    host, html = url_host(F.col(url)), F.col(html)
 
     @F.arrow_udf("struct<path: string, size: long>")
     def choices(pages: pa.Array) -> pa.Array:
@@ -171,12 +172,13 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     def texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(map(text_at, pages.to_pylist(), paths.to_pylist()), type=pa.string())
 
-    votes = (pages.select(url_host(F.col(url_column)).alias("_host"), choices(html).alias("_vote"))
+    votes = (rows.select(host.alias("_host"), choices(html).alias("_vote"))
              .where("_vote.size > 0").groupBy("_host", F.col("_vote.path").alias("_path"))
              .agg(F.sum("_vote.size").alias("_size")))
     winners = stored(votes.groupBy("_host").agg(
         F.max_by("_path", F.struct("_size", "_path")).alias("_path")), "host-paths")
-    joined = pages.withColumn("_of", url_host(F.col(url_column))).join(
+    joined = rows.withColumn("_of", host).join(
         winners, F.col("_of") == F.col("_host"), "left")
-    return (joined.withColumn("text", texts(html, F.col("_path")))
-            .withColumn("n_chars", F.length("text").cast("long")).drop("_of", "_host", "_path"))
+    read_again = joined.withColumn("text", texts(html, F.col("_path"))).withColumn(
+        "n_chars", F.length("text").cast("long"))
+    return put_back(read_again, pages.columns, "text", "n_chars")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored
+from martlet.llm.common import put_back, set_aside, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Share of blocked pages that the posterior's lower bound must exceed to block a host.
@@ -113,16 +113,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_column: s
     one host. A host without judged pages takes its domain's estimate. An empty table gives an
     empty result.
     """
-    url = F.col(url_column)
-    host, path = url_host(url), url_path(url)
+    rows, (url,) = set_aside(pages, url_column)
+    host, path = url_host(F.col(url)), url_path(F.col(url))
     rule = matching_rule(host, path, rules)
-    outcomes = pages.select(host.alias("host"), (rule["verdict"] == "block").alias("bad"))
+    outcomes = rows.select(host.alias("host"), (rule["verdict"] == "block").alias("bad"))
     bounds = stored(host_reputation(outcomes, long_suffixes)
                     .select(F.col("host").alias("_host"), F.col("bound").alias("host_bound")),
                     "host-bounds")
     verdict = F.when(F.col("host_bound") > block_above, "block").otherwise("allow")
-    rows = pages.drop("host_bound").withColumns({"_rule": rule, "host": host, "path": path})
-    return (rows.join(bounds, F.col("host") == F.col("_host"))
-            .withColumns({"rule": F.col("_rule.rule"),
-                          "verdict": F.coalesce(F.col("_rule.verdict"), verdict)})
-            .drop("_rule", "_host"))
+    judged = (rows.withColumns({"_rule": rule, "host": host, "path": path})
+              .join(bounds, F.col("host") == F.col("_host"))
+              .withColumns({"rule": F.col("_rule.rule"),
+                            "verdict": F.coalesce(F.col("_rule.verdict"), verdict)}))
+    return put_back(judged, pages.columns, "host", "path", "rule", "verdict", "host_bound")

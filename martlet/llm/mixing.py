@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored, word_count
+from martlet.llm.common import put_back, set_aside, stored, word_count
 
 # Key ranges per source: the leading bits of the 64-bit key.
 RANGE_BITS = 12
@@ -111,37 +111,35 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     is a source of its own. The same input and seed give the same mix. An empty table gives
     an empty result.
     """
-    own = {"_id": F.col(id_column), "_text": F.col(text_column), "_src": F.col(source_column)}
-    size = word_count(own["_text"])
-    key = F.xxhash64(F.lit(seed), own["_id"], own["_text"])
-    keyed = stored(docs.select(own["_src"].alias("source"), size.alias("size"),
+    rows, (own_id, text, source) = set_aside(docs, id_column, text_column, source_column)
+    size, key = word_count(F.col(text)), F.xxhash64(F.lit(seed), own_id, text)
+    keyed = stored(rows.select(F.col(source).alias("source"), size.alias("size"),
                                key.alias("key")), "mix-keys") \
         .withColumn("range", F.shiftrightunsigned("key", 64 - RANGE_BITS))
     cuts = _cuts(keyed, weights, max_repeats)
-    rows = docs.drop("source_size", "target", "taken").withColumns({"size": size, "_key": key})
-    joined = rows.join(cuts, F.col(source_column).eqNullSafe(F.col("_source")))
+    joined = (rows.withColumns({"size": size, "_key": key})
+              .join(cuts, F.col(source).eqNullSafe(F.col("_source"))))
     spot = F.struct(F.shiftrightunsigned("_key", 64 - RANGE_BITS), F.col("_key"))
     cut = F.struct("last_range", "last_key")
     last_pass = (F.when(F.col("last_key").isNull(), 0)
                  .when(spot < cut, F.col("size"))
                  .when(spot == cut, F.col("last_words")).otherwise(0))
-    return (joined.withColumn("taken", (F.col("repeats") * F.col("size") + last_pass)
-                              .cast("long"))
-            .drop("_key", "_source", "repeats", "last_range", "last_key", "last_words"))
+    taken = (F.col("repeats") * F.col("size") + last_pass).cast("long")
+    return put_back(joined.withColumn("taken", taken), docs.columns, "size", "source_size",
+                    "target", "taken")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    source_column: str = "source", **options) -> DataFrame:
     """The documents of the mix, each as many times as the mix takes it.
 
     Takes the options of ``mix_sources``. The document at a source's cut is kept whole when
     at least half of it falls within the budget. Columns stay as they are.
     """
-    mixed = mix_sources(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
-                                    *{options.get("id_column", "doc_id"),
-                                      options.get("text_column", "text"),
-                                      options.get("source_column", "source")}), **options)
+    rows, used = set_aside(docs, id_column, text_column, source_column)
+    mixed = mix_sources(rows, *used, **options)
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))
                     ).otherwise(0).cast("int")
-    return (mixed.select("_row", copies.alias("_copies")).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select("_row.*"))
+    repeated = mixed.withColumn("copies", copies).where("copies > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return put_back(repeated, docs.columns)

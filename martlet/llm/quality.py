@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.common import put_back, set_aside
+
 # Most labelled documents that are fitted and broadcast.
 SAMPLE_ROWS = 6000
 MAX_TERMS = 2048
@@ -172,3 +174,11 @@ def quality_score(text: Column, model: NeighbourModel, spark,
         return pa.array(shared.value.scores(texts.to_pylist(), neighbours), type=pa.float64())
 
     return scores.asNondeterministic()(text.cast("binary"))  # so that a filter reuses it
+
+
+def drop_poor(docs: DataFrame, model: NeighbourModel, least: float, text_column: str = "text"
+              ) -> DataFrame:
+    """The documents that score ``least`` or more; columns stay as they are."""
+    rows, (text,) = set_aside(docs, text_column)
+    scored = rows.withColumn("score", quality_score(F.col(text), model, docs.sparkSession))
+    return put_back(scored.where(F.col("score") >= least), docs.columns)

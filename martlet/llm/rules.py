@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored
+from martlet.llm.common import put_back, set_aside, stored
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
@@ -105,8 +105,9 @@ def apply_rules(docs: DataFrame, text_column: str = "text", lang_column: str = "
     all of them. NULL and empty texts have no words and fail; a NULL language or source is a
     group of its own. An empty table gives an empty result.
     """
-    group = [F.col(lang_column).alias("lang"), F.col(source_column).alias("source")]
-    found = stored(docs.select(*group, counts(F.col(text_column)).alias("_c")), "rule-counts")
+    rows, (text, lang, source) = set_aside(docs, text_column, lang_column, source_column)
+    found = stored(rows.select(F.col(lang).alias("lang"), F.col(source).alias("source"),
+                               counts(F.col(text)).alias("_c")), "rule-counts")
 
     def failed(c: str) -> Column:
         return ((F.col(f"{c}.n_words") < min_words)
@@ -115,13 +116,20 @@ def apply_rules(docs: DataFrame, text_column: str = "text", lang_column: str = "
 
     limits = group_thresholds(found.where(~failed("_c")).select(
         "lang", "source", *[s.alias(n) for n, s in _signals("_c").items()]), **options)
-    rows = docs.withColumn("_c", counts(F.col(text_column)))
-    joined = rows.join(limits, F.col(lang_column).eqNullSafe(F.col("_lang"))
-                       & F.col(source_column).eqNullSafe(F.col("_source")), "left")
+    joined = rows.withColumn("_c", counts(F.col(text))).join(
+        limits, F.col(lang).eqNullSafe(F.col("_lang"))
+        & F.col(source).eqNullSafe(F.col("_source")), "left")
     within = F.lit(True)
     for name, value in _signals("_c").items():
         within = within & value.between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     judged = joined.withColumns({
         **{name: F.col(f"_c.{name}") for name in COUNTS}, "base_failed": failed("_c"),
         "kept": ~failed("_c") & F.coalesce(within, F.lit(True))})
-    return judged.drop("_c", *limits.columns)
+    return put_back(judged, docs.columns, *COUNTS, "base_failed", "kept")
+
+
+def drop_rejected(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
+                  source_column: str = "source", **options) -> DataFrame:
+    """The documents that ``apply_rules`` keeps; columns stay as they are."""
+    rows, used = set_aside(docs, text_column, lang_column, source_column)
+    return put_back(apply_rules(rows, *used, **options).where("kept"), docs.columns)

@@ -17,10 +17,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored
+from martlet.llm.common import put_back, set_aside, stored
 from martlet.llm.components import connected_components
 
 MAX_BITS = 2
@@ -138,18 +138,16 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Of rows that repeat both id and text one stays. Columns stay as they are.
     """
-    from pyspark.sql import Window
-
     found = near_duplicates(docs, id_column, text_column, shingle_words)
     first = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
                      F.col("text_hash").alias("hash"))
     # Groups of documents without any id are told apart by their fingerprint.
     group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fp"))]
     chosen = found.groupBy(*group).agg(F.min(first).alias("_kept")).select("_kept.id", "_kept.hash")
-    names = docs.columns
-    rows = docs.withColumns({"_id": F.col(id_column), "_hash": F.xxhash64(text_column)})
-    kept = rows.join(chosen, F.col("_id").eqNullSafe(F.col("id"))
-                     & (F.col("_hash") == F.col("hash")), "left_semi")
-    same = Window.partitionBy("_id", "_hash").orderBy("_hash")
-    return (kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-            .select(*[F.col(f"`{c}`") for c in names]))
+    rows, (own_id, text) = set_aside(docs, id_column, text_column)
+    rows = rows.withColumns({"own_id": F.col(own_id), "own_hash": F.xxhash64(text)})
+    kept = rows.join(chosen, F.col("own_id").eqNullSafe(F.col("id"))
+                     & (F.col("own_hash") == F.col("hash")), "left_semi")
+    same = Window.partitionBy("own_id", "own_hash").orderBy("own_hash")
+    return put_back(kept.withColumn("copy", F.row_number().over(same)).where("copy = 1"),
+                    docs.columns)

@@ -7,8 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from martlet.llm import components, mixing, packing, sharding, simhash
+from martlet.llm import (components, extraction, hosts, mixing, packing, quality, rules, sharding,
+                         simhash)
 from tests.llm.rows import DOC_COLUMNS, documents, odd_documents
 
 
@@ -138,6 +140,32 @@ def test_packed_pieces_restore_every_document(spark):
         assert end <= 64
 
 
+# Names that the operators use for columns of their own.
+TAKEN_NAMES = """id hash fp own_id own_hash copy copies component_id text_hash size source_size target
+    taken repeats range key kept n_words host path rule verdict score _row _id _c _lang _source
+    _host _path _of _rule _key _0 _1 _score symbols_per_word_low host_bound last_key a.b""".split()
+
+
+def test_columns_of_any_name_stay_as_they_are(spark):
+    plain = documents(spark, 40).select("doc_id", "text", "lang", "source")
+    docs = plain.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name)
+                               for name in TAKEN_NAMES])
+    model = quality.train(docs, spark.createDataFrame([(1000, 1)], "doc_id long, quality int"))
+    for step in (simhash.drop_near_duplicates, mixing.mixed_documents,
+                 lambda d: rules.drop_rejected(d, min_words=10),
+                 lambda d: quality.drop_poor(d, model, 0.3)):
+        kept = step(docs)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in TAKEN_NAMES)
+    pages = docs.withColumnsRenamed({"text": "html", "source": "url"})
+    for judged, added in ((mixing.mix_sources(docs), "taken"), (rules.apply_rules(docs), "kept"),
+                          (hosts.judge_urls(pages, []), "verdict"),
+                          (extraction.extract_text(pages), "text")):
+        assert judged.columns.count(added) == 1
+        assert all(r["_id"] == f"_id{r.doc_id}" for r in judged.collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC_COLUMNS)
     for result in (simhash.near_duplicates(none), simhash.drop_near_duplicates(none),
