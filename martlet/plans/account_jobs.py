@@ -42,17 +42,18 @@ def account_registration(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
     Writes ``judged`` (every submission with its reason), ``quarantine`` (seq and reason
     of each rejected submission) and ``learners`` (every old row plus the new accounts)
-    under ``output``, and returns the new learners table read back. No plain password is written anywhere.
+    under ``output``, which must not hold them yet, and returns the new learners table read
+    back. No plain password is written anywhere.
     """
     target = output or scratch_path(spark, "registration")
     signups = read_table(spark, data_dir, "signups")
     learners = _learners(spark, data_dir)
-    A.validate_signups(signups, learners).write.mode("overwrite").parquet(f"{target}/judged")
+    A.validate_signups(signups, learners).write.parquet(f"{target}/judged")
     judged = spark.read.parquet(f"{target}/judged")
     judged.where(F.col("reason").isNotNull()).select("seq", "reason") \
-        .write.mode("overwrite").parquet(f"{target}/quarantine")
+        .write.parquet(f"{target}/quarantine")
     learners.unionByName(A.new_accounts(judged, as_of)) \
-        .write.mode("overwrite").parquet(f"{target}/learners")
+        .write.parquet(f"{target}/learners")
     return spark.read.parquet(f"{target}/learners")
 
 
@@ -65,10 +66,13 @@ def active_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
 
 def expired_session_purge(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                           output: str | None = None) -> DataFrame:
-    """Write the session table without logins expired at ``as_of`` and return it."""
+    """Write the session table without logins expired at ``as_of`` and return it.
+
+    ``output`` must not exist yet; the default is a new folder.
+    """
     target = output or scratch_path(spark, "login_sessions")
     A.unexpired_sessions(read_table(spark, data_dir, "login_sessions"), as_of) \
-        .write.mode("overwrite").parquet(target)
+        .write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -81,7 +85,7 @@ def account_state_purge(spark: SparkSession, data_dir: str, output: str | None =
                         ) -> DataFrame:
     """Delete progress, session and model-edit rows of learners that no longer exist.
 
-    Each cleaned table is written under ``output``; learners is left unchanged. Every
+    Each cleaned table is written anew under ``output``; learners is left unchanged. Every
     table is read once: the write of its kept rows also observes how many rows were
     kept and removed (Spark counts observed metrics from successful task attempts
     only, so a retried task is not counted twice).
@@ -101,7 +105,7 @@ def account_state_purge(spark: SparkSession, data_dir: str, output: str | None =
         (flagged.observe(seen, F.count_if(~F.col("_orphan")).alias("rows_kept"),
                          F.count_if(F.col("_orphan")).alias("rows_removed"))
          .where(~F.col("_orphan")).drop("_orphan")
-         .write.mode("overwrite").parquet(f"{target}/{name}"))
+         .write.parquet(f"{target}/{name}"))
         metrics = seen.get
         counts.append((name, metrics["rows_kept"], metrics["rows_removed"]))
     return spark.createDataFrame(
@@ -185,11 +189,11 @@ def learner_data_export(spark: SparkSession, data_dir: str, output: str | None =
                         ) -> DataFrame:
     """Write one JSON document per learner with everything stored about them.
 
-    For data requests and backups. The documents go to ``output`` (default: a new folder under
-    the shared scratch root), one per line, and are returned as read back from there.
+    For data requests and backups. The documents go to ``output``, which must not exist
+    yet (default: a new folder under the shared scratch root), one per line, and are returned as read back from there.
     """
     target = output or scratch_path(spark, "learner_export")
     documents = learner_documents(*(read_table(spark, data_dir, name) for name in (
         "learners", "learner_progress", "model_edits", "login_sessions")))
-    documents.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
+    documents.write.option("ignoreNullFields", "false").json(target)
     return spark.read.schema(documents.schema).option("mode", "FAILFAST").json(target)

@@ -12,11 +12,14 @@ from martlet.functions import (
 )
 from martlet.operators import progress as P
 from martlet.operators.bursts import activity_bursts, time_on_lessons
-from martlet.operators.keyed import lookup
+from martlet.operators.keyed import lookup, rows_of_owners
 from martlet.operators.retention import weekly_retention
 from martlet.operators.accounts import ntz_literal
-from martlet.session import scratch_path
 from martlet.sources import read_table
+from martlet.sources.catalog import repoint_table
+
+# Schema that holds the refreshed progress table.
+PROGRESS_SCHEMA = "learner_state"
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +70,14 @@ def progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learner_progress_refresh(spark: SparkSession, data_dir: str,
-                             output: str | None = None) -> DataFrame:
+                             schema: str = PROGRESS_SCHEMA) -> DataFrame:
     """Fold the whole activity log into stored progress and write the new table.
 
-    The new table is written to ``output`` (default: a new folder under the shared
-    scratch root) and returned as read back from there. Rerunning over the same
-    inputs gives the same table.
+    It replaces the table ``learner_progress`` of ``schema``, if there is one, and is returned
+    as read back from there. Rerunning over the same inputs gives the same table.
     """
-    target = output or scratch_path(spark, "learner_progress")
-    P.refresh_progress(_stored(spark, data_dir), _activity(spark, data_dir)) \
-        .write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return repoint_table(P.refresh_progress(_stored(spark, data_dir), _activity(spark, data_dir)),
+                         schema, "learner_progress")
 
 
 def progress_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def lesson_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_by_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each existing learner's stored progress as one map keyed by lesson."""
     learners = read_table(spark, data_dir, "learners").select("username")
-    rows = _stored(spark, data_dir).join(learners, "username", "left_semi")
+    rows = rows_of_owners(_stored(spark, data_dir), learners)
     return rows.groupBy("username").agg(F.map_from_entries(
         F.collect_list(F.struct("lesson_id", "lesson_progress"))).alias("progress"))
 

@@ -40,6 +40,21 @@ def write_table(df: DataFrame, schema: str, name: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(qualified(schema, name))
 
 
+def repoint_table(df: DataFrame, schema: str, name: str) -> DataFrame:
+    """Write ``df`` to a new folder, make it the content of ``schema.name``, and return it.
+
+    Readers see the old rows or the new ones, never a mix; ``df`` may read the table itself.
+    Folders of earlier contents stay for the operator to archive.
+    """
+    spark, table = df.sparkSession, qualified(schema, name)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    ensure_schema(spark, schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_view(spark: SparkSession, schema: str, name: str, select_sql: str) -> None:
     """Store ``select_sql`` as view ``schema.name``, replacing an earlier one."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS {select_sql}")

@@ -1,17 +1,19 @@
 """A keyed sink for streaming results in update mode.
 
 Each micro-batch writes its updated rows, which carry absolute values, into its own
-folder ``log/batch_id=<n>``; rewriting a batch after a restart replaces that folder,
-so a replay is harmless. Reading takes, per key, the row of the latest batch.
-Writes cost only the size of the batch.
+folder ``log/batch_id=<n>/attempt=<id>``. A batch that is repeated after a restart gives the
+same rows in another such folder, of which readers take one that was finished, so nothing
+written is ever removed. Reading takes, per key, the row of the latest batch. Writes cost only
+the size of the batch.
 
-``compact`` folds everything up to the latest batch into ``snapshots/upto=<n>``. Readers
+``compact`` folds everything up to the latest batch into a snapshot ``upto=<n>``. Readers
 take the newest snapshot and only the batches after it, so the read cost stays bounded
 however long the stream runs. Older folders are left for the operator to archive.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +21,20 @@ from pyspark.sql import functions as F
 
 
 def _folders(spark: SparkSession, path: str, part: str) -> dict[int, str]:
-    """Finished ``part=<n>`` folders under ``path``; none when the path does not exist."""
+    """A finished attempt at each ``part=<n>`` under ``path``; none when there is no path."""
     jvm = spark.sparkContext._jvm
     top = jvm.org.apache.hadoop.fs.Path(path)
     files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(top):
         return {}
-    done = files.globStatus(jvm.org.apache.hadoop.fs.Path(top, f"{part}=*/_SUCCESS"))
+    done = files.globStatus(jvm.org.apache.hadoop.fs.Path(top, f"{part}=*/attempt=*/_SUCCESS"))
     folders = [status.getPath().getParent() for status in done]
-    return {int(folder.getName().partition("=")[2]): folder.toString() for folder in folders}
+    return {int(folder.getParent().getName().partition("=")[2]): folder.toString()
+            for folder in folders}
+
+
+def _attempt(path: str) -> str:
+    return f"{path}/attempt={uuid.uuid4().hex}"
 
 
 def _log(spark: SparkSession, path: str) -> dict[int, str]:
@@ -45,12 +52,12 @@ def started(spark: SparkSession, path: str) -> bool:
 
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch of updated rows (idempotent per ``batch_id``)."""
-    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/log/batch_id={batch_id}")
+    batch.write.parquet(_attempt(f"{path.rstrip('/')}/log/batch_id={batch_id}"))
 
 
 def write_snapshot(rows: DataFrame, path: str, upto: int) -> None:
     """Store the whole table as it is after batch ``upto``."""
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/snapshots/upto={upto}")
+    rows.write.parquet(_attempt(f"{path.rstrip('/')}/snapshots/upto={upto}"))
 
 
 def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
@@ -71,7 +78,8 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
             .withColumn("batch_id", F.lit(upto).cast("bigint"))
     if newer:
         recent = (spark.read.schema(f"{schema}, batch_id BIGINT")
-                  .option("basePath", f"{path.rstrip('/')}/log").parquet(*newer.values()))
+                  .option("basePath", f"{path.rstrip('/')}/log").parquet(*newer.values())
+                  .drop("attempt"))
         rows = recent if upto is None else rows.unionByName(recent)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(

@@ -10,7 +10,9 @@ import hashlib
 import pytest
 
 from martlet.functions import tenant_schema_name
-from martlet.plans import account_jobs, mart_jobs
+from martlet.operators.keyed import rows_of_owners
+from martlet.operators.quality import check_row_count
+from martlet.plans import account_jobs, mart_jobs, progress_jobs
 from martlet.operators.results import profile_result
 
 
@@ -136,3 +138,22 @@ def test_bursts_end_after_more_than_the_idle_gap(spark):
         rows + rows[:2], "username string, ts timestamp_ntz, seq long, lesson_id string")).collect()
     assert sorted((((r.burst_start - start).seconds, (r.burst_end - start).seconds), r.events, r.lessons)
                   for r in found) == [((0, 3600), 3, 2), ((5401, 5401), 2, 2), ((9000, 9000), 1, 1)]
+
+
+def test_progress_refresh_replaces_its_table(spark, small_dir, odd_dir):
+    schema = mart_jobs.fresh_schema_name("test_progress")
+    tables = []
+    for data in (odd_dir, small_dir, small_dir):
+        returned = progress_jobs.learner_progress_refresh(spark, data, schema)
+        tables.append(sorted(map(str, spark.table(f"{schema}.learner_progress").collect())))
+        assert tables[-1] == sorted(map(str, returned.collect()))
+    assert tables[0] != tables[1] == tables[2] != []
+
+
+def test_rows_of_owners_and_row_counts(spark):
+    table = spark.createDataFrame([("ada", 1), ("ada", 2), ("bo", 3), (None, 4)], "username string, n int")
+    owners = spark.createDataFrame([("ada",), ("ada",), ("Bo",), (None,)], "username string")
+    own = rows_of_owners(table, owners)
+    assert sorted(r.n for r in own.collect()) == [1, 2]
+    assert [tuple(check_row_count(own, n).first()) for n in (2, 3)] == [(2, True), (2, False)]
+    assert tuple(check_row_count(own.where("false"), 0).first()) == (0, True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martlet.operators import progress as P
 from martlet.sources import read_table
 from martlet.streaming import activity as S
-from martlet.streaming import jobs
+from martlet.streaming import changelog, jobs
 from martlet.streaming.replays import (
     ARRAY_LIMIT, BUCKET_SIZE, decode_offsets, encode_offsets,
 )
@@ -95,6 +95,22 @@ def test_streams_read_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
         assert whole.count() > 0 and _rows(whole) == _rows(job(spark, odd_dir))
 
 
+def test_a_repeated_or_broken_off_batch_changes_nothing(spark, tmp_path):
+    schema, sink = "k string, n int", str(tmp_path / "sink")
+    write = lambda rows, n: changelog.write_batch(spark.createDataFrame(rows, schema), sink, n)
+    write([("a", 1), ("b", 1)], 0)
+    write([("a", 2)], 1)
+    write([("a", 2)], 1)
+    broken = next((tmp_path / "sink/log/batch_id=1").iterdir()).with_name("attempt=broken")
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"cut off")  # made up: a write that was broken off
+    read = lambda: sorted(tuple(r) for r in changelog.read_latest(spark, sink, ["k"], schema).collect())
+    assert read() == [("a", 2), ("b", 1)]
+    assert changelog.compact(spark, sink, ["k"], schema) == 1
+    write([("b", 5)], 2)
+    assert read() == [("a", 2), ("b", 5)]
+
+
 def test_ingest_stream_keeps_one_row_per_event(spark, stream_input):
     base, activity = stream_input
     root = tempfile.mkdtemp(prefix="ingest-stream-")
