@@ -172,7 +172,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     def texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(map(text_at, pages.to_pylist(), paths.to_pylist()), type=pa.string())
 
-    votes = (rows.select(host.alias("_host"), choices(html).alias("_vote"))
+    vote = choices.asNondeterministic()(html)  # so that the filter reuses it
+    votes = (rows.select(host.alias("_host"), vote.alias("_vote"))
              .where("_vote.size > 0").groupBy("_host", F.col("_vote.path").alias("_path"))
              .agg(F.sum("_vote.size").alias("_size")))
     winners = stored(votes.groupBy("_host").agg(
