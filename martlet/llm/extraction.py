@@ -1,7 +1,7 @@
 """Main text of web pages by a vote on each host's content path.
 
-Each page names the smallest container that holds most of its own text, as a path of tags
-and classes without numbers. The pages of a host vote with the length of that text, and every
+Each page names the smallest container that holds most of its own text, or the whole article
+around it, as a path of tags and classes without numbers. The pages of a host vote with the length of that text, and every
 page is then read again at the winning path. A page without such a path uses its own choice.
 """
 
@@ -38,7 +38,8 @@ CONTAINERS = frozenset("article body center div main section table tbody td tr".
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Elements, and words of class, id or role, that mark what is not the main text.
+# Elements, and whole names in class, id or role, that mark what is not the main text. A name that
+# merely contains one may describe the article itself, as in "has-sidebar".
 SKIPPED = frozenset("head nav footer aside form button select menu dialog object".split())
 SKIPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising aside banner
     breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
@@ -56,7 +57,7 @@ class Element:
     tag: str
     path: str
     skipped: bool
-    in_article: bool
+    article: Element | None  # the outermost article or main element around it, or itself
     texts: list[int] = field(default_factory=list)  # blocks inside, for containers
 
 
@@ -65,20 +66,22 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
     label = tag
     for kind, *values in NAMES.findall(attributes):
         value = "".join(values).lower()
-        names += re.split(r"[^a-z]+", value)
+        names += value.split()
         if kind.lower() == "class" and (general := re.sub(r"\d+", "", value).split()):
             label += "." + ".".join(sorted(general))
-    article = parent.in_article or tag in ("article", "main")
     skipped = (parent.skipped or tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(names)
-               or not parent.in_article and (tag in HEADERS or not HEADERS.isdisjoint(names)))
+               or not parent.article and (tag in HEADERS or not HEADERS.isdisjoint(names)))
     if tag == "body":  # body classes describe the page, not a part of it
         skipped = parent.skipped
-    return Element(tag, f"{parent.path}/{label}", skipped, article)
+    element = Element(tag, f"{parent.path}/{label}", skipped, parent.article)
+    if not parent.article and tag in ("article", "main"):
+        element.article = element
+    return element
 
 
-def page_blocks(html: str) -> tuple[list[str], list[tuple[str, list[int]]]]:
+def page_blocks(html: str) -> tuple[list[str], list[Element]]:
     """Text blocks of a page in order, and its containers with the blocks inside them."""
-    root = Element("", "", False, False)
+    root = Element("", "", False, None)
     stack, blocks, parts = [root], [], []
     containers = [root]
 
@@ -125,27 +128,32 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[str, list[int]]]]:
     if position < len(html) and not stack[-1].skipped:
         parts.append(unescape(html[position:]))
     end_block()
-    return blocks, [(c.path, c.texts) for c in containers]
+    return blocks, containers
 
 
 def content_path(html: str | None) -> tuple[str, int]:
-    """Path of the smallest container with most of the page's text, and that text's length."""
+    """Path of the smallest container with most of the page's text, and that text's length.
+
+    A container inside an article or main element stands for that whole element.
+    """
     blocks, containers = page_blocks(html or "")
     lengths = [len(b) for b in blocks]
-    sizes = [(sum(lengths[i] for i in texts), path) for path, texts in containers]
-    fitting = [(size, order, path) for order, (size, path) in enumerate(sizes)
-               if size >= MOST * sum(lengths)]
-    size, _, path = min(fitting, key=lambda found: (found[0], -found[1]))
-    return path, size
+    sizes = [sum(lengths[i] for i in c.texts) for c in containers]
+    fitting = [(size, -order) for order, size in enumerate(sizes) if size >= MOST * sum(lengths)]
+    smallest = containers[-min(fitting)[1]]
+    chosen = smallest.article or smallest
+    return chosen.path, sum(lengths[i] for i in chosen.texts)
 
 
 def text_at(html: str | None, path: str | None) -> str:
-    """Blocks of all containers at the path, one per line."""
+    """Blocks of all containers at the path and of the articles around them, one per line."""
     blocks, containers = page_blocks(html or "")
-    chosen = {i for where, texts in containers if where == path for i in texts}
-    if not chosen:
-        own = content_path(html)[0]
-        chosen = {i for where, texts in containers if where == own for i in texts}
+
+    def inside(path: str | None) -> set[int]:
+        return {i for c in containers if c.path == path and c.texts
+                for i in (c.article or c).texts}
+
+    chosen = inside(path) or inside(content_path(html)[0])
     return "\n".join(blocks[i] for i in sorted(chosen))
 
 

@@ -178,3 +178,14 @@ def test_broken_tags_leave_no_markup():
         html = f"<article><p title='it's' b=\"2 > 1\">One <i>two</i></p><p>three{end}"
         assert extraction.text_at(html, None) == "One two\nthree"
     assert extraction.text_at("<p>1 < 2 and 3 > 2", None) == "1 < 2 and 3 > 2"
+def test_the_whole_article_is_kept():
+    body = "<p>" + "Long body. " * 50 + "</p>"
+    html = ("<body><nav>Menu</nav><div class='content has-sidebar'><article><h1>Headline</h1>"
+            f"<p>Lead</p><div class='body'>{body}</div></article></div><div class=ad>Buy</div>")
+    expected = "Headline\nLead\n" + ("Long body. " * 50).strip()
+    path, size = extraction.content_path(html)
+    assert path.endswith("/article") and size == len(expected) - 2
+    assert extraction.text_at(html, path) == extraction.text_at(html, None) == expected
+    assert extraction.text_at(html, path + "/div.body") == expected
+
+
