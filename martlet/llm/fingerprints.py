@@ -1,9 +1,9 @@
 """Order MinHash fingerprints, which see both the words of a text and their order.
 
 A text's k-mers are runs of words; a k-mer that occurs again gets an occurrence number, so
-repeats count. Hashes deal the numbered k-mers into bins, the smallest of each bin is kept,
-and the kept ones of a sketch are put back in text order and hashed together. Two texts
-share a sketch only if the same k-mers stand in the same order, which makes the share of
+repeats count. Hashes deal the numbered k-mers into bins and the smallest of each bin is kept.
+A sketch takes two of them, from its own bins or, where these are empty, from the next filled
+ones; they are put back in text order and hashed together. Two texts share a sketch only if the same k-mers stand in the same order, which makes the share of
 equal sketches fall with the edit distance. Everything runs as Spark SQL functions.
 """
 
@@ -53,9 +53,9 @@ def _numbered(kmers: Column) -> Column:
 
 
 def order_minhash(text: Column, kmer_words: int = KMER_WORDS) -> Column:
-    """Sketches of a whole text as an array of numbers, at most one for each sketch.
+    """Sketches of a whole text as an array of numbers, each of two k-mers in text order.
 
-    A text with fewer words than a k-mer is one k-mer. NULL and texts without words have no
+    A text with fewer words than a k-mer is one k-mer, which then stands alone. NULL and texts without words have no
     sketches. Equal texts have equal sketches.
     """
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
@@ -72,27 +72,36 @@ def order_minhash(text: Column, kmer_words: int = KMER_WORDS) -> Column:
     in_bin = 63 - BIN_BITS
 
     def smallest(t: Column) -> Column:
-        return F.filter(t, lambda item, i: (i == 0) | (F.shiftright(item, in_bin) != F.shiftright(
-            F.get(t, F.greatest(i - 1, F.lit(0))), in_bin)))
-
-    def in_text_order(item: Column) -> Column:
-        sketch = F.shiftright(item, 63 - SKETCH_BITS)
-        place = item.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-        rest = F.shiftright(item, PLACE_BITS).bitwiseAND(F.lit((1 << HASH_BITS + 1) - 1))
-        return F.struct(sketch.alias("sketch"), place.alias("place"), rest.alias("kmer"))
-
-    def joined(s: Column) -> Column:
-        def value(e: Column, i: Column) -> Column:
-            after, before = F.get(s, i + 1), F.get(s, F.greatest(i - 1, F.lit(0)))
-            pair = F.xxhash64(e["kmer"], F.when(after["sketch"] == e["sketch"], after["kmer"]))
-            number = F.shiftleft(e["sketch"], 24 - SKETCH_BITS).bitwiseOR(
-                F.shiftrightunsigned(pair, 64 - 24 + SKETCH_BITS))
-            return F.when((i == 0) | (before["sketch"] != e["sketch"]), number.cast("int"))
-
-        return F.array_compact(F.transform(s, value))
-
-    kept = _given(F.sort_array(_given(_given(words, hashes), items)), smallest)
-    return _given(F.sort_array(F.transform(kept, in_text_order)), joined)
+        firsts = F.filter(t, lambda item, i: (i == 0) | (
+            F.shiftright(item, in_bin) != F.shiftright(F.get(t, F.greatest(i - 1, F.lit(0))),
+                                                       in_bin)))
+        # Two k-mers that share the only filled bin are both kept.
+        return _given(firsts, lambda f: F.when(F.size(f) > 1, f).otherwise(F.slice(t, 1, 2)))
+
+    def in_text_order(a: Column, b: Column) -> Column:
+        place = lambda item: item.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+        kmer = lambda item: F.shiftright(item, PLACE_BITS)
+        return (F.when(place(a) < place(b), F.xxhash64(kmer(a), kmer(b)))
+                .when(place(a) > place(b), F.xxhash64(kmer(b), kmer(a)))
+                .otherwise(F.xxhash64(kmer(a))))
+
+    def paired(k: Column) -> Column:
+        """A kept k-mer and the next serve all sketches after the k-mer before, up to its own.
+
+        Past the last one, the first two serve the sketches that remain.
+        """
+        def served(i: Column) -> Column:
+            sketch = lambda at: F.shiftright(F.get(k, at), 63 - SKETCH_BITS).cast("int")
+            last = F.coalesce(sketch(i), F.lit((1 << SKETCH_BITS) - 1))
+            pair = in_text_order(F.get(k, i % F.size(k)), F.get(k, (i + 1) % F.size(k)))
+            return F.array_repeat(pair, last - F.coalesce(sketch(i - 1), F.lit(-1)))
+
+        pairs = F.flatten(F.transform(F.sequence(F.lit(0), F.size(k)), served))
+        return F.when(F.size(k) == 0, F.array().cast("array<int>")).otherwise(F.transform(
+            pairs, lambda pair, s: F.shiftleft(s, 24 - SKETCH_BITS).bitwiseOR(
+                F.shiftrightunsigned(pair, 64 - 24 + SKETCH_BITS).cast("int"))))
+
+    return _given(_given(F.sort_array(_given(_given(words, hashes), items)), smallest), paired)
 
 
 def as_text(sketches: Column) -> Column:

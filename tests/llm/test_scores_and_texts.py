@@ -47,6 +47,16 @@ def test_fingerprints_see_order_and_repeats(spark):
 
 def test_repeated_kmers_are_numbered_in_text_order(spark):
     hashes = [5, 9, 5, 5, 7, 9]
+def test_short_texts_keep_their_order(spark):
+    rng = random.Random(6)
+    rows = [(f"{a} {b}", f"{b} {a}") for a, b in (text(rng, 2).split() for _ in range(300))
+            if a != b]
+    own, moved = (fingerprints.order_minhash(F.col(c), kmer_words=1) for c in "ab")
+    found = spark.createDataFrame(rows, "a string, b string").select(
+        F.size(own).alias("sketches"), fingerprints.likeness(own, moved).alias("near")).collect()
+    assert all(r.sketches == 64 and r.near == 0 for r in found)
+
+
     found = spark.range(1).select(
         fingerprints._numbered(F.array(*[F.lit(h).cast("long") for h in hashes])).alias("a"),
         F.array(*[fingerprints._item(F.lit(h).cast("long"), F.lit(hashes[:i].count(h)), F.lit(i))
