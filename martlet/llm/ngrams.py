@@ -95,6 +95,10 @@ class Parts:
             np.save(out, values)
         os.replace(draft, self.path(kind, part))
 
+    def save_counts(self, kind: str, part: int, counts: np.ndarray) -> None:
+        """Write counts as the smallest numbers that hold them all, of up to 64 bits."""
+        self.save(kind, part, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
     def find(self, kind: str, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Stored values of the keys; zeros for those that are absent."""
         order = np.lexsort((keys, parts))
@@ -103,7 +107,7 @@ class Parts:
         for start, end in zip(edges, [*edges[1:], len(keys)]):
             known, values = _mapped(self, kind, int(sorted_parts[start]))
             if found is None:
-                found = np.zeros((len(keys), *values.shape[1:]), dtype=values.dtype)
+                found = np.zeros((len(keys), *values.shape[1:]), dtype=np.uint64)
             if len(known):
                 wanted = sorted_keys[start:end]
                 at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
@@ -118,7 +122,7 @@ def _mapped(parts: Parts, kind: str, part: int) -> tuple[np.ndarray, np.ndarray]
     path = parts.path(f"{kind}-keys", part)
     if not os.path.exists(path):  # no key fell into this part
         return np.zeros(0, np.uint64), np.zeros((0, len(FIELDS)) if kind == "words" else 0,
-                                                np.uint32)
+                                                np.uint64)
     return np.load(path, mmap_mode="r"), np.load(parts.path(f"{kind}-values", part),
                                                  mmap_mode="r")
 
@@ -209,7 +213,7 @@ def _merge_pairs(parts: Parts):
         first, second = first[at], second[at]
         part = table.column("part")[0].as_py()
         parts.save("pairs-keys", part, keys)
-        parts.save("pairs-values", part, counts.astype(np.uint32))
+        parts.save_counts("pairs-values", part, counts)
         none, one = np.zeros_like(counts), np.ones_like(counts)
         words, *fields = _sums(
             np.concatenate([second, first]),
@@ -230,7 +234,7 @@ def _merge_words(parts: Parts):
                                *(_flat(table, name) for name in FIELDS))
         part = table.column("part")[0].as_py()
         parts.save("words-keys", part, words)
-        parts.save("words-values", part, np.stack(fields, axis=1).astype(np.uint32))
+        parts.save_counts("words-values", part, np.stack(fields, axis=1))
         seen, contexts = fields[0] > 0, fields[1]
         exact = _flat(table, "exact").reshape(-1, 4).sum(axis=0)
         totals = [fields[0].sum(), seen.sum(), contexts.sum(), *exact,

@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,17 @@ def test_language_model_matches_counting_by_hand(spark):
 
 def test_text_counts():
     assert rules.text_counts(b"a b c a b c\n\nsame\nsame\n*x* | \xc3\xa9") == (11, 19, 3, 1, 6)
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    many, parts = 5_000_000_000, ngrams.Parts(str(tmp_path), 1, ())
+    one = np.array([7], dtype=np.uint64)
+    table = pa.table({"part": [0], "first": [[7]], "second": [[7]], "n": [[many]]})
+    words = ngrams._merge_pairs(parts)(table)
+    ngrams._merge_words(parts)(words)
+    key = ngrams._pair_keys(one, one)
+    assert parts.find("pairs", np.array([0]), key).tolist() == [many]
+    assert parts.find("words", np.array([0]), one)[0, 0] == many
+
+
     assert rules.text_counts(None) == rules.text_counts(b" \n ") == (0, 0, 0, 0, 0)
 
 
