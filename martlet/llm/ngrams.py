@@ -1,9 +1,13 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
+"""Interpolated modified Kneser-Ney language model over runs of three words.
+
+A word's probability after the two words before it falls back on that after one word, and this
+on the number of different words that it follows.
 
 Counting runs in Spark. Tasks turn texts into 64-bit word hashes and count the pairs of a
 chunk; the counts meet in parts, by the hash of the pair's first word, or of the whole pair
 for the few most frequent first words. Each part writes its pairs as sorted hash arrays to the
 shared folder. A second shuffle gathers what every word has as a follower and as a context.
+Runs of three words are counted likewise, by the hash of their first two words.
 Workers map these files into memory to score texts, so the model may exceed any worker's
 memory and all workers of a machine share one copy.
 """
@@ -12,7 +16,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from urllib.parse import urlparse
@@ -37,6 +41,10 @@ PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # What the word table holds: tokens, different first words before it, tokens after it, and
 # followers seen once, twice and more often.
 FIELDS = ("tokens", "contexts", "after", "once", "twice", "more")
+# What the tables of two preceding words hold: "common" those of two frequent words, whose runs
+# are spread over all parts, and "contexts" all others.
+FOLLOWERS = ("after", "once", "twice", "more")
+WIDTHS = {"words": len(FIELDS), "contexts": len(FOLLOWERS), "common": len(FOLLOWERS)}
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +69,11 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([start, tokens[:-1]])
 
 
+def _followers(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each count adds to the FOLLOWERS of its context."""
+    return counts, *(found.astype(np.int64) for found in (counts == 1, counts == 2, counts > 2))
+
+
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each value over equal keys."""
     order = np.argsort(keys, kind="stable")
@@ -84,6 +97,20 @@ class Parts:
         spread = np.isin(first, np.array(self.frequent, dtype=np.uint64))
         return self.of_words(np.where(spread, keys, first))
 
+    def contexts(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the two words before each token, and whether both are frequent.
+
+        Before a text's first word stand two ends.
+        """
+        end = _previous(tokens[:1])
+        last = _previous(tokens)
+        earlier = np.where(last == end, end, _previous(last))
+        often = np.append(np.array(self.frequent, dtype=np.uint64), end)
+        return _pair_keys(earlier, last), np.isin(earlier, often) & np.isin(last, often)
+
+    def of_runs(self, contexts: np.ndarray, keys: np.ndarray, common: np.ndarray) -> np.ndarray:
+        return self.of_words(np.where(common, keys, contexts))
+
     def path(self, kind: str, part: int) -> str:
         return os.path.join(self.folder, f"{kind}-{part:06d}.npy")
 
@@ -121,7 +148,7 @@ def _mapped(parts: Parts, kind: str, part: int) -> tuple[np.ndarray, np.ndarray]
     """Sorted keys and values of one part, mapped from the shared folder."""
     path = parts.path(f"{kind}-keys", part)
     if not os.path.exists(path):  # no key fell into this part
-        return np.zeros(0, np.uint64), np.zeros((0, len(FIELDS)) if kind == "words" else 0,
+        return np.zeros(0, np.uint64), np.zeros((0, WIDTHS[kind]) if kind in WIDTHS else 0,
                                                 np.uint64)
     return np.load(path, mmap_mode="r"), np.load(parts.path(f"{kind}-values", part),
                                                  mmap_mode="r")
@@ -176,6 +203,59 @@ def _flat(table: pa.Table, name: str, kind=np.int64) -> np.ndarray:
                                                                   ).astype(kind, copy=False)
 
 
+def _count_runs(parts: Parts):
+    def count(tokens: np.ndarray) -> pa.RecordBatch:
+        contexts, common = parts.contexts(tokens)
+        keys = _pair_keys(contexts, tokens)
+        keys, at, counts = np.unique(keys, return_index=True, return_counts=True)
+        contexts, common = contexts[at], common[at]
+        part = parts.of_runs(contexts, keys, common)
+        order = np.lexsort((contexts, part))
+        return pa.RecordBatch.from_arrays(
+            _lists(part[order], contexts[order], keys[order], counts[order].astype(np.int32),
+                   common[order]), ["part", "context", "key", "n", "common"])
+
+    return _in_chunks(count)
+
+
+def _merge_runs(parts: Parts):
+    def merge(table: pa.Table) -> pa.Table:
+        keys = _flat(table, "key").view(np.uint64)
+        _, at = np.unique(keys, return_index=True)
+        keys, counts = _sums(keys, _flat(table, "n"))
+        contexts = _flat(table, "context").view(np.uint64)[at]
+        common = _flat(table, "common", bool)[at]
+        part = table.column("part")[0].as_py()
+        parts.save("runs-keys", part, keys)
+        parts.save_counts("runs-values", part, counts)
+        if not common.all():
+            own, *fields = _sums(contexts[~common], *_followers(counts[~common]))
+            parts.save("contexts-keys", part, own)
+            parts.save_counts("contexts-values", part, np.stack(fields, axis=1))
+        # An empty context comes first, so that each part has a row for its totals.
+        shared, *fields = _sums(np.append(contexts[common], np.uint64(0)),
+                                *(np.append(f, 0) for f in _followers(counts[common])))
+        rows = _lists(parts.of_words(shared), shared, *fields)
+        exact = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+        exact = pa.array([exact] + [[0] * 4] * (len(rows[0]) - 1), pa.list_(pa.int64()))
+        return pa.Table.from_arrays([*rows, exact], ["part", "context", *FOLLOWERS, "exact"])
+
+    return merge
+
+
+def _merge_common(parts: Parts):
+    def merge(table: pa.Table) -> pa.Table:
+        contexts, *fields = _sums(_flat(table, "context").view(np.uint64),
+                                  *(_flat(table, name) for name in FOLLOWERS))
+        part = table.column("part")[0].as_py()
+        parts.save("common-keys", part, contexts)
+        parts.save_counts("common-values", part, np.stack(fields, axis=1))
+        exact = _flat(table, "exact").reshape(-1, 4).sum(axis=0)
+        return pa.Table.from_arrays([pa.array([int(n)], pa.int64()) for n in exact], RUN_TOTALS)
+
+    return merge
+
+
 def _count_pairs(parts: Parts):
     def count(tokens: np.ndarray) -> pa.RecordBatch:
         first = _previous(tokens)
@@ -188,6 +268,11 @@ def _count_pairs(parts: Parts):
             _lists(part[order], first[order], second[order], counts[order].astype(np.int32)),
             ["part", "first", "second", "n"])
 
+    return _in_chunks(count)
+
+
+def _in_chunks(count: Callable[[np.ndarray], pa.RecordBatch]):
+    """Apply ``count`` to the tokens of about COUNT_TOKENS at once, of whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -245,6 +330,7 @@ def _merge_words(parts: Parts):
 
 
 TOTALS = ["tokens", "words", "pairs", "p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4", "w_more"]
+RUN_TOTALS = ["r1", "r2", "r3", "r4"]
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -258,7 +344,7 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
 
 
 @dataclass(frozen=True)
-class PairModel:
+class RunModel:
     """A trained model: where its arrays are, and its totals."""
 
     parts: Parts
@@ -287,14 +373,29 @@ class PairModel:
         after = np.maximum(before[:, 2], 1)
         share = (counts - high[np.minimum(counts, 3).astype(int)]) / after
         rest = np.where(before[:, 2] > 0, before[:, 3:] @ high[1:] / after, 1.0)
+        after_one = share + rest * lower
+        # Probability after the two words before.
+        contexts, common = self.parts.contexts(tokens)
+        keys = _pair_keys(contexts, tokens)
+        counts = self.parts.find("runs", self.parts.of_runs(contexts, keys, common), keys
+                                 ).astype(float)
+        before = np.zeros((len(tokens), len(FOLLOWERS)))
+        for kind, rows in (("common", common), ("contexts", ~common)):
+            if rows.any():
+                before[rows] = self.parts.find(kind, self.parts.of_words(contexts[rows]),
+                                               contexts[rows])
+        high = np.array([0, *discounts(t["r1"], t["r2"], t["r3"], t["r4"])])
+        after = np.maximum(before[:, 0], 1)
+        share = (counts - high[np.minimum(counts, 3).astype(int)]) / after
+        rest = np.where(before[:, 0] > 0, before[:, 1:] @ high[1:] / after, 1.0)
         base = (own[:, 0] + 0.1) / (t["tokens"] + 0.1 * (t["words"] + 1))
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         return (lengths, np.add.reduceat((own[:, 0] > 0).astype(np.int64), starts),
                 np.add.reduceat(np.log10(base), starts),
-                np.add.reduceat(np.log10(share + rest * lower), starts))
+                np.add.reduceat(np.log10(share + rest * after_one), starts))
 
 
-def train(docs: DataFrame, text_column: str = "text", folder: str | None = None) -> PairModel:
+def train(docs: DataFrame, text_column: str = "text", folder: str | None = None) -> RunModel:
     """Count all texts and write the model's arrays.
 
     ``folder`` must be reachable under the same path on every machine; it defaults to a new
@@ -316,10 +417,18 @@ def train(docs: DataFrame, text_column: str = "text", folder: str | None = None)
     totals = words.groupBy("part").applyInArrow(
         _merge_words(parts), ", ".join(f"{name} long" for name in TOTALS))
     found = totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS])
-    return PairModel(parts, found.first().asDict())
-
-
-def text_scores(text: Column, model: PairModel) -> Column:
+    runs = texts.mapInArrow(_count_runs(parts), "part int, context array<long>, "
+                            "key array<long>, n array<int>, common array<boolean>")
+    common = runs.groupBy("part").applyInArrow(_merge_runs(parts), ", ".join(
+        ["part int", *(f"{c} array<long>" for c in ("context", *FOLLOWERS, "exact"))]))
+    run_totals = common.groupBy("part").applyInArrow(
+        _merge_common(parts), ", ".join(f"{name} long" for name in RUN_TOTALS))
+    of_runs = run_totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name)
+                               for name in RUN_TOTALS])
+    return RunModel(parts, found.first().asDict() | of_runs.first().asDict())
+
+
+def text_scores(text: Column, model: RunModel) -> Column:
     """Struct of ``n_tokens, n_known, base_score, score`` for each whole text.
 
     Scores are log10 probabilities of all words and the end; texts without words and NULL

@@ -100,7 +100,18 @@ def test_language_model_matches_counting_by_hand(spark):
         total, n = sum(after.values()), after.get(word, 0)
         return (n - high[min(n, 3)] + sum(high[min(m, 3)] for m in after.values()) * lower) / total
 
+    runs = Counter(r for w in lines for r in zip(["\n", "\n"] + w, ["\n"] + w, w))
+    top = discount(runs.values())
+
+    def after_two(earlier: str, before: str, word: str) -> float:
+        after = {w: n for (a, b, w), n in runs.items() if (a, b) == (earlier, before)}
+        if not after:
+            return probability(before, word)
+        n, rest = after.get(word, 0), sum(top[min(m, 3)] for m in after.values())
+        return (n - top[min(n, 3)] + rest * probability(before, word)) / sum(after.values())
+
     assert sum(probability("the", w) for w in [*words, "unseen"]) == pytest.approx(1)
+    assert sum(after_two("\n", "the", w) for w in [*words, "unseen"]) == pytest.approx(1)
     asked = [*texts, "a new dog sat"]
     found = spark.createDataFrame([(t,) for t in asked], "text string").select(
         "text", ngrams.text_scores(F.col("text"), model).alias("s")).collect()
@@ -108,7 +119,8 @@ def test_language_model_matches_counting_by_hand(spark):
         line = (r.text or "").lower().split() + ["\n"]
         assert r.s.n_tokens == len(line) and r.s.n_known == sum(w in words for w in line)
         assert r.s.score == pytest.approx(sum(
-            math.log10(probability(b, w)) for b, w in zip(["\n"] + line, line)))
+            math.log10(after_two(a, b, w))
+            for a, b, w in zip(["\n", "\n"] + line, ["\n"] + line, line)))
 
 
 def test_text_counts():
