@@ -1,8 +1,8 @@
 """Quality rules with thresholds that adapt to each language and source.
 
 Signals of every text are summarised in mergeable quantile sketches per language and source.
-Sources with few documents borrow the merged sketch of their language. A document fails when
-a signal lies far outside the middle half of its group, so each group sets its own cutoffs.
+A document fails when a signal lies far outside the middle half of its group, so each group
+sets its own cutoffs, however few documents it has.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ SIGNALS = {"symbols_per_word": 0.05, "repeated_share": 0.1, "duplicate_line_shar
            "chars_per_word": 0.5}
 # Distance from the quartiles, in spreads, beyond which a document fails.
 FENCE = 4.0
-# Documents that a source needs for thresholds of its own.
-OWN_THRESHOLDS = 200
 SKETCH_SIZE = 400
 
 
@@ -70,28 +68,21 @@ def _signals(found: str) -> dict[str, Column]:
             "chars_per_word": part("word_chars", "n_words")}
 
 
-def group_thresholds(signals: DataFrame, fence: float = FENCE,
-                     own_thresholds: int = OWN_THRESHOLDS) -> DataFrame:
+def group_thresholds(signals: DataFrame, fence: float = FENCE) -> DataFrame:
     """Lowest and highest accepted value of every signal per language and source.
 
     ``signals`` has ``lang, source`` and the columns named in SIGNALS.
     """
     sources = stored(signals.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("rows"),
         *[F.kll_sketch_agg_double(name, F.lit(SKETCH_SIZE)).alias(name) for name in SIGNALS]),
         "rule-sketches")
-    languages = sources.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in SIGNALS])
-    both = sources.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
-    own = F.col("rows") >= own_thresholds
     limits = []
     for name, least in SIGNALS.items():
-        sketch = F.when(own, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least)) * fence
         limits += [(low - spread).alias(f"{name}_low"), (high + spread).alias(f"{name}_high")]
-    return stored(both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                              *limits), "rule-thresholds")
+    return stored(sources.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                                 *limits), "rule-thresholds")
 
 
 def apply_rules(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",

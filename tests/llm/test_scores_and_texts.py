@@ -47,8 +47,6 @@ def test_fingerprints_see_order_and_repeats(spark):
     assert found["twice"] < 0.8  # repeats are k-mers of their own
 
 
-def test_repeated_kmers_are_numbered_in_text_order(spark):
-    hashes = [5, 9, 5, 5, 7, 9]
 def test_short_texts_keep_their_order(spark):
     rng = random.Random(6)
     rows = [(f"{a} {b}", f"{b} {a}") for a, b in (text(rng, 2).split() for _ in range(300))
@@ -59,6 +57,8 @@ def test_short_texts_keep_their_order(spark):
     assert all(r.sketches == 64 and r.near == 0 for r in found)
 
 
+def test_repeated_kmers_are_numbered_in_text_order(spark):
+    hashes = [5, 9, 5, 5, 7, 9]
     found = spark.range(1).select(
         fingerprints._numbered(F.array(*[F.lit(h).cast("long") for h in hashes])).alias("a"),
         F.array(*[fingerprints._item(F.lit(h).cast("long"), F.lit(hashes[:i].count(h)), F.lit(i))
@@ -123,8 +123,6 @@ def test_language_model_matches_counting_by_hand(spark):
             for a, b, w in zip(["\n", "\n"] + line, ["\n"] + line, line)))
 
 
-def test_text_counts():
-    assert rules.text_counts(b"a b c a b c\n\nsame\nsame\n*x* | \xc3\xa9") == (11, 19, 3, 1, 6)
 def test_counts_beyond_32_bits_are_kept(tmp_path):
     many, parts = 5_000_000_000, ngrams.Parts(str(tmp_path), 1, ())
     one = np.array([7], dtype=np.uint64)
@@ -136,6 +134,8 @@ def test_counts_beyond_32_bits_are_kept(tmp_path):
     assert parts.find("words", np.array([0]), one)[0, 0] == many
 
 
+def test_text_counts():
+    assert rules.text_counts(b"a b c a b c\n\nsame\nsame\n*x* | \xc3\xa9") == (11, 19, 3, 1, 6)
     assert rules.text_counts(None) == rules.text_counts(b" \n ") == (0, 0, 0, 0, 0)
 
 
@@ -152,6 +152,16 @@ def test_thresholds_adapt_to_the_group(spark):
     assert found[5001].base_failed and not found[5001].kept
 
 
+def test_small_sources_have_thresholds_of_their_own(spark):
+    rng = random.Random(4)
+    prose = [(i, text(rng, 90), "en", "books") for i in range(300)]
+    tables = [(1000 + i, " ".join(w + " |" for w in text(rng, 90).split()), "en", "tables")
+              for i in range(20)]
+    docs = spark.createDataFrame(prose + tables,
+                                 "doc_id long, text string, lang string, source string")
+    assert rules.drop_rejected(docs).where("source = 'tables'").count() == len(tables)
+
+
 def test_longest_rule_wins_and_covers_subdomains(spark):
     listed = [("allow", "org/"), ("block", "example.org/en/1")]
     urls = ["http://a.Example.ORG/en/12?x", "https://example.org/en/2", "http://notexample.org",
@@ -196,6 +206,17 @@ def test_main_text_follows_the_hosts_vote(spark):
     assert found[3].n_chars == len(found[3].text)
 
 
+def test_the_whole_article_is_kept():
+    body = "<p>" + "Long body. " * 50 + "</p>"
+    html = ("<body><nav>Menu</nav><div class='content has-sidebar'><article><h1>Headline</h1>"
+            f"<p>Lead</p><div class='body'>{body}</div></article></div><div class=ad>Buy</div>")
+    expected = "Headline\nLead\n" + ("Long body. " * 50).strip()
+    path, size = extraction.content_path(html)
+    assert path.endswith("/article") and size == len(expected) - 2
+    assert extraction.text_at(html, path) == extraction.text_at(html, None) == expected
+    assert extraction.text_at(html, path + "/div.body") == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd, none = odd_documents(spark), spark.createDataFrame([], DOC_COLUMNS)
     assert rules.apply_rules(odd).count() == odd.count()
@@ -213,14 +234,3 @@ def test_broken_tags_leave_no_markup():
         html = f"<article><p title='it's' b=\"2 > 1\">One <i>two</i></p><p>three{end}"
         assert extraction.text_at(html, None) == "One two\nthree"
     assert extraction.text_at("<p>1 < 2 and 3 > 2", None) == "1 < 2 and 3 > 2"
-def test_the_whole_article_is_kept():
-    body = "<p>" + "Long body. " * 50 + "</p>"
-    html = ("<body><nav>Menu</nav><div class='content has-sidebar'><article><h1>Headline</h1>"
-            f"<p>Lead</p><div class='body'>{body}</div></article></div><div class=ad>Buy</div>")
-    expected = "Headline\nLead\n" + ("Long body. " * 50).strip()
-    path, size = extraction.content_path(html)
-    assert path.endswith("/article") and size == len(expected) - 2
-    assert extraction.text_at(html, path) == extraction.text_at(html, None) == expected
-    assert extraction.text_at(html, path + "/div.body") == expected
-
-
