@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Tokens of the vocabulary that its file of ranks leaves out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Bits of a sequence id that number the sequences of one task.
 TASK_SEQUENCES = 33
 
@@ -35,7 +37,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=SPECIAL_TOKENS)
 
 
 class OpenSequences:
@@ -78,8 +80,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_column:
                    open_sequences: int = 4096, with_ids: bool = False) -> DataFrame:
     """Tokenize whole documents and give every piece a place in a sequence.
 
-    A document is its text's ids and ``end_id``; texts that spell a special token are ordinary
-    text. Only documents over ``capacity`` are cut: all pieces but the first are full. Returns
+    A document is its text's ids and ``end_id``; a special token that a text spells out gets its
+    own id. Only documents over ``capacity`` are cut: all pieces but the first are full. Returns
     per piece the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``sequence_id``, ``offset`` and, if asked for, ``ids``.
     NULL texts are empty documents of one token. Repeated rows are packed each. An empty
@@ -92,13 +94,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_column:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-        encode = load_tokenizer(os.path.join(folder, VOCABULARY)).encode_ordinary
+        tokenizer = load_tokenizer(os.path.join(folder, VOCABULARY))
         room = OpenSequences(capacity, open_sequences)
         first = TaskContext.get().partitionId() << TASK_SEQUENCES
         for batch in batches:
             owners, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encode(text or "")
+                ids = tokenizer.encode(text or "", allowed_special="all")
                 ids.append(end_id)
                 ids = np.array(ids, dtype="<u4")
                 start, end = 0, len(ids) % capacity or capacity

@@ -120,7 +120,6 @@ def test_packed_pieces_restore_every_document(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
     docs = documents(spark, 60).unionByName(odd_documents(spark)).where("doc_id is not null") \
         .dropDuplicates(["doc_id"])
     pieces = packing.pack_documents(docs, folder, capacity=64, with_ids=True).collect()
