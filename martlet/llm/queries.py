@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import (extraction, fingerprints, hosts, mixing, ngrams, packing, quality,
-                         rules, sharding, simhash)
+from martlet.llm import (centroids, codes, extraction, fingerprints, hosts, mixing, ngrams,
+                         packing, quality, rules, sharding, simhash, subwords)
 from martlet.llm.common import crc_remainder, read, stored
 
 SHARDS = 40
@@ -96,3 +98,46 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extraction.extract_text(read(spark, data_dir, "pages")).select(
         "page_id", "url", "text", "n_chars")
+
+
+def _list_hash(numbers: list[int]) -> str:
+    return sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance and the inertia of its cluster and of all."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = centroids.cluster_vectors(read(spark, data_dir, "embeddings"), clusters=8, rounds=10,
+                                      first=order)
+    rows = stored(found.rows, "clusters")
+    inertia = rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()
+    hashes = [_list_hash(centroid) for centroid in found.centroids]
+    of_cluster = {r.cluster: r.inertia for r in inertia}  # as many as there are centroids
+    pick = lambda values, kind: F.element_at(F.array(
+        *map(F.lit, values), F.lit(None).cast(kind)), F.col("cluster") + 1).cast(kind)
+    return rows.select(
+        "vec_id", "cluster", "distance",
+        pick([of_cluster.get(c) for c in range(len(hashes))], "long").alias("cluster_inertia"),
+        F.lit(sum(of_cluster.values())).cast("long").alias("inertia"),
+        pick(hashes, "string").alias("centroid_sha256"))
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes of every document's token ids and of the bytes that they decode to."""
+    ids = subwords.encode_texts(read(spark, data_dir, "documents"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(subwords.decoded_bytes(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every embedding, its error and the error of all embeddings with its label."""
+    found = codes.encode_vectors(read(spark, data_dir, "embeddings"))
+    rows = stored(found.rows, "codes")
+    of_label = stored(rows.groupBy(F.col("label").alias("_label"))
+                      .agg(F.sum("error").alias("label_error")), "label-errors")
+    numbers = [x for book in found.books for entry in book for x in entry]
+    return rows.join(of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(_list_hash(numbers)).alias("codebooks_sha256"))
