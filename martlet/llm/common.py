@@ -56,6 +56,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``stored``, with the rows in as many buckets by ``key`` as shuffles have partitions.
+
+    Joins and groups by the key then read the rows where they are, without a shuffle. The
+    catalog names the table only while this function runs; the files stay.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    name = f"{path.rsplit('/', 1)[-1]}".replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def crc_remainder(column: Column, divisor: int) -> Column:
     """CRC-32 of a value's text form, modulo ``divisor``; NULL counts as empty text."""
     text = F.coalesce(column.cast("string"), F.lit(""))

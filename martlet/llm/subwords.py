@@ -24,13 +24,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.common import stored
+from martlet.llm.common import stored_by
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Characters of a chunk; a longer document is a chunk of its own.
-CHUNK_CHARS = 4_000_000
+# Characters of a chunk, which has one list of words, and of the slices that it is split in. A
+# longer document is a slice or chunk of its own.
+CHUNK_CHARS = 16_000_000
+SLICE_CHARS = 1_000_000
 # Distinct words of all chunks that meet in one part.
 PART_WORDS = 500_000
+# Ids that are decoded at once.
+SLICE_IDS = 500_000
 # Bits of a chunk's number that count the chunks of one task.
 TASK_CHUNKS = 33
 # Kinds of characters, which words do not mix; all others are of kind 0.
@@ -151,37 +155,67 @@ def _ranges(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
-def _split_into_chunks(folder: str | None, chunk_chars: int):
-    def chunk_row(chunk: int, owners: list[pa.Array], texts: list[str]) -> pa.RecordBatch:
-        words, lengths = split_texts(texts, _vocabulary(folder))
+class Chunk:
+    """Documents split so far: their words by slice, each slice with a list of its own."""
+
+    def __init__(self) -> None:
+        self.owners: list[pa.Array] = []
+        self.lengths: list[np.ndarray] = []
+        self.slices: list[pa.DictionaryArray] = []
+
+    def add(self, owners: pa.Array, texts: list[str], path: str) -> None:
+        words, lengths = split_texts(texts, path)
+        self.owners.append(owners)
+        self.lengths.append(lengths)
+        # The copy lets go of the slice's text.
         coded = words.dictionary_encode()
-        codes = coded.indices.to_numpy()
-        # The commonest words get the smallest numbers, which take the least room.
-        order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
-        numbers = np.empty(len(order), dtype=np.uint32)
-        numbers[order] = np.arange(len(order))
-        sizes, spelled = _packed_words(coded.dictionary.take(pa.array(order)))
-        keys = pa.concat_arrays(owners)
+        self.slices.append(pa.DictionaryArray.from_arrays(
+            coded.indices, coded.dictionary.take(pa.array(np.arange(len(coded.dictionary))))))
+
+    def row(self, number: int) -> pa.RecordBatch:
+        """The whole chunk with one list of words, the commonest first.
+
+        These get the smallest numbers, which take the least room.
+        """
+        merged = pa.concat_arrays([s.dictionary for s in self.slices]).dictionary_encode()
+        own = np.split(merged.indices.to_numpy(),
+                       np.cumsum([len(s.dictionary) for s in self.slices])[:-1])
+        counts = np.zeros(len(merged.dictionary), dtype=np.int64)
+        for numbers, part in zip(own, self.slices):
+            counts[numbers] += np.bincount(part.indices.to_numpy(), minlength=len(numbers))
+        order = np.argsort(-counts, kind="stable")
+        place = np.empty(len(order), dtype=np.uint32)
+        place[order] = np.arange(len(order))
+        codes = [_packed(place[numbers][part.indices.to_numpy()])
+                 for numbers, part in zip(own, self.slices)]
+        sizes, spelled = _packed_words(merged.dictionary.take(pa.array(order)))
+        keys, lengths = pa.concat_arrays(self.owners), np.concatenate(self.lengths)
         return pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), pa.ListArray.from_arrays([0, len(keys)], keys),
-             pa.array([lengths], pa.list_(pa.int64())), pa.array([_packed(numbers[codes])]),
+            [pa.array([number]), pa.ListArray.from_arrays([0, len(keys)], keys),
+             pa.array([lengths], pa.list_(pa.int64())), pa.array([codes], pa.list_(pa.binary())),
              pa.array([sizes]), pa.array([spelled]), pa.array([len(order)])],
             ["chunk", "owners", "lengths", "codes", "word_sizes", "words", "n_words"])
 
+
+def _split_into_chunks(folder: str | None, chunk_chars: int, slice_chars: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = TaskContext.get().partitionId() << TASK_CHUNKS
-        owners, texts, size = [], [], 0
+        path = _vocabulary(folder)
+        number = TaskContext.get().partitionId() << TASK_CHUNKS
+        chunk, done = Chunk(), 0
         for batch in batches:
-            start = 0
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                texts.append(text or "")
+            texts, size, start = [], 0, 0
+            for i in range(batch.num_rows):
+                texts.append(batch.column(1)[i].as_py() or "")
                 size += len(texts[-1])
-                if size >= chunk_chars:
-                    yield chunk_row(chunk, [*owners, batch.column(0)[start:i + 1]], texts)
-                    owners, texts, size, chunk, start = [], [], 0, chunk + 1, i + 1
-            owners.append(batch.column(0)[start:])
-        if texts:
-            yield chunk_row(chunk, owners, texts)
+                if size >= slice_chars or i == batch.num_rows - 1:
+                    chunk.add(batch.column(0)[start:i + 1], texts, path)
+                    done += size
+                    texts, size, start = [], 0, i + 1
+                    if done >= chunk_chars:
+                        yield chunk.row(number)
+                        chunk, done, number = Chunk(), 0, number + 1
+        if chunk.owners:
+            yield chunk.row(number)
 
     return split
 
@@ -240,19 +274,22 @@ def _put_together(chunks: pa.Table, answers: pa.Table) -> pa.Table:
     sizes, starts = np.zeros((2, len(codes)), dtype=np.int64)
     sizes[codes] = np.concatenate([np.zeros(0, np.int64), *(s for _, s, _ in parts)])
     starts[codes] = np.cumsum(sizes[codes]) - sizes[codes]
-    text = _unpacked(chunks.column("codes")[0].as_py())
+    flat, ends = [], [np.zeros(1, dtype=np.int64)]
+    for packed in chunks.column("codes")[0].as_py():
+        text = _unpacked(packed)
+        flat.append(ids[_ranges(sizes[text], starts[text])].astype(np.int32))
+        ends.append(np.cumsum(sizes[text]) + ends[-1][-1])
     lengths = chunks.column("lengths")[0].values.to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[text])])[np.cumsum(lengths)]
-    flat = ids[_ranges(sizes[text], starts[text])].astype(np.int32)
+    offsets = np.concatenate([[0], np.concatenate(ends)[np.cumsum(lengths)]])
     return pa.Table.from_arrays(
         [chunks.column("owners")[0].values,
-         pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), pa.array(flat)
-                                       ).cast(pa.list_(pa.int32()))], ["owner", "ids"])
+         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                  pa.array(np.concatenate(flat)))], ["owner", "ids"])
 
 
 def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_column: str = "doc_id",
                  text_column: str = "text", chunk_chars: int = CHUNK_CHARS,
-                 part_words: int = PART_WORDS) -> DataFrame:
+                 slice_chars: int = SLICE_CHARS, part_words: int = PART_WORDS) -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
     Returns the id column and ``ids``; other columns are left out. NULL and empty texts have no
@@ -261,11 +298,12 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None, id_column: s
     to the workers' TOKENIZER_DIR.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    chunks = stored(
+    chunks = stored_by(
         docs.select(F.col(id_column).alias("owner"), F.col(text_column).alias("text"))
-        .mapInArrow(_split_into_chunks(tokenizer_dir, chunk_chars),
-                    f"chunk long, owners array<{kind}>, lengths array<long>, codes binary, "
-                    "word_sizes binary, words binary, n_words long"), "split-texts")
+        .mapInArrow(_split_into_chunks(tokenizer_dir, chunk_chars, slice_chars),
+                    f"chunk long, owners array<{kind}>, lengths array<long>, "
+                    "codes array<binary>, word_sizes binary, words binary, n_words long"),
+        "chunk", "split-texts")
     words = chunks.agg(F.sum("n_words")).first()[0] or 0
     dealt = chunks.select("chunk", "word_sizes", "words").mapInArrow(
         _deal_words(-(-words // part_words) or 1),
@@ -286,11 +324,17 @@ def decoded_bytes(ids: Column, tokenizer_dir: str | None = None) -> Column:
     """
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        spelled = pc.take(_token_bytes(_vocabulary(tokenizer_dir)), rows.flatten())
+        table = _token_bytes(_vocabulary(tokenizer_dir))
         sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
-        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), spelled)
-        joined = pc.binary_join(lists, pa.scalar(b"", spelled.type))
-        return pc.if_else(rows.is_valid(), joined, None).cast(pa.binary())
+        done = np.cumsum(sizes) // SLICE_IDS
+        edges = [*np.flatnonzero(np.diff(done, prepend=-1)), len(rows)]
+        joined = [pa.array([], pa.binary())]
+        for start, end in zip(edges, edges[1:]):
+            offsets = np.concatenate([[0], np.cumsum(sizes[start:end])]).astype(np.int32)
+            spelled = pc.take(table, rows[start:end].flatten())
+            joined.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), spelled),
+                                         b""))
+        return pc.if_else(rows.is_valid(), pa.concat_arrays(joined), None)
 
     return decode(ids)
 
@@ -301,4 +345,4 @@ def _token_bytes(path: str) -> pa.Array:
     spelled: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         spelled[rank] = token
-    return pa.array(spelled, pa.large_binary())
+    return pa.array(spelled, pa.binary())

@@ -135,7 +135,7 @@ def plain_encoder() -> tiktoken.Encoding:
 
 def test_ids_equal_the_encoders_and_decode_to_the_text(spark):
     docs = documents(spark, 60).union(odd_documents(spark)).repartition(4)
-    ids = subwords.encode_texts(docs, chunk_chars=3000, part_words=200)
+    ids = subwords.encode_texts(docs, chunk_chars=3000, slice_chars=800, part_words=200)
     found = ids.withColumn("bytes", subwords.decoded_bytes(F.col("ids"))).collect()
     plain = plain_encoder()
     texts = [(r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect()]
