@@ -29,10 +29,10 @@ from martlet.llm.common import stored_by
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Characters of a chunk, which has one list of words, and of the slices that it is split in. A
 # longer document is a slice or chunk of its own.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 8_000_000
 SLICE_CHARS = 1_000_000
 # Distinct words of all chunks that meet in one part.
-PART_WORDS = 500_000
+PART_WORDS = 250_000
 # Ids that are decoded at once.
 SLICE_IDS = 500_000
 # Bits of a chunk's number that count the chunks of one task.
