@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions import ntz_seconds_between, tenant_schema
+from martlet.operators.keyed import upsert
+from martlet.operators.timeline import greatest_until
 
 # Shortest password accepted at sign-up, in characters (code points).
 MIN_PASSWORD_LENGTH = 6
@@ -24,6 +26,11 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def time_or_now(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal of ``value``, or else the current time in UTC."""
+    return ntz_literal(value or dt.datetime.now(dt.UTC).replace(tzinfo=None))
+
+
 def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
@@ -85,12 +92,59 @@ def password_hash(password: Column | str) -> Column:
     return F.sha2(col, 256)
 
 
-def new_accounts(judged: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Learner rows for the submissions that ``validate_signups`` accepted."""
+def new_accounts(judged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Learner rows for the submissions that ``validate_signups`` accepted.
+
+    They are created at ``as_of``, by default the current time.
+    """
     return (judged.where(F.col("reason").isNull())
             .select("username", "password_hash",
                     "email", tenant_schema("username").alias("schema_name"),
-                    ntz_literal(as_of).alias("created_at")))
+                    time_or_now(as_of).alias("created_at")))
+
+
+def judge_changes(changes: DataFrame) -> DataFrame:
+    """Account changes with ``accepted``: whether username, email and password are all filled.
+
+    White space counts as filled. Passwords are replaced by their hashes.
+    """
+    missing = _blank("username") | _blank("email") | _blank("password")
+    return changes.select("seq", "username", "email",
+                          password_hash("password").alias("password_hash"),
+                          (~missing).alias("accepted"))
+
+
+def apply_changes(learners: DataFrame, judged: DataFrame, as_of: dt.datetime | None = None
+                  ) -> DataFrame:
+    """The learners table after all accepted changes, as if applied in ``seq`` order.
+
+    Known learners get the email and password of their last change. Unknown ones are added with
+    their tenant schema, created at ``as_of`` (by default the current time).
+    """
+    return upsert(learners, judged.where("accepted"), ["username"], ["email", "password_hash"],
+                  "seq", {"schema_name": tenant_schema("username"),
+                          "created_at": time_or_now(as_of)})
+
+
+def events_without_login(activity: DataFrame, sessions: DataFrame,
+                         ttl_seconds: int = SESSION_TTL_SECONDS) -> DataFrame:
+    """Events that none of their learner's saved logins covers, each once.
+
+    A login covers ``ttl_seconds`` from its ``created_at`` on. ``logins_kept`` is false where the
+    covering login may have been purged since: before the oldest stored login has run out.
+    """
+    lifetime = F.make_dt_interval(secs=F.lit(ttl_seconds))
+    logins = session_fields(sessions).where("username IS NOT NULL").select(
+        "username", F.col("created_at").alias("ts"),
+        (F.col("created_at") + lifetime).alias("covered_until"))
+    oldest = sessions.agg(F.min("created_at").alias("at")).select(
+        (F.col("at") + lifetime).alias("kept_from"))
+    events = activity.select("seq", "username", "lesson_id", "ts", "action")
+    found = greatest_until(events, logins, ["username"], "ts", "covered_until")
+    return (found.where(F.col("covered_until").isNull() | (F.col("covered_until") <= F.col("ts")))
+            .dropDuplicates(["seq"]).join(F.broadcast(oldest))  # a single row
+            .select(*events.columns, F.coalesce(F.col("ts") >= F.col("kept_from"), F.lit(False))
+                    .alias("logins_kept")))
 
 
 def session_fields(sessions: DataFrame) -> DataFrame:
@@ -101,16 +155,16 @@ def session_fields(sessions: DataFrame) -> DataFrame:
         "json_created_text", F.col("_data.created_at")).drop("_data")
 
 
-def _fresh(created_at: Column, as_of: dt.datetime, ttl_seconds: int) -> Column:
+def _fresh(created_at: Column, as_of: dt.datetime | None, ttl_seconds: int) -> Column:
     # Valid while as_of - created_at < ttl, to the microsecond; sessions dated after
     # as_of are valid.
-    limit = ntz_literal(as_of - dt.timedelta(seconds=ttl_seconds))
-    return created_at > limit
+    return created_at > time_or_now(as_of) - F.make_dt_interval(secs=F.lit(ttl_seconds))
 
 
-def active_sessions(sessions: DataFrame, learners: DataFrame, as_of: dt.datetime,
-                    ttl_seconds: int = SESSION_TTL_SECONDS) -> DataFrame:
-    """Valid sessions at ``as_of`` whose learner still exists, with its schema.
+def active_sessions(sessions: DataFrame, learners: DataFrame,
+                    as_of: dt.datetime | None = None, ttl_seconds: int = SESSION_TTL_SECONDS
+                    ) -> DataFrame:
+    """Valid sessions at ``as_of`` (by default the current time) whose learner still exists, with its schema.
 
     The ``created_at`` column decides expiry; the copy inside the JSON is ignored.
     """
@@ -119,9 +173,9 @@ def active_sessions(sessions: DataFrame, learners: DataFrame, as_of: dt.datetime
             .select("session_token", "username", "schema_name", "created_at"))
 
 
-def unexpired_sessions(sessions: DataFrame, as_of: dt.datetime,
+def unexpired_sessions(sessions: DataFrame, as_of: dt.datetime | None = None,
                        ttl_seconds: int = SESSION_TTL_SECONDS) -> DataFrame:
-    """The session table without the logins expired at ``as_of``."""
+    """The session table without the logins expired at ``as_of``, by default the current time."""
     return sessions.where(_fresh(F.col("created_at"), as_of, ttl_seconds))
 
 

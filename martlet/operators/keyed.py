@@ -134,3 +134,18 @@ def resolve_overrides(base: DataFrame, edits: DataFrame, keys: Sequence[str], va
         F.when(restored, F.col("_edit")).otherwise(F.coalesce("_base", F.lit("")))
         .alias(value),
         restored.alias("restored"))
+
+
+def count_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: keys ``added``, ``changed``, ``removed`` and ``unchanged`` from old to new.
+
+    Other columns are compared by name, and NULLs equal each other.
+    """
+    values = F.struct(*[c for c in old.columns if c not in keys])
+    both = old.select(*keys, values.alias("_old")).join(
+        new.select(*keys, values.alias("_new")), list(keys), "full_outer")
+    had, has = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    return both.agg(F.count_if(~had).alias("added"), F.count_if(had & has & ~same).alias("changed"),
+                    F.count_if(~has).alias("removed"), F.count_if(had & has & same)
+                    .alias("unchanged"))

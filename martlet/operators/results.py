@@ -16,12 +16,14 @@ def profile_result(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``columns`` (top level) and ``kb`` of payload.
 
     Payload counts every non-null value: strings by UTF-8 bytes, fixed-width values
-    by width, nested values by their non-null parts. It is one aggregation pass.
+    by width, nested values by their non-null parts. It is one aggregation pass. Columns may
+    have any names, also equal ones.
     """
     size = F.lit(0).cast("bigint")
-    for field in df.schema.fields:
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    for field in numbered.schema.fields:
         size = size + payload_bytes(F.col(field.name), field.dataType)
-    return df.agg(F.count(F.lit(1)).alias("rows"),
+    return numbered.agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(size), F.lit(0)).alias("_bytes")).select(
         "rows", F.lit(len(df.columns)).alias("columns"),
         (F.col("_bytes") / F.lit(1024.0)).alias("kb"))

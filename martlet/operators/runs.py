@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions import run_succeeded
+from martlet.operators.timeline import greatest_until
 
 
 def run_outcomes(run_logs: DataFrame) -> DataFrame:
@@ -39,3 +40,19 @@ def run_failure_causes(run_logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.count_distinct("username").alias("learners"),
                  F.max("started_at").alias("last_started")))
+
+
+def edits_before_failures(run_logs: DataFrame, activity: DataFrame) -> DataFrame:
+    """Failed runs with their learner's latest model save in the lesson up to the run's start.
+
+    Any model of the lesson counts. Of saves at the same moment the one recorded last wins, and
+    a run without an earlier save keeps NULLs.
+    """
+    keys = ["username", "lesson_id"]
+    failed = run_logs.where(~run_succeeded("exit_code", "log")).select(
+        "run_id", *keys, "model", "started_at", F.col("started_at").alias("at"))
+    saves = activity.where(F.col("action") == "model_saved").select(
+        *keys, F.col("ts").alias("at"), F.struct("ts", "seq", "model_file").alias("save"))
+    return greatest_until(failed, saves, keys, "at", "save").select(
+        "run_id", *keys, "model", "started_at", F.col("save.seq").alias("saved_seq"),
+        F.col("save.ts").alias("saved_at"), F.col("save.model_file").alias("saved_file"))

@@ -1,10 +1,12 @@
-"""Whether the models of a learner's sandbox can be built."""
+"""Which models of a learner's sandbox can be built, and which must be built again."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions import run_succeeded
+
 # ref('name') or ref("name"), white space allowed inside the parentheses.
 REFERENCE = r"""(?<![\p{L}\p{N}_])ref\(\s*(?:'([^']*)'|"([^"]*)")\s*\)"""
 
@@ -48,3 +50,46 @@ def build_check(sandboxes: DataFrame) -> DataFrame:
                .otherwise("blocked"))
     return rows.select("username", "lesson_id", F.col("m.name").alias("model_name"),
                        buildable.alias("buildable"), problem.alias("problem"))
+
+
+def rebuild_plan(model_edits: DataFrame, run_logs: DataFrame, lesson_models: DataFrame
+                 ) -> DataFrame:
+    """Each model of each sandbox with its ``last_success`` and why it must be run again.
+
+    A sandbox is a learner and lesson with saved edits or recorded runs. ``reason`` is
+    ``never_built``, ``edited`` (since the last success), ``parent`` (one that is outdated or was
+    built later) or NULL for a model that is up to date. Everything below an outdated model is
+    outdated too. Only names and times are gathered per sandbox, which holds one lesson's models.
+    """
+    owner = ["username", "lesson_id"]
+    sandboxes = model_edits.select(*owner).union(run_logs.select(*owner)).distinct()
+    shipped = lesson_models.groupBy("lesson_id", "model_name").agg(
+        F.array_distinct(F.flatten(F.collect_list("refs"))).alias("parents"))
+    built = (run_logs.where(run_succeeded("exit_code", "log"))
+             .groupBy(*owner, F.col("model").alias("model_name"))
+             .agg(F.max("started_at").alias("last_success")))
+    saved = model_edits.groupBy(*owner, "model_name").agg(
+        F.max("last_updated").alias("edited_at"))
+    keys = [*owner, "model_name"]
+    own = F.when(F.col("last_success").isNull(), "never_built").when(
+        F.col("edited_at") > F.col("last_success"), "edited")
+    model = F.struct(F.col("model_name").alias("name"), "parents", "last_success",
+                     own.alias("own"))
+    grouped = (sandboxes.join(shipped, "lesson_id").join(built, keys, "left")
+               .join(saved, keys, "left").groupBy(*owner)
+               .agg(F.collect_list(model).alias("models")))
+
+    def outdated(known: Column, _: Column) -> Column:
+        """Names of models that are outdated themselves or have a parent among the known."""
+        return F.transform(F.filter("models", lambda m: m["own"].isNotNull() | F.exists(
+            "models", lambda p: F.array_contains(m["parents"], p["name"])
+            & (F.array_contains(known, p["name"]) | (p["last_success"] > m["last_success"])))),
+            lambda m: m["name"])
+
+    # Every round goes one level down; there are no more levels than models.
+    names = F.aggregate("models", F.array().cast("array<string>"), outdated)
+    rows = grouped.select(*owner, names.alias("outdated"), F.explode("models").alias("m"))
+    return rows.select(
+        *owner, F.col("m.name").alias("model_name"), F.col("m.last_success").alias("last_success"),
+        F.coalesce("m.own", F.when(F.array_contains("outdated", F.col("m.name")), "parent"))
+        .alias("reason"))

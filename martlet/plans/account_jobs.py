@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from martlet.functions import account_date_text
 from martlet.operators import accounts as A
 from martlet.operators.export import learner_documents
-from martlet.operators.keyed import resolve_overrides
+from martlet.operators.keyed import count_changes, resolve_overrides
 from martlet.operators.quality import key_audit
-from martlet.operators.sandbox import build_check
+from martlet.operators.progress import decode_progress, refresh_progress
+from martlet.operators.sandbox import build_check, rebuild_plan
 from martlet.session import scratch_path
 from martlet.sources import read_table
 
-# Reference time of the account and session jobs.
+# Reference time of the account and session jobs; None stands for the current time.
 AS_OF = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
@@ -36,7 +38,7 @@ def accepted_signups(spark: SparkSession, data_dir: str) -> DataFrame:
                               _learners(spark, data_dir))
 
 
-def account_registration(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+def account_registration(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = AS_OF,
                          output: str | None = None) -> DataFrame:
     """Register valid sign-ups: quarantine rejects, append new accounts to learners.
 
@@ -57,14 +59,36 @@ def account_registration(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return spark.read.parquet(f"{target}/learners")
 
 
-def active_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF
+def account_updates(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = AS_OF,
+                    output: str | None = None) -> DataFrame:
+    """Apply a batch of account changes, one per sign-up row, to the stored accounts.
+
+    Writes ``judged`` (every change, with its password's hash), ``quarantine`` (the seq of each
+    rejected change) and the new ``learners`` table under ``output``, which must not hold them
+    yet, and returns that table. Applying the batch again changes nothing.
+    """
+    target = output or scratch_path(spark, "account_updates")
+    A.judge_changes(read_table(spark, data_dir, "signups")).write.parquet(f"{target}/judged")
+    judged = spark.read.parquet(f"{target}/judged")
+    judged.where("NOT accepted").select("seq").write.parquet(f"{target}/quarantine")
+    A.apply_changes(_learners(spark, data_dir), judged, as_of).write.parquet(f"{target}/learners")
+    return spark.read.parquet(f"{target}/learners")
+
+
+def activity_without_login(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that no saved login of their learner covers."""
+    return A.events_without_login(read_table(spark, data_dir, "activity"),
+                                  read_table(spark, data_dir, "login_sessions"))
+
+
+def active_sessions(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = AS_OF
                     ) -> DataFrame:
     """Sessions valid at ``as_of`` whose learner still exists."""
     return A.active_sessions(read_table(spark, data_dir, "login_sessions"),
                              _learners(spark, data_dir), as_of)
 
 
-def expired_session_purge(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
+def expired_session_purge(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = AS_OF,
                           output: str | None = None) -> DataFrame:
     """Write the session table without logins expired at ``as_of`` and return it.
 
@@ -81,6 +105,14 @@ def session_time_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.session_time_mismatch(read_table(spark, data_dir, "login_sessions"))
 
 
+# Username that each row of the tables below belongs to.
+OWNERS = {
+    "learner_progress": lambda: F.col("username"),
+    "login_sessions": lambda: F.from_json("session_data", A.SESSION_JSON_SCHEMA)["username"],
+    "model_edits": lambda: F.col("username"),
+}
+
+
 def account_state_purge(spark: SparkSession, data_dir: str, output: str | None = None
                         ) -> DataFrame:
     """Delete progress, session and model-edit rows of learners that no longer exist.
@@ -92,15 +124,9 @@ def account_state_purge(spark: SparkSession, data_dir: str, output: str | None =
     """
     target = output or scratch_path(spark, "purge")
     learners = _learners(spark, data_dir)
-    owners = {
-        "learner_progress": F.col("username"),
-        "login_sessions": F.from_json(F.col("session_data"), A.SESSION_JSON_SCHEMA)
-                           .getField("username"),
-        "model_edits": F.col("username"),
-    }
     counts = []
-    for name, owner in owners.items():
-        flagged = A.orphan_rows(read_table(spark, data_dir, name), learners, owner)
+    for name, owner in OWNERS.items():
+        flagged = A.orphan_rows(read_table(spark, data_dir, name), learners, owner())
         seen = Observation(f"purge_{name}")
         (flagged.observe(seen, F.count_if(~F.col("_orphan")).alias("rows_kept"),
                          F.count_if(F.col("_orphan")).alias("rows_removed"))
@@ -151,6 +177,39 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def nightly_state_refresh(spark: SparkSession, data_dir: str,
+                          as_of: dt.datetime | None = AS_OF, output: str | None = None
+                          ) -> DataFrame:
+    """Bring the four state tables up to date in one run and count what changed in each.
+
+    Registers new accounts first, so that these keep their progress, then drops expired logins,
+    applies the activity log to the stored progress and deletes what belongs to no learner. The
+    new tables, and the quarantine of rejected sign-ups, are written under ``output``, which must
+    not hold them yet.
+    """
+    target = output or scratch_path(spark, "nightly")
+    before = {name: read_table(spark, data_dir, name) for name in STATE_KEYS}
+    after = dict(before)
+    after["learners"] = account_registration(spark, data_dir, as_of, target)
+    after["login_sessions"] = A.unexpired_sessions(before["login_sessions"], as_of)
+    after["learner_progress"] = refresh_progress(before["learner_progress"],
+                                                 read_table(spark, data_dir, "activity"))
+    before["learner_progress"] = decode_progress(before["learner_progress"])
+    for name, owner in OWNERS.items():
+        known = A.orphan_rows(after[name], after["learners"], owner()).where("NOT _orphan")
+        known.drop("_orphan").write.parquet(f"{target}/{name}")
+        after[name] = spark.read.parquet(f"{target}/{name}")
+    changes = [count_changes(before[name], after[name], keys).select(
+        F.lit(name).alias("table_name"), "*") for name, keys in STATE_KEYS.items()]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def sandbox_rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which models of each sandbox are out of date after edits and must be run again."""
+    return rebuild_plan(*(read_table(spark, data_dir, name) for name in (
+        "model_edits", "run_logs", "lesson_models")))
+
+
 def _shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows sharing (lesson_id, model_name) are copies, so a row distinct keeps one.
     return read_table(spark, data_dir, "lesson_models").select(

@@ -17,7 +17,7 @@ from martlet.operators.results import profile_result
 from martlet.plans import marts
 from martlet.plans.build import run_together
 from martlet.sources import load_seed, read_table
-from martlet.sources.tables import TABLE_SCHEMAS
+from martlet.sources.tables import TABLE_SCHEMAS, input_files_hash
 from martlet.sources.catalog import (
     check_min_relations, ensure_schema, list_relations, quote, run_sql,
 )
@@ -88,6 +88,12 @@ def cafe_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_sales(marts.stg_cafe_orders(read_table(spark, data_dir, "cafe_orders")))
 
 
+def cafe_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed café orders by month, store and member region, with every subtotal."""
+    return marts.sales_cube(marts.stg_cafe_orders(read_table(spark, data_dir, "cafe_orders")),
+                            read_table(spark, data_dir, "cafe_customers"))
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Café members with their total completed spend."""
     return _dim(spark, data_dir)
@@ -199,18 +205,22 @@ def refresh_all(spark: SparkSession, data_dir: str, schema: str) -> str:
     return schema
 
 
+# Tables that both mart pipelines read.
+MART_INPUTS = ("shop_orders", "cafe_orders", "cafe_customers")
+
+
 def ensure_marts(spark: SparkSession, data_dir: str, schema: str) -> str:
-    """Build the marts in ``schema`` unless it holds all of them for ``data_dir``.
+    """Build the marts in ``schema`` unless it holds all of them for the present input files.
 
-    A schema remembers its inputs' folder. Run ``refresh_all`` after the inputs changed.
+    A schema remembers which files its marts were built from, with their sizes and times.
     """
+    source = input_files_hash(spark, data_dir, MART_INPUTS)
     ensure_schema(spark, schema)
     known = {r[0]: r[1] for r in spark.sql(f"DESCRIBE SCHEMA EXTENDED {quote(schema)}").collect()}
     built = {r.relation_name for r in list_relations(spark, schema).collect()}
-    if f"(martlet.source,{data_dir})" not in (known.get("Properties") or "") \
+    if f"(martlet.source,{source})" not in (known.get("Properties") or "") \
             or not MART_RELATIONS <= built:
         refresh_all(spark, data_dir, schema)
-        source = data_dir.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER SCHEMA {quote(schema)} SET DBPROPERTIES ('martlet.source' = '{source}')")
     return schema
 

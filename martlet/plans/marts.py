@@ -105,6 +105,29 @@ def monthly_sales(stg_orders: DataFrame) -> DataFrame:
             .withColumn("ratio", F.try_divide("revenue", "previous_revenue")))
 
 
+CUBE = {"month": "all_months", "store_location": "all_stores", "region": "all_regions"}
+
+
+def sales_cube(stg_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, revenue and buyers by month, store and member region, with every subtotal.
+
+    Counts the orders that ``fact_sales`` counts, each under its customer's first region in code
+    point order. A flag per column tells a subtotal from a group whose own value is NULL. Orders
+    are summed per customer first, so that the subtotals add up few rows.
+    """
+    regions = (customers.where("region IS NOT NULL").groupBy("customer_id")
+               .agg(F.min("region").alias("region")))
+    bought = (stg_orders.where(F.col("status") == COMPLETED)
+              .groupBy(F.trunc("order_date", "month").alias("month"), "store_location",
+                       "customer_id")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
+    return (bought.join(regions, "customer_id", "left").cube(*CUBE)
+            .agg(*[(F.grouping(name) == 1).alias(flag) for name, flag in CUBE.items()],
+                 F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+                 F.count_distinct("customer_id").alias("customers"))
+            .where("orders IS NOT NULL"))  # the total of no orders at all
+
+
 DIM_KEYS = ["customer_id", "customer_name", "region", "loyalty_points"]
 
 

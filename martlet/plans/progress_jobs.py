@@ -11,10 +11,12 @@ from martlet.functions import (
     decode_string_list, ntz_seconds_between, display_label, lesson_display_name,
 )
 from martlet.operators import progress as P
+from martlet.operators import engagement as E
 from martlet.operators.bursts import activity_bursts, time_on_lessons
 from martlet.operators.keyed import lookup, rows_of_owners
 from martlet.operators.retention import weekly_retention
 from martlet.operators.accounts import ntz_literal
+from martlet.session import scratch_path
 from martlet.sources import read_table
 from martlet.sources.catalog import repoint_table
 
@@ -214,6 +216,29 @@ def lesson_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count_distinct("username").cast("double").alias("learners")))
 
 
+def weekly_active_learners(spark: SparkSession, data_dir: str, store: str | None = None
+                           ) -> DataFrame:
+    """Distinct active learners per week and month, from daily summaries in ``store``.
+
+    Adds the days of the activity log to ``store`` (by default a new folder). Later days can be
+    added there with ``add_daily_learners`` without reading this log again.
+    """
+    target = store or scratch_path(spark, "daily_learners")
+    E.add_daily_learners(_activity(spark, data_dir), target)
+    return E.learners_by_period(spark, target)
+
+
+def lesson_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners that each pair of lessons shares, and learners active in either."""
+    return E.lesson_overlap(_activity(spark, data_dir))
+
+
+def learner_lesson_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank and percentile of each learner among all learners of a lesson."""
+    return E.ranks_within(_stored(spark, data_dir).select(
+        "username", "lesson_id", "lesson_progress"), "lesson_id", "lesson_progress")
+
+
 def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lesson and counted action: distinct learners who reached that step.
 

@@ -26,6 +26,12 @@ def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_failure_causes(read_table(spark, data_dir, "run_logs"))
 
 
+def edit_before_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed run with the model save that came last before it."""
+    return R.edits_before_failures(read_table(spark, data_dir, "run_logs"),
+                                   read_table(spark, data_dir, "activity"))
+
+
 # Log line naming the engine version a run used.
 ENGINE_PATTERN = r"Running with engine (\S+)"
 

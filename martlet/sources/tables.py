@@ -6,7 +6,11 @@ Spark prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_SCHEMAS: dict[str, str] = {
     "shop_orders": (
@@ -57,6 +61,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def input_files_hash(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """One hash of the paths, sizes and times of the files that hold some input tables.
+
+    The files are listed, not read.
+    """
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(table_path(data_dir, name)).select("path", "length", "modificationTime")
+             for name in names]
+    found = F.sort_array(F.collect_list(F.struct("*")))
+    return reduce(DataFrame.union, files).agg(F.sha2(F.to_json(found), 256)).first()[0]
+
+
 def load_seed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Load a headed CSV file as a table.
 

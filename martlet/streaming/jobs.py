@@ -44,3 +44,19 @@ def daily_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = S.activity_stream(spark, data_dir, name="activity.parquet")
     _run(S.daily_counts_stream(events, f"{root}/counts", f"{root}/checkpoint"))
     return S.read_daily_counts(spark, f"{root}/counts")
+
+
+def active_learners_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity into the number of learners active in each hour, every ten minutes."""
+    root = scratch_path(spark, "active_learners")
+    events = S.activity_stream(spark, data_dir, name="activity.parquet")
+    _run(S.active_learners_stream(events, f"{root}/sink", f"{root}/checkpoint"))
+    return S.read_active_learners(spark, f"{root}/sink")
+
+
+def idle_lesson_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream activity and return an alert for each two weeks that a started lesson was idle."""
+    root = scratch_path(spark, "idle_lessons")
+    events = S.activity_stream(spark, data_dir, name="activity.parquet")
+    _run(S.idle_lessons_stream(events, f"{root}/sink", f"{root}/checkpoint"))
+    return S.read_idle_alerts(spark, f"{root}/sink")

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 JOB_MODULES = [mart_jobs, progress_jobs, account_jobs, catalog_jobs, run_jobs, stream_jobs]
 # Jobs whose result is an estimate and must be within this relative error.
-TOLERANCE = {"lesson_reach_approx": 0.05}
+TOLERANCE = {"lesson_reach_approx": 0.05, "weekly_active_learners": 0.05}
 
 
 def job(name):

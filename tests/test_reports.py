@@ -8,13 +8,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from martlet.operators.accounts import unexpired_sessions
 from martlet.operators.export import learner_documents
 from martlet.operators.progress import progress_history
 from martlet.operators.retention import weekly_retention
 from martlet.operators.runs import run_failure_causes
 from martlet.operators.sandbox import build_check
 from martlet.plans import account_jobs, mart_jobs, marts, progress_jobs
+from martlet.plans.reference_sql import reference_sql
 from martlet.sources import read_table
+from tests.compare import assert_same_rows
 
 
 def test_build_check_names_the_problem(spark):
@@ -171,3 +174,61 @@ def test_failure_causes_take_the_first_named_kind(spark):
         "exit_code int")
     found = {r.cause: (r.runs, r.learners) for r in run_failure_causes(runs).collect()}
     assert found == {"database": (2, 1), "unknown": (2, 1)}
+
+
+def test_any_result_can_be_profiled(spark, small_dir):
+    texts = {"dotted": "SELECT total_revenue * 1.2 FROM fact_sales WHERE total_revenue = 1e300",
+             "same_names": "SELECT 1L AS a, 'xy' AS a, 2 AS `b.c`"}
+    found = {r.name: tuple(r)[1:] for r in
+             mart_jobs.learner_worksheet(spark, small_dir, texts=texts).collect()}
+    assert found == {"dotted": (True, 0, 1, 0.0), "same_names": (True, 1, 3, 14 / 1024)}
+
+
+def test_changed_inputs_rebuild_the_marts(spark, small_dir, tmp_path):
+    for name in mart_jobs.MART_INPUTS:
+        read_table(spark, small_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    count = lambda: mart_jobs.learner_sql_query(
+        spark, str(tmp_path), "someone", "SELECT count(*) AS n FROM shop_orders").first().n
+    first = count()
+    read_table(spark, small_dir, "shop_orders").limit(3).write.mode("append").parquet(
+        str(tmp_path / "shop_orders.parquet"))
+    assert count() == first + 3
+
+
+def test_accounts_without_a_given_time_use_the_current_one(spark):
+    now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    sessions = spark.createDataFrame(
+        [("old", "{}", now - dt.timedelta(hours=25)), ("new", "{}", now - dt.timedelta(hours=23))],
+        "session_token string, session_data string, created_at timestamp_ntz")
+    assert [r.session_token for r in unexpired_sessions(sessions).collect()] == ["new"]
+
+
+def test_nightly_refresh_counts_every_change(spark, odd_dir, tmp_path):
+    sql = reference_sql()
+    keys = account_jobs.STATE_KEYS
+    owner = "json_extract_string(session_data, '$.username')"
+    lists = "* REPLACE (coalesce(completed_steps, []) AS completed_steps, " \
+            "coalesce(models_executed, []) AS models_executed)"
+    tables = {
+        "learners": ("FROM learners", "FROM new_learners"),
+        "learner_progress": (f"SELECT {lists} FROM ({sql['decode_progress']})",
+                             f"SELECT * FROM ({sql['learner_progress_refresh']}) "
+                             "WHERE username IN (SELECT username FROM new_learners)"),
+        "login_sessions": ("FROM login_sessions",
+                           f"SELECT * FROM ({sql['expired_session_purge']}) "
+                           f"WHERE {owner} IN (SELECT username FROM new_learners)"),
+        "model_edits": ("FROM model_edits", "SELECT * FROM model_edits WHERE username IN "
+                                            "(SELECT username FROM new_learners)")}
+    parts = []
+    for name, (old, new) in tables.items():
+        on = " AND ".join(f"o.{k} = n.{k}" for k in keys[name])
+        key = keys[name][0]
+        parts.append(f"""SELECT '{name}' AS table_name, count(*) FILTER (o.{key} IS NULL) AS added,
+            count(*) FILTER (o.{key} IS NOT NULL AND n.{key} IS NOT NULL AND o <> n) AS changed,
+            count(*) FILTER (n.{key} IS NULL) AS removed,
+            count(*) FILTER (o.{key} IS NOT NULL AND n.{key} IS NOT NULL AND o = n) AS unchanged
+            FROM ({old}) o FULL JOIN ({new}) n ON {on}""")
+    want = f"WITH new_learners AS ({sql['account_registration']}) " + " UNION ALL ".join(parts)
+    found = account_jobs.nightly_state_refresh(spark, odd_dir, output=str(tmp_path / "state"))
+    assert_same_rows(found, odd_dir, want)
+    assert "password" not in spark.read.parquet(str(tmp_path / "state/quarantine")).columns

@@ -11,20 +11,15 @@ import os
 import shutil
 import tempfile
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martlet.operators import progress as P
 from martlet.sources import read_table
 from martlet.streaming import activity as S
-from martlet.streaming import changelog, jobs
-from martlet.streaming.replays import (
-    ARRAY_LIMIT, BUCKET_SIZE, decode_offsets, encode_offsets,
-)
-from tests.compare import _norm, _sort_key
+from martlet.streaming import jobs, tables
+from tests.compare import _norm, _sort_key, assert_same_rows
+from martlet.plans.reference_sql import reference_sql
 
 PARTS = 6
 
@@ -73,12 +68,11 @@ def test_progress_stream_equals_batch_refresh_after_restart(spark, odd_dir, stre
     _deliver(base, 3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
     _run(S.progress_stream(events, stored, f"{root}/sink", f"{root}/ck"))
-    assert S.compact_progress(spark, f"{root}/sink") is not None
     _deliver(base, PARTS, start=3)
     events = S.activity_stream(spark, f"{base}/incoming", files_per_batch=1)
     _run(S.progress_stream(events, stored, f"{root}/sink", f"{root}/ck"))
-    batches = [d for d in os.listdir(f"{root}/sink/progress/log") if d.startswith("batch_id=")]
-    assert len(batches) >= PARTS
+    batches = spark.read.parquet(f"{root}/sink/progress").select("batch_id").distinct()
+    assert batches.count() > PARTS
     got = S.read_progress(spark, f"{root}/sink")
     want = P.refresh_progress(stored, activity)
     assert _rows(got) == _rows(want)
@@ -95,20 +89,39 @@ def test_streams_read_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
         assert whole.count() > 0 and _rows(whole) == _rows(job(spark, odd_dir))
 
 
-def test_a_repeated_or_broken_off_batch_changes_nothing(spark, tmp_path):
-    schema, sink = "k string, n int", str(tmp_path / "sink")
-    write = lambda rows, n: changelog.write_batch(spark.createDataFrame(rows, schema), sink, n)
-    write([("a", 1), ("b", 1)], 0)
-    write([("a", 2)], 1)
-    write([("a", 2)], 1)
-    broken = next((tmp_path / "sink/log/batch_id=1").iterdir()).with_name("attempt=broken")
-    broken.mkdir()
-    (broken / "part-0.parquet").write_bytes(b"cut off")  # made up: a write that was broken off
-    read = lambda: sorted(tuple(r) for r in changelog.read_latest(spark, sink, ["k"], schema).collect())
-    assert read() == [("a", 2), ("b", 1)]
-    assert changelog.compact(spark, sink, ["k"], schema) == 1
-    write([("b", 5)], 2)
-    assert read() == [("a", 2), ("b", 5)]
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    schema, path = "k string, n int", str(tmp_path / "table")
+    add = lambda rows, n: tables.append(spark.createDataFrame(rows, schema), path, n)
+    current = lambda: sorted(tuple(r) for r in tables.latest(
+        tables.read(spark, path, schema), ["k"]).collect())
+    assert current() == []
+    add([("a", 1), ("b", 1)], 0)
+    add([("a", 2)], 1)
+    add([("a", 2)], 1)
+    assert current() == [("a", 2), ("b", 1)]
+    add([("b", 5)], 2)
+    assert current() == [("a", 2), ("b", 5)]
+
+
+@pytest.mark.parametrize("start, read, name", [
+    (S.active_learners_stream, S.read_active_learners, "active_learners_stream"),
+    (S.idle_lessons_stream, S.read_idle_alerts, "idle_lesson_alerts")])
+def test_late_events_correct_earlier_results_also_after_a_restart(
+        spark, odd_dir, tmp_path, start, read, name):
+    activity = read_table(spark, odd_dir, "activity")
+    parts = activity.withColumn("_part", F.pmod(F.xxhash64("seq"), F.lit(4)))
+    run = lambda: _run(start(S.activity_stream(spark, f"{tmp_path}/in", files_per_batch=1),
+                             f"{tmp_path}/sink", f"{tmp_path}/ck"))
+    for i in range(4):  # each part holds events of all days, and all but the first come late
+        part = parts.where(F.col("_part") == i).drop("_part").unionByName(activity.limit(20))
+        part.coalesce(1).write.parquet(f"{tmp_path}/part{i}")
+    os.makedirs(f"{tmp_path}/in")
+    for i in range(4):
+        source = next(f for f in os.listdir(f"{tmp_path}/part{i}") if f.endswith(".parquet"))
+        shutil.copy(f"{tmp_path}/part{i}/{source}", f"{tmp_path}/in/activity-{i}.parquet")
+        if i % 2:
+            run()
+    assert_same_rows(read(spark, f"{tmp_path}/sink"), odd_dir, reference_sql()[name])
 
 
 def test_ingest_stream_keeps_one_row_per_event(spark, stream_input):
@@ -134,15 +147,6 @@ def test_daily_counts_stream_counts_each_event_once(spark, stream_input):
     assert _rows(got) == _rows(want)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.sets(st.integers(min_value=0, max_value=BUCKET_SIZE - 1), max_size=9000))
-def test_offset_sets_round_trip(offsets):
-    values = np.array(sorted(offsets), dtype=np.uint16)
-    blob = encode_offsets(values)
-    assert np.array_equal(decode_offsets(blob), values)
-    assert len(blob) <= 1 + max(2 * ARRAY_LIMIT, BUCKET_SIZE // 8)
-
-
 def test_daily_counts_exact_when_files_arrive_out_of_order(spark, odd_dir):
     activity = read_table(spark, odd_dir, "activity")
     base = tempfile.mkdtemp(prefix="scrambled-")
