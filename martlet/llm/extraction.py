@@ -1,15 +1,18 @@
 """Main text of web pages by a vote on each host's content path.
 
-Each page names the smallest container that holds most of its own text, or the whole article
-around it, as a path of tags and classes without numbers. The pages of a host vote with the length of that text, and every
-page is then read again at the winning path. A page without such a path uses its own choice.
+Each page names the smallest container that holds most of its own text, widened to the article,
+headings and paragraphs around it, as a path of tags and classes without numbers. The pages of a
+host vote with the length of that text, and every page is then read again at the winning path. A
+page without such a path uses its own choice.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,12 +43,14 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements, and whole names in class, id or role, that mark what is not the main text. A name that
 # merely contains one may describe the article itself, as in "has-sidebar".
-SKIPPED = frozenset("head nav footer aside form button select menu dialog object".split())
+SKIPPED = frozenset("head nav footer aside button select menu dialog object".split())
 SKIPPED_NAMES = frozenset("""ad ads advert adverts advertisement advertising aside banner
     breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
     disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup
-    promo related replies search share sharing sidebar skip social sponsor sponsored subscribe
+    promo related replies share sharing sidebar skip social sponsor sponsored subscribe
     toolbar widget""".split())
+# These are skipped too, unless they hold most of the page's text, as a form around it all does.
+WRAPPERS = frozenset("form search".split())
 # Page headers are left out; a heading inside the article stays.
 HEADERS = frozenset("header masthead topbar".split())
 # Share of a page's text that its content container holds.
@@ -55,13 +60,21 @@ MOST = 0.8
 @dataclass
 class Element:
     tag: str
-    path: str
+    label: str                # the tag with its classes
+    parent: Element | None
     skipped: bool
-    article: Element | None  # the outermost article or main element around it, or itself
-    texts: list[int] = field(default_factory=list)  # blocks inside, for containers
+    article: Element | None   # the outermost article or main element around it, or itself
+    container: Element | None  # the container around it, or itself
+    on_path: bool             # whether its labels from the root are those of the wanted path
+    depth: int
+    start: int                # its first block
+    end: int = 0              # the block after its last
+    loose: bool = False       # has headings, paragraphs or bare text in no smaller container
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, wanted: list[str], start: int
+          ) -> tuple[Element, bool]:
+    """The element that a tag begins, and whether it is a wrapper, skipped unless it is large."""
     names: list[str] = []
     label = tag
     for kind, *values in NAMES.findall(attributes):
@@ -69,34 +82,57 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         names += value.split()
         if kind.lower() == "class" and (general := re.sub(r"\d+", "", value).split()):
             label += "." + ".".join(sorted(general))
-    skipped = (parent.skipped or tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(names)
-               or not parent.article and (tag in HEADERS or not HEADERS.isdisjoint(names)))
+    marked = (tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(names)
+              or not parent.article and (tag in HEADERS or not HEADERS.isdisjoint(names)))
+    wraps = tag in WRAPPERS or not WRAPPERS.isdisjoint(names)
     if tag == "body":  # body classes describe the page, not a part of it
-        skipped = parent.skipped
-    element = Element(tag, f"{parent.path}/{label}", skipped, parent.article)
+        marked = wraps = False
+    depth = parent.depth + 1
+    on_path = parent.on_path and depth <= len(wanted) and wanted[depth - 1] == label
+    element = Element(tag, label, parent, parent.skipped or marked or wraps and tag in INLINE,
+                      parent.article, parent.container, on_path, depth, start)
     if not parent.article and tag in ("article", "main"):
         element.article = element
-    return element
+    if tag in CONTAINERS:
+        element.container = element
+    return element, wraps
 
 
-def page_blocks(html: str) -> tuple[list[str], list[Element]]:
-    """Text blocks of a page in order, and its containers with the blocks inside them."""
-    root = Element("", "", False, None)
-    stack, blocks, parts = [root], [], []
-    containers = [root]
+def page_blocks(html: str, path: str | None = None) -> tuple[list[str], list[Element]]:
+    """Text blocks of a page in order, and its containers.
+
+    The blocks of an element stand in a row, so it keeps the first and last only. Skipped blocks
+    are empty. With a ``path``, the elements on it are marked.
+    """
+    wanted = path.split("/")[1:] if path else []
+    root = Element("", "", None, False, None, None, True, 0, 0)
+    root.container = root
+    stack, open_tags = [root], Counter()
+    blocks: list[str] = []
+    parts: list[str] = []
+    containers, wrappers = [root], []
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            for element in stack:
-                element.texts.append(len(blocks))
+            container = stack[-1].container
+            if container is stack[-1] or any(e.tag in PARAGRAPHS for e in stack[-3:]):
+                container.loose = True
             blocks.append(text)
 
+    def close_from(depth: int) -> None:
+        for element in stack[depth:]:
+            element.end = len(blocks)
+            open_tags[element.tag] -= 1
+        del stack[depth:]
+
     def close(tags: set[str] | frozenset[str], within: frozenset[str]) -> None:
+        if not any(open_tags[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
-                del stack[depth:]
+                close_from(depth)
                 return
             if stack[depth].tag in within:
                 return
@@ -121,40 +157,70 @@ def page_blocks(html: str) -> tuple[list[str], list[Element]]:
         if tag in ITEMS:
             close(ITEMS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         if tag not in VOID:
-            element = _open(tag, match[4], stack[-1])
+            element, wraps = _open(tag, match[4], stack[-1], wanted, len(blocks))
             stack.append(element)
+            open_tags[tag] += 1
             if tag in CONTAINERS:
                 containers.append(element)
+            if wraps:
+                wrappers.append(element)
     if position < len(html) and not stack[-1].skipped:
         parts.append(unescape(html[position:]))
     end_block()
+    close_from(0)
+    _empty_small(blocks, wrappers)
     return blocks, containers
 
 
+def _empty_small(blocks: list[str], wrappers: list[Element]) -> None:
+    """Empty the blocks of all wrappers that hold half of the page's text or less."""
+    ends = [0, *accumulate(map(len, blocks))]
+    done = 0
+    for element in wrappers:  # in page order, so one within an emptied one is done
+        if element.end > done and 2 * (ends[element.end] - ends[element.start]) <= ends[-1]:
+            blocks[element.start:element.end] = [""] * (element.end - element.start)
+            done = element.end
+
+
 def content_path(html: str | None) -> tuple[str, int]:
-    """Path of the smallest container with most of the page's text, and that text's length.
+    """Path of the container with the page's main text, and that text's length.
 
-    A container inside an article or main element stands for that whole element.
+    This is the smallest one with most of the text. One inside an article or main element stands
+    for that whole element. Otherwise it is widened to the container around it as long as that
+    has headings, paragraphs or bare text of its own.
     """
     blocks, containers = page_blocks(html or "")
-    lengths = [len(b) for b in blocks]
-    sizes = [sum(lengths[i] for i in c.texts) for c in containers]
-    fitting = [(size, -order) for order, size in enumerate(sizes) if size >= MOST * sum(lengths)]
-    smallest = containers[-min(fitting)[1]]
-    chosen = smallest.article or smallest
-    return chosen.path, sum(lengths[i] for i in chosen.texts)
+    ends = [0, *accumulate(map(len, blocks))]
+    size = lambda c: ends[c.end] - ends[c.start]
+    fitting = [(size(c), -order) for order, c in enumerate(containers)
+               if size(c) >= MOST * ends[-1]]
+    chosen = containers[-min(fitting)[1]]
+    if chosen.article:
+        chosen = chosen.article
+    else:
+        while chosen.parent and chosen.parent.container.loose:
+            chosen = chosen.parent.container
+    labels, element = [], chosen
+    while element.parent:
+        labels.append(element.label)
+        element = element.parent
+    return "/".join(["", *reversed(labels)]), size(chosen)
 
 
 def text_at(html: str | None, path: str | None) -> str:
     """Blocks of all containers at the path and of the articles around them, one per line."""
-    blocks, containers = page_blocks(html or "")
-
-    def inside(path: str | None) -> set[int]:
-        return {i for c in containers if c.path == path and c.texts
-                for i in (c.article or c).texts}
+    def inside(path: str) -> str:
+        depth = path.count("/")
+        blocks, containers = page_blocks(html or "", path)
+        text, done = [], 0
+        for container in containers:
+            if container.on_path and container.depth == depth:
+                whole = container.article or container
+                text += blocks[max(whole.start, done):whole.end]
+                done = max(done, whole.end)
+        return "\n".join(filter(None, text))
 
-    chosen = inside(path) or inside(content_path(html)[0])
-    return "\n".join(blocks[i] for i in sorted(chosen))
+    return path and inside(path) or inside(content_path(html)[0])
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html"

@@ -17,6 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary for a slower tokenizer that takes any text.
+PATIENT_VOCABULARY = "byte_bpe_50k.json"
 # Tokens of the vocabulary that its file of ranks leaves out.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Bits of a sequence id that number the sequences of one task.
@@ -40,6 +43,21 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
                              special_tokens=SPECIAL_TOKENS)
 
 
+@cache
+def _patient_tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """Ids of a text; a special token that it spells out gets its own id."""
+    try:
+        return load_tokenizer(os.path.join(folder, VOCABULARY)).encode(
+            text, allowed_special="all")
+    except ValueError:  # the split pattern gives up on very long runs of white space
+        return _patient_tokenizer(os.path.join(folder, PATIENT_VOCABULARY)).encode(
+            text, add_special_tokens=False).ids
+
+
 class OpenSequences:
     """Sequences with room left, at most ``limit`` of them."""
 
@@ -85,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_column:
     per piece the id column, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``sequence_id``, ``offset`` and, if asked for, ``ids``.
     NULL texts are empty documents of one token. Repeated rows are packed each. An empty
-    table gives an empty result. ``tokenizer_dir`` holds the vocabulary file and defaults to
+    table gives an empty result. ``tokenizer_dir`` holds the vocabulary files and defaults to
     the workers' TOKENIZER_DIR.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -94,15 +112,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_column:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-        tokenizer = load_tokenizer(os.path.join(folder, VOCABULARY))
         room = OpenSequences(capacity, open_sequences)
         first = TaskContext.get().partitionId() << TASK_SEQUENCES
         for batch in batches:
             owners, pieces = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = tokenizer.encode(text or "", allowed_special="all")
-                ids.append(end_id)
-                ids = np.array(ids, dtype="<u4")
+                ids = np.array([*token_ids(text or "", folder), end_id], dtype="<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 while start < len(ids):
                     owners.append(row)

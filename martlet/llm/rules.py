@@ -7,10 +7,11 @@ sets its own cutoffs, however few documents it has.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.common import put_back, set_aside, stored
@@ -24,7 +25,9 @@ SIGNALS = {"symbols_per_word": 0.05, "repeated_share": 0.1, "duplicate_line_shar
            "chars_per_word": 0.5}
 # Distance from the quartiles, in spreads, beyond which a document fails.
 FENCE = 4.0
-SKETCH_SIZE = 400
+# Relative width of a sketch's buckets, and the value below which all count as zero.
+ACCURACY = 0.01
+LEAST = 1e-6
 
 
 def text_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
@@ -71,18 +74,34 @@ def _signals(found: str) -> dict[str, Column]:
 def group_thresholds(signals: DataFrame, fence: float = FENCE) -> DataFrame:
     """Lowest and highest accepted value of every signal per language and source.
 
-    ``signals`` has ``lang, source`` and the columns named in SIGNALS.
+    ``signals`` has ``lang, source`` and the columns named in SIGNALS. The sketch of a group
+    counts its values in buckets that are ``ACCURACY`` wide relative to the value, so sketches
+    merge by adding counts, and quartiles are the same on every run.
     """
-    sources = stored(signals.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(name, F.lit(SKETCH_SIZE)).alias(name) for name in SIGNALS]),
-        "rule-sketches")
+    step = math.log1p(ACCURACY)
+    bucket = lambda v: F.greatest(F.ceil(F.log(F.greatest(v, F.lit(LEAST))) / step),
+                                  F.lit(int(math.log(LEAST) / step)))
+    counts = (signals.select("lang", "source", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("signal"), bucket(F.col(name)).alias("bucket"))
+        for name in SIGNALS])).alias("s")).groupBy("lang", "source", "s.signal", "s.bucket")
+        .agg(F.count(F.lit(1)).alias("n")))
+    own = Window.partitionBy("lang", "source", "signal")
+    ranked = counts.withColumns({"upto": F.sum("n").over(own.orderBy("bucket")),
+                                 "all": F.sum("n").over(own)})
+
+    def quartile(name: str, share: float) -> Column:
+        found = F.min(F.when((F.col("signal") == name) & (F.col("upto") >= F.col("all") * share),
+                             F.col("bucket")))
+        value = F.exp(found * step)
+        return F.when(value <= LEAST * (1 + ACCURACY), 0.0).otherwise(value)
+
     limits = []
     for name, least in SIGNALS.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         spread = F.greatest(high - low, F.lit(least)) * fence
         limits += [(low - spread).alias(f"{name}_low"), (high + spread).alias(f"{name}_high")]
-    return stored(sources.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                                 *limits), "rule-thresholds")
+    return stored(ranked.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source"))
+                  .agg(*limits), "rule-thresholds")
 
 
 def apply_rules(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",

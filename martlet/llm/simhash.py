@@ -109,8 +109,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     shingle_words: int = 3) -> DataFrame:
     """Fingerprint and group of every document.
 
-    Returns the id column, ``text_hash``, ``fp`` and ``component_id``, the smallest id among
-    the documents that links of at most two bits reach, itself included. Texts without words
+    Returns the id column, ``text_hash``, ``fp``, ``component_id``, the smallest id among the
+    documents that links of at most two bits reach, itself included, and ``component_fp``, the
+    smallest fingerprint among them. The latter tells groups apart that share an id. Texts without words
     share fingerprint 0 and are linked like any other. Repeated rows each give a row; a NULL
     id never names a group unless all its ids are NULL. An empty table gives an empty result.
     """
@@ -124,26 +125,26 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
     # Stored, so that the last join reads both sides plainly and Spark can split a
     # fingerprint that very many copies share.
-    groups = stored(distinct.join(linked.join(lowest, "root").select("fp", "group_id"), "fp",
+    groups = stored(distinct.join(linked.join(lowest, "root").select("fp", "root", "group_id"), "fp",
                                   "left")
-                    .select("fp", F.coalesce("group_id", "first_id").alias("component_id")),
+                    .select("fp", F.coalesce("group_id", "first_id").alias("component_id"),
+                            F.coalesce("root", "fp").alias("component_fp")),
                     "groups")
     return rows.join(groups, "fp").select(F.col("id").alias(id_column), "text_hash", "fp",
-                                          "component_id")
+                                          "component_id", "component_fp")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          shingle_words: int = 3) -> DataFrame:
     """Keep one document of each group: the one with the smallest id.
 
-    Of rows that repeat both id and text one stays. Columns stay as they are.
+    Unrelated documents that share an id all stay. Of rows that repeat both id and text one
+    stays. Columns stay as they are.
     """
     found = near_duplicates(docs, id_column, text_column, shingle_words)
     first = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
                      F.col("text_hash").alias("hash"))
-    # Groups of documents without any id are told apart by their fingerprint.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fp"))]
-    chosen = found.groupBy(*group).agg(F.min(first).alias("_kept")).select("_kept.id", "_kept.hash")
+    chosen = found.groupBy("component_fp").agg(F.min(first).alias("_kept")).select("_kept.id", "_kept.hash")
     rows, (own_id, text) = set_aside(docs, id_column, text_column)
     rows = rows.withColumns({"own_id": F.col(own_id), "own_hash": F.xxhash64(text)})
     kept = rows.join(chosen, F.col("own_id").eqNullSafe(F.col("id"))

@@ -53,13 +53,16 @@ def test_near_links_match_all_pairs_within_two_bits(spark):
 
 def test_near_duplicates_keep_one_document_of_a_group(spark):
     docs = odd_documents(spark)
-    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    rows = simhash.near_duplicates(docs).collect()
+    found = {(r.doc_id, r.component_id) for r in rows}
     assert {(1, 1), (2, 1), (4, 4), (5, 4), (6, 4)} <= found  # copies; NULL, empty and blank
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted(
-        {c for _, c in found if c is not None})
+    assert ids.count(7) == 2  # two texts with nothing in common under one id
+    own = {fp: [r.doc_id for r in rows if r.component_fp == fp and r.doc_id is not None]
+           for fp in {r.component_fp for r in rows}}
+    assert sorted(i for i in ids if i is not None) == sorted(min(g) for g in own.values() if g)
 
 
 def test_fingerprint_of_blocks_equals_one_pass(monkeypatch):

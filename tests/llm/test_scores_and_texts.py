@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
-from martlet.llm import extraction, fingerprints, hosts, ngrams, quality, rules
+from martlet.llm import extraction, fingerprints, hosts, ngrams, packing, quality, rules
 from tests.llm.rows import DOC_COLUMNS, documents, odd_documents, text
 
 
@@ -234,3 +237,45 @@ def test_broken_tags_leave_no_markup():
         html = f"<article><p title='it's' b=\"2 > 1\">One <i>two</i></p><p>three{end}"
         assert extraction.text_at(html, None) == "One two\nthree"
     assert extraction.text_at("<p>1 < 2 and 3 > 2", None) == "1 < 2 and 3 > 2"
+
+
+WORDS = "word " * 60
+
+
+@pytest.mark.parametrize("html, lines", [
+    (f"<body><div class=post><h1>Head</h1><p>lead</p><div class=body><p>{WORDS}</p></div></div>", 3),
+    (f"<body><form><h1>Head</h1><p>{WORDS}</p><form class=search><p>find</p></form></form>", 2),
+    (f"<div class='search'><article><h1>Head</h1><p>{WORDS}</p></article></div>"
+     "<div class=search><p>find</p></div>", 2),
+    (f"<main><p>{WORDS}</p><form><p>Send</p></form></main>", 1)])
+def test_what_holds_the_text_is_kept_and_small_forms_are_not(html, lines):
+    found = extraction.text_at(html, None)
+    assert found.count("\n") + 1 == lines and "find" not in found and "Send" not in found
+
+
+def test_unclosed_tags_are_read_in_good_time():
+    start = time.monotonic()
+    assert extraction.text_at("<div>x" * 16_000 + "</section>" * 16_000, None).count("x") == 16_000
+    assert time.monotonic() - start < 10
+
+
+@pytest.mark.parametrize("run", [" ", "\n"])
+def test_a_million_white_characters_are_packed(spark, run):
+    docs = spark.createDataFrame([(1, run * 1_000_000 + "x")], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.PATIENT_VOCABULARY)
+    want = tokenizers.Tokenizer.from_file(path).encode(run * 1_000_000 + "x",
+                                                       add_special_tokens=False).ids
+    pieces = packing.pack_documents(docs, with_ids=True).orderBy("piece").collect()
+    assert [i for piece in pieces for i in piece.ids] == [*want, 2]
+
+
+def test_thresholds_do_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(4)
+    rows = [("en", "s", *(rng.random() ** 2 for _ in rules.SIGNALS)) for _ in range(20_000)]
+    names = ", ".join(f"{name} double" for name in rules.SIGNALS)
+    table = spark.createDataFrame(rows, f"lang string, source string, {names}")
+    first, again = (rules.group_thresholds(t).collect()
+                    for t in (table, table.repartition(7, "symbols_per_word")))
+    assert first == again and len(first) == 1
+    low, high = np.quantile([r[2] for r in rows], [0.25, 0.75])
+    assert first[0].symbols_per_word_high == pytest.approx(high + 4 * (high - low), rel=0.03)
