@@ -12,6 +12,7 @@ from martlet.functions import (
 )
 from martlet.operators import progress as P
 from martlet.operators import engagement as E
+from martlet.operators import forecast
 from martlet.operators.bursts import activity_bursts, time_on_lessons
 from martlet.operators.keyed import lookup, rows_of_owners
 from martlet.operators.retention import weekly_retention
@@ -239,6 +240,16 @@ def learner_lesson_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         "username", "lesson_id", "lesson_progress"), "lesson_id", "lesson_progress")
 
 
+# The month that the completion forecast is for.
+FORECAST_FROM, FORECAST_UNTIL = dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1)
+
+
+def completion_forecast(spark: SparkSession, data_dir: str, at: dt.datetime = FORECAST_FROM,
+                        until: dt.datetime = FORECAST_UNTIL) -> DataFrame:
+    """Chance of each started lesson to be completed in the coming month."""
+    return forecast.completion_forecast(_activity(spark, data_dir), at, until)
+
+
 def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lesson and counted action: distinct learners who reached that step.
 

@@ -7,9 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from martlet.operators.accounts import unexpired_sessions
 from martlet.operators.export import learner_documents
+from martlet.operators.forecast import completion_forecast
 from martlet.operators.progress import progress_history
 from martlet.operators.retention import weekly_retention
 from martlet.operators.runs import run_failure_causes
@@ -18,6 +24,7 @@ from martlet.plans import account_jobs, mart_jobs, marts, progress_jobs
 from martlet.plans.reference_sql import reference_sql
 from martlet.sources import read_table
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 
 
 def test_build_check_names_the_problem(spark):
@@ -232,3 +239,37 @@ def test_nightly_refresh_counts_every_change(spark, odd_dir, tmp_path):
     found = account_jobs.nightly_state_refresh(spark, odd_dir, output=str(tmp_path / "state"))
     assert_same_rows(found, odd_dir, want)
     assert "password" not in spark.read.parquet(str(tmp_path / "state/quarantine")).columns
+
+
+def test_forecast_beats_counting_events_and_ignores_the_future(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    activity = read_table(spark, data_dir, "activity")
+    start, end = progress_jobs.FORECAST_FROM, progress_jobs.FORECAST_UNTIL
+    chances = {(r.username, r.lesson_id): r.probability
+               for r in progress_jobs.completion_forecast(spark, data_dir).collect()}
+    rows = activity.select("username", "lesson_id", "ts", "action", "seq").distinct().collect()
+    pair = lambda r: (r.username, r.lesson_id)
+    before = Counter(pair(r) for r in rows if r.ts < start)
+    done = {pair(r) for r in rows if r.ts < start and r.action == "lesson_completed"}
+    later = {pair(r) for r in rows if start <= r.ts < end and r.action == "lesson_completed"}
+    assert set(chances) == set(before) - done
+
+    def wins(score):
+        """Share of couples of a completed and an open lesson that the score orders rightly."""
+        good = [score[p] for p in chances if p in later]
+        poor = [score[p] for p in chances if p not in later]
+        return sum((g > p) + (g == p) / 2 for g in good for p in poor) / len(good) / len(poor)
+
+    assert wins(chances) >= wins(before)
+    share = len(later & set(chances)) / len(chances)
+    assert share / 2 < sum(chances.values()) / len(chances) < 2 * share
+    past = completion_forecast(activity.where(F.col("ts") < start), start, end)
+    assert {pair(r): r.probability for r in past.collect()} == pytest.approx(chances)
+
+
+def test_forecast_without_completions_to_learn_from(spark):
+    rows = [("ada", "l1", 1, dt.datetime(2026, 4, 2), "query_executed")]
+    activity = spark.createDataFrame(
+        rows, "username string, lesson_id string, seq long, ts timestamp_ntz, action string")
+    found = completion_forecast(activity, dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1))
+    assert [tuple(r) for r in found.collect()] == [("ada", "l1", 0.5)]
