@@ -1,7 +1,8 @@
 """Quality score by nearest-neighbour voting in a latent-semantic space.
 
-Terms are three-character patterns of a text's shape (letters, digits, white space and each
-kind of punctuation) and words that repeat the one before. A bounded sample of labelled
+Terms are words, three-character patterns of a text's shape (letters, digits, white space and each
+kind of punctuation) and words that repeat the one before. All terms count: words and patterns are
+hashed into columns of their own, and a column's terms share its weight. A bounded sample of labelled
 documents gives the term weights, a truncated singular value decomposition and the labelled
 vectors, which are broadcast. Every document is then compared with all of them, in blocks of
 exact cosine products, and its nearest neighbours vote with a power of their similarity.
@@ -9,6 +10,8 @@ exact cosine products, and its nearest neighbours vote with a power of their sim
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 from operator import eq
 
@@ -21,7 +24,10 @@ from martlet.llm.common import put_back, set_aside
 
 # Most labelled documents that are fitted and broadcast.
 SAMPLE_ROWS = 6000
-MAX_TERMS = 2048
+PATTERN_COLUMNS = 2048
+WORD_COLUMNS = 2048
+# Weight of words beside patterns. Words tell topics apart too, which are no sign of quality.
+WORD_WEIGHT = 0.5
 DIMENSIONS = 64
 NEIGHBOURS = 15
 # Votes are similarities to this power, so that a rare kind of document is not outvoted by many
@@ -54,19 +60,27 @@ def _character_kinds() -> np.ndarray:
 
 KINDS = _character_kinds()
 N_KINDS = int(KINDS.max()) + 1
-REPEATED_WORD = N_KINDS ** 3
-ALL_TERMS = REPEATED_WORD + 1
+PATTERNS = N_KINDS ** 3
+# Column of each pattern, then of words, then of repeated words.
+PATTERN_COLUMN = np.arange(PATTERNS) * 2_654_435_761 % (1 << 32) * PATTERN_COLUMNS >> 32
+REPEATED_WORD = PATTERN_COLUMNS + WORD_COLUMNS
+COLUMNS = REPEATED_WORD + 1
 
 
 def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Terms of a whole text in ascending order, and how often each occurs."""
+    """Columns of a whole text's terms in ascending order, and how many terms each has."""
     text = text or b""
-    total = np.zeros(ALL_TERMS, dtype=np.int64)
+    patterns_seen = np.zeros(PATTERNS, dtype=np.int64)
     for start in range(0, max(len(text) - 2, 0), BLOCK_CHARS):
         kinds = KINDS[np.frombuffer(text[start:start + BLOCK_CHARS + 2], dtype=np.uint8)]
         patterns = (kinds[:-2] * N_KINDS + kinds[1:-1]) * N_KINDS + kinds[2:]
-        total += np.bincount(patterns, minlength=ALL_TERMS)
-    words = text.split()
+        patterns_seen += np.bincount(patterns, minlength=PATTERNS)
+    total = np.zeros(COLUMNS, dtype=np.int64)
+    used = np.flatnonzero(patterns_seen)
+    np.add.at(total, PATTERN_COLUMN[used], patterns_seen[used])
+    words = text.lower().split()
+    for word, count in Counter(words).items():
+        total[PATTERN_COLUMNS + zlib.crc32(word) % WORD_COLUMNS] += count
     total[REPEATED_WORD] = sum(map(eq, words, words[1:]))
     terms = np.flatnonzero(total)
     return terms, total[terms]
@@ -76,7 +90,6 @@ def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
 class NeighbourModel:
     """Term weights, latent axes and the labelled vectors."""
 
-    columns: np.ndarray   # column of each term, or -1
     weights: np.ndarray   # inverse document frequency of each column
     axes: np.ndarray      # columns by dimensions
     vectors: np.ndarray   # labelled documents by dimensions, unit length
@@ -86,9 +99,8 @@ class NeighbourModel:
     def rows(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Weighted term rows of unit length."""
         out = np.zeros((len(counted), len(self.weights)), dtype=np.float32)
-        for row, (terms, counts) in zip(out, counted):
-            at = self.columns[terms]
-            row[at[at >= 0]] = np.log1p(counts[at >= 0])
+        for row, (columns, counts) in zip(out, counted):
+            row[columns] = np.log1p(counts)
         return _unit(out * self.weights)
 
     def scores(self, texts: list[bytes | None], neighbours: int) -> np.ndarray:
@@ -112,24 +124,31 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)
 
 
+def _latent_axes(rows: np.ndarray) -> np.ndarray:
+    """The main right singular vectors, by repeated multiplication of a fixed random start."""
+    size = min(DIMENSIONS, *rows.shape)
+    found = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * size))
+    for _ in range(8):
+        found, _ = np.linalg.qr(rows.T @ (rows @ found))
+    _, _, turned = np.linalg.svd(rows @ found, full_matrices=False)
+    return np.ascontiguousarray((found @ turned.T)[:, :size], dtype=np.float32)
+
+
 def fit(counted: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> NeighbourModel:
-    """Fit the latent space on labelled documents; at most MAX_TERMS common terms count."""
-    in_docs = np.zeros(ALL_TERMS, dtype=np.int64)
-    for terms, _ in counted:
-        in_docs[terms] += 1
-    common = np.argsort(-in_docs, kind="stable")[:MAX_TERMS]
-    common = np.sort(common[in_docs[common] > 0])
-    columns = np.full(ALL_TERMS, -1)
-    columns[common] = np.arange(len(common))
-    weights = (np.log((1 + len(labels)) / (1 + in_docs[common])) + 1).astype(np.float32)
+    """Fit the latent space on labelled documents."""
+    in_docs = np.zeros(COLUMNS, dtype=np.int64)
+    for columns, _ in counted:
+        in_docs[columns] += 1
+    weights = (np.log((1 + len(labels)) / (1 + in_docs)) + 1).astype(np.float32)
+    weights[PATTERN_COLUMNS:REPEATED_WORD] *= WORD_WEIGHT
     known = np.array(labels, dtype=float)
-    model = NeighbourModel(columns, weights, np.zeros((len(common), 0), np.float32),
+    model = NeighbourModel(weights, np.zeros((COLUMNS, 0), np.float32),
                            np.zeros((len(labels), 0), np.float32), known,
                            float(known.mean()) if len(known) else 0.5)
-    rows = model.rows(counted)
-    _, axes = np.linalg.eigh(rows.T @ rows)  # the right singular vectors, smallest first
-    model.axes = np.ascontiguousarray(axes[:, ::-1][:, :DIMENSIONS], dtype=np.float32)
-    model.vectors = _unit(rows @ model.axes)
+    if len(labels):
+        rows = model.rows(counted)
+        model.axes = _latent_axes(rows)
+        model.vectors = _unit(rows @ model.axes)
     return model
 
 

@@ -279,3 +279,15 @@ def test_thresholds_do_not_depend_on_the_order_of_rows(spark):
     assert first == again and len(first) == 1
     low, high = np.quantile([r[2] for r in rows], [0.25, 0.75])
     assert first[0].symbols_per_word_high == pytest.approx(high + 4 * (high - low), rel=0.03)
+
+
+def test_quality_tells_vocabularies_apart(spark):
+    rng = random.Random(8)
+    words = [["buy", "cheap", "pills", "now", "win", "deal"], ["the", "grand", "hotel", "was", "old",
+                                                               "too"]]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=40))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    scores = model.scores([t.encode() for _, t in rows[100:]], quality.NEIGHBOURS)
+    assert all((score > 0.5) == (i % 2 == 1) for (i, _), score in zip(rows[100:], scores))
