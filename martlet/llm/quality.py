@@ -101,7 +101,10 @@ class NeighbourModel:
         out = np.zeros((len(counted), len(self.weights)), dtype=np.float32)
         for row, (columns, counts) in zip(out, counted):
             row[columns] = np.log1p(counts)
-        return _unit(out * self.weights)
+        out *= self.weights
+        length = np.linalg.norm(out, axis=1, keepdims=True)
+        out /= np.where(length > 0, length, 1)
+        return out
 
     def scores(self, texts: list[bytes | None], neighbours: int) -> np.ndarray:
         """Share of the nearest neighbours' votes that falls on label 1."""
