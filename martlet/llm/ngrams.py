@@ -1,28 +1,27 @@
 """Interpolated modified Kneser-Ney language model over runs of three words.
 
-A word's probability after the two words before it falls back on that after one word, and this
-on the number of different words that it follows.
-
-Counting runs in Spark. Tasks turn texts into 64-bit word hashes and count the pairs of a
-chunk; the counts meet in parts, by the hash of the pair's first word, or of the whole pair
-for the few most frequent first words. Each part writes its pairs as sorted hash arrays to the
-shared folder. A second shuffle gathers what every word has as a follower and as a context.
-Runs of three words are counted likewise, by the hash of their first two words.
-Workers map these files into memory to score texts, so the model may exceed any worker's
-memory and all workers of a machine share one copy.
+A word's probability after the two words before it falls back on the number of different words
+before the last two, and this on the number of different words before the last.
+
+Counting runs in Spark. Words are counted first and numbered by their place in sorted hash
+arrays. Runs of three words then meet in parts by their middle word, so that one part sees all
+that precedes and all that follows it. The runs of frequent words are spread over all parts, and
+a second, much smaller shuffle adds up what they have in common. Every part is written to the
+shared folder as sorted hash arrays. Workers map these files into memory to score texts, so the
+model may exceed any worker's memory and all workers of a machine share one copy.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cache
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -30,43 +29,98 @@ from pyspark.sql import functions as F
 
 from martlet.session import scratch_path
 
-# Tokens that a task counts at once, and tokens that are scored at once.
-COUNT_TOKENS = 4_000_000
-SCORE_TOKENS = 500_000
-# Words with this share of all tokens have their pairs spread over all parts.
-FREQUENT = 0.001
-# Ends a text; as a first word it stands for the start of the next.
-END = b"\n"
-PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# What the word table holds: tokens, different first words before it, tokens after it, and
-# followers seen once, twice and more often.
-FIELDS = ("tokens", "contexts", "after", "once", "twice", "more")
-# What the tables of two preceding words hold: "common" those of two frequent words, whose runs
-# are spread over all parts, and "contexts" all others.
+# Bytes of text that a task counts at once, and that it scores at once.
+COUNT_BYTES = 24_000_000
+SCORE_BYTES = 4_000_000
+# Bytes of text whose runs make up one part of the model.
+PART_BYTES = 32_000_000
+# Words with more tokens than this for each byte of text are frequent; at most 3,000 can be.
+FREQUENT = 1 / 6000
+# Ends a text, and stands before its first word.
+END = b""
+# Distinct words of a block up to which three of them fit into one 64-bit number.
+PACKED_WORDS = 1 << 21
+# What follows a word or a pair: all counts, and how many of them are one, two or higher.
 FOLLOWERS = ("after", "once", "twice", "more")
-WIDTHS = {"words": len(FIELDS), "contexts": len(FOLLOWERS), "common": len(FOLLOWERS)}
+# Stored in a byte in place of a value that needs more room.
+ESCAPE = 255
+CONTEXTS, PAIRS, WORDS, TOTALS = range(4)
 
 
-def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, and the number of tokens of each text (its end is one)."""
-    words: list[bytes] = []
-    lengths = []
-    for text in texts:
-        own = (text or b"").lower().split()
-        words += own
-        words.append(END)
-        lengths.append(len(own) + 1)
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)),
-            np.array(lengths, dtype=np.int64))
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Index of every token among the distinct ones, these, and each text's number of tokens.
 
-
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first * PAIR_FACTOR + second
+    Tokens are the words of a text, A to Z in lower case, and its end.
+    """
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    ended = pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(plain, "", " "))
+    lists = pc.ascii_split_whitespace(ended)
+    tokens = lists.flatten().dictionary_encode()
+    return (tokens.indices.to_numpy(), tokens.dictionary.cast(pa.binary()).to_pylist(),
+            pc.list_value_length(lists).to_numpy().astype(np.int64))
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit key for two numbers; keys can be mixed again."""
+    key = (first * np.uint64(0x9E3779B97F4A7C15)) ^ second
+    key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return key ^ (key >> np.uint64(32))
+
+
+def _before(tokens: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two tokens before each one; ends stand before a text's first word."""
+    last = np.concatenate([[end], tokens[:-1]]).astype(tokens.dtype)
+    earlier = np.concatenate([[end], last[:-1]]).astype(tokens.dtype)
+    return np.where(last == end, last, earlier), last
+
+
+def _blocks(texts: Iterator[pa.Array], most: int) -> Iterator[pa.Array]:
+    """The same texts, in arrays of about ``most`` bytes."""
+    held, size = [], 0
+    for array in texts:
+        lengths = pc.fill_null(pc.binary_length(array), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths.astype(np.int64) + 1)])
+        start = 0
+        while start < len(array):
+            stop = min(int(np.searchsorted(ends, ends[start] + most - size)), len(array))
+            held.append(array[start:stop])
+            size += ends[stop] - ends[start]
+            start = stop
+            if size >= most:
+                yield pa.concat_arrays(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def distinct_runs(tokens: np.ndarray, end: int, words: int) -> tuple[np.ndarray, ...]:
+    """Distinct runs of three tokens by their middle one: first, middle, last and count."""
+    first, middle = _before(tokens, end)
+    if words <= PACKED_WORDS:
+        bits, mask = np.uint64(21), np.uint64(PACKED_WORDS - 1)
+        runs = middle.astype(np.uint64)
+        for part in (first, tokens):
+            runs = (runs << bits) | part.astype(np.uint64)
+        runs, counts = np.unique(runs, return_counts=True)
+        return (runs >> bits) & mask, runs >> (bits + bits), runs & mask, counts
+    order = np.lexsort((tokens, first, middle))
+    runs = np.stack([first[order], middle[order], tokens[order]])
+    starts = np.flatnonzero(np.concatenate([[True], (runs[:, 1:] != runs[:, :-1]).any(axis=0)]))
+    return *runs[:, starts], np.diff(np.append(starts, len(tokens)))
 
 
-def _previous(tokens: np.ndarray) -> np.ndarray:
-    start = np.array([xxhash.xxh3_64_intdigest(END)], dtype=np.uint64)
-    return np.concatenate([start, tokens[:-1]])
+def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each distinct key stands first, in the order of keys, and the sums of its values."""
+    if not len(keys):
+        return np.zeros(0, np.int64), *values
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return order[starts], *(np.add.reduceat(v[order], starts) for v in values)
 
 
 def _followers(counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -74,263 +128,326 @@ def _followers(counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return counts, *(found.astype(np.int64) for found in (counts == 1, counts == 2, counts > 2))
 
 
-def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, and the sum of each value over equal keys."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], *(np.add.reduceat(v[order], starts) for v in values)
+def _exact(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+
+
+def _packed(kind: int, parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One compressed row for each part, with its share of the columns."""
+    order = np.argsort(parts, kind="stable")
+    parts = parts[order]
+    edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])) if len(parts) else []
+    table = pa.record_batch([pa.array(c[order]) for c in columns],
+                            [str(i) for i in range(len(columns))])
+    rows = []
+    for start, stop in zip(edges, [*edges[1:], len(parts)]):
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, table.schema, options=options) as out:
+            out.write_batch(table.slice(start, stop - start))
+        rows.append(sink.getvalue().to_pybytes())
+    return pa.record_batch([pa.array(parts[edges] if len(parts) else [], pa.int32()),
+                            pa.array([kind] * len(rows), pa.int32()), pa.array(rows, pa.binary())],
+                           ["part", "kind", "data"])
+
+
+PACKED = "part int, kind int, data binary"
+
+
+def _unpacked(table: pa.Table, kind: int, width: int) -> list[np.ndarray]:
+    """The columns of all rows of a kind."""
+    rows = table.filter(pc.equal(table["kind"], kind))["data"]
+    found = [pa.ipc.open_stream(row.as_buffer()).read_all() for row in rows]
+    if not found:
+        return [np.zeros(0, np.int64)] * width
+    whole = pa.concat_tables(found)
+    return [column.to_numpy() for column in whole.columns]
 
 
 @dataclass(frozen=True)
-class Parts:
-    """Where the pairs and words of a model are kept."""
+class Store:
+    """Where the arrays of a model are; the leading bits of a hash name its part."""
 
     folder: str
-    bits: int                   # the leading bits of a hash name its part
-    frequent: tuple[int, ...]   # hashes of first words whose pairs are spread
+    bits: int
 
-    def of_words(self, words: np.ndarray) -> np.ndarray:
-        return (words >> np.uint64(64 - self.bits)).astype(np.int64)
+    def part(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - self.bits)).astype(np.int32)
 
-    def of_pairs(self, first: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        spread = np.isin(first, np.array(self.frequent, dtype=np.uint64))
-        return self.of_words(np.where(spread, keys, first))
+    def path(self, name: str, part: int) -> str:
+        return os.path.join(self.folder, f"{name}-{part:06d}.npy")
 
-    def contexts(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the two words before each token, and whether both are frequent.
+    def save(self, name: str, part: int, values: np.ndarray) -> None:
+        """Write a file whole or not at all; a repeated task writes the same again.
 
-        Before a text's first word stand two ends.
+        Numbers take the least room that holds them all.
         """
-        end = _previous(tokens[:1])
-        last = _previous(tokens)
-        earlier = np.where(last == end, end, _previous(last))
-        often = np.append(np.array(self.frequent, dtype=np.uint64), end)
-        return _pair_keys(earlier, last), np.isin(earlier, often) & np.isin(last, often)
+        task = TaskContext.get()
+        draft = f"{self.path(name, part)}.{task.taskAttemptId() if task else 0}"
+        with open(draft, "wb") as out:
+            np.save(out, values.astype(np.min_scalar_type(int(values.max(initial=0)))))
+        os.replace(draft, self.path(name, part))
 
-    def of_runs(self, contexts: np.ndarray, keys: np.ndarray, common: np.ndarray) -> np.ndarray:
-        return self.of_words(np.where(common, keys, contexts))
+    def _slots(self, keys: np.ndarray, bits: int) -> np.ndarray:
+        """The bits of each key after those that name its part."""
+        return (keys << np.uint64(self.bits)) >> np.uint64(64 - bits)
 
-    def path(self, kind: str, part: int) -> str:
-        return os.path.join(self.folder, f"{kind}-{part:06d}.npy")
+    def save_table(self, name: str, part: int, keys: np.ndarray, small: np.ndarray,
+                   *values: np.ndarray) -> None:
+        """Write sorted keys with one byte each, and in full the values that need more.
 
-    def save(self, kind: str, part: int, values: np.ndarray) -> None:
-        """Write a file whole or not at all; a repeated task writes the same again."""
-        task = TaskContext.get()
-        draft = f"{self.path(kind, part)}.{task.taskAttemptId() if task else 0}"
-        with open(draft, "wb") as out:
-            np.save(out, values)
-        os.replace(draft, self.path(kind, part))
-
-    def save_counts(self, kind: str, part: int, counts: np.ndarray) -> None:
-        """Write counts as the smallest numbers that hold them all, of up to 64 bits."""
-        self.save(kind, part, counts.astype(np.min_scalar_type(counts.max(initial=0))))
-
-    def find(self, kind: str, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Stored values of the keys; zeros for those that are absent."""
-        order = np.lexsort((keys, parts))
-        sorted_parts, sorted_keys, found = parts[order], keys[order], None
-        edges = np.flatnonzero(np.concatenate([[True], sorted_parts[1:] != sorted_parts[:-1]]))
-        for start, end in zip(edges, [*edges[1:], len(keys)]):
-            known, values = _mapped(self, kind, int(sorted_parts[start]))
-            if found is None:
-                found = np.zeros((len(keys), *values.shape[1:]), dtype=np.uint64)
-            if len(known):
-                wanted = sorted_keys[start:end]
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                hit = known[at] == wanted
-                found[order[start:end][hit]] = values[at[hit]]
+        A key keeps its last 32 bits; the bits after its part lead to its slot of about four.
+        """
+        bits = max(1, len(keys).bit_length() - 2)
+        slots = self._slots(keys, bits)
+        order = np.argsort((slots << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF)))
+        small = small[order].astype(np.uint8)
+        wide = np.flatnonzero(small == ESCAPE)
+        self.save(f"{name}-slots", part, np.concatenate(
+            [[0], np.cumsum(np.bincount(slots.astype(np.int64), minlength=1 << bits))]))
+        for label, array in (("keys", keys[order].astype(np.uint32)), ("small", small),
+                             ("wide", wide)):
+            self.save(f"{name}-{label}", part, array)
+        self.save(f"{name}-values", part, np.stack([v[order[wide]] for v in values], axis=1))
+
+    def find(self, name: str, parts: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        """Stored values of the keys, one row each; zeros for those that are absent."""
+        found = np.zeros((len(keys), width))
+        for part, rows in _by_part(parts):
+            files = [_mapped(self.path(f"{name}-{label}", part))
+                     for label in ("slots", "keys", "small", "wide", "values")]
+            if files[0] is None or not len(files[1]):
+                continue
+            slots, known, small, wide, values = files
+            asked = keys[rows]
+            at = self._slots(asked, (len(slots) - 1).bit_length() - 1).astype(np.int64)
+            low, high = slots[at].astype(np.int64), slots[at + 1].astype(np.int64)
+            asked, stop = asked.astype(np.uint32), high
+            for _ in range(int((high - low).max()).bit_length()):
+                middle = np.minimum((low + high) >> 1, len(known) - 1)
+                less = (known[middle] < asked) & (low < high)
+                low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+            at = np.minimum(low, len(known) - 1)
+            hit = np.flatnonzero((low < stop) & (known[at] == asked))
+            rows, at = rows[hit], at[hit]
+            code = small[at]
+            found[rows] = _decoded(code, width)
+            large = code == ESCAPE
+            found[rows[large]] = values[np.searchsorted(wide, at[large])]
         return found
 
 
+def _small_counts(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, ESCAPE)
+
+
+def _small_followers(after: np.ndarray, once: np.ndarray, twice: np.ndarray, more: np.ndarray
+                     ) -> np.ndarray:
+    """FOLLOWERS in a byte, if none was seen more than twice and few were seen."""
+    return np.where((more == 0) & (once < 16) & (twice < 15), once + 16 * twice, ESCAPE)
+
+
+def _decoded(code: np.ndarray, width: int) -> np.ndarray:
+    if width == 1:
+        return code[:, None]
+    once, twice = code & 15, code >> 4
+    return np.stack([once + 2 * twice, once, twice, np.zeros_like(once)], axis=1)
+
+
+def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part and the rows that belong to it."""
+    if len(parts):
+        order = np.argsort(parts.astype(np.min_scalar_type(int(parts.max()))), kind="stable")
+        edges = np.flatnonzero(np.diff(parts[order])) + 1
+        for rows in np.split(order, edges):
+            yield int(parts[rows[0]]), rows
+
+
 @cache
-def _mapped(parts: Parts, kind: str, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and values of one part, mapped from the shared folder."""
-    path = parts.path(f"{kind}-keys", part)
-    if not os.path.exists(path):  # no key fell into this part
-        return np.zeros(0, np.uint64), np.zeros((0, WIDTHS[kind]) if kind in WIDTHS else 0,
-                                                np.uint64)
-    return np.load(path, mmap_mode="r"), np.load(parts.path(f"{kind}-values", part),
-                                                 mmap_mode="r")
+def _mapped(path: str) -> np.ndarray | None:
+    """An array of the shared folder, mapped into memory; None if its part is empty."""
+    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Numbers of all words: places in the sorted hash arrays, one part after the other."""
+
+    store: Store
+    starts: np.ndarray      # number of the first word of each part, and of all words
+    frequent: np.ndarray    # numbers of frequent words and of the end, in order
+    tokens: int
+
+    @property
+    def size(self) -> int:
+        return int(self.starts[-1])
+
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number and count of each word; unknown ones have the number after the last."""
+        hashes = _hashes(words)
+        numbers, counts = np.full(len(words), self.size, np.uint64), np.zeros(len(words), np.int64)
+        for part, rows in _by_part(self.store.part(hashes)):
+            known = _mapped(self.store.path("word-hashes", part))
+            if known is not None:
+                at = np.minimum(np.searchsorted(known, hashes[rows]), len(known) - 1)
+                hit = known[at] == hashes[rows]
+                numbers[rows[hit]] = self.starts[part] + at[hit]
+                counts[rows[hit]] = _mapped(self.store.path("word-counts", part))[at[hit]]
+        return numbers, counts
+
+    def part(self, numbers: np.ndarray) -> np.ndarray:
+        return (np.searchsorted(self.starts[:-1], numbers.astype(np.int64), "right") - 1
+                ).astype(np.int32)
+
+    def often(self, numbers: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.zeros(len(numbers), bool)
+        at = np.minimum(np.searchsorted(self.frequent, numbers), len(self.frequent) - 1)
+        return self.frequent[at] == numbers
+
+    def places(self, first: np.ndarray, middle: np.ndarray, context: np.ndarray,
+               run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part of each run, and whether its first two words are both frequent.
+
+        The middle word decides; if it is frequent the first two do, and if both are, all three.
+        """
+        often = self.often(middle)
+        common = often & self.often(first)
+        alone = _mixed(middle, np.uint64(0))
+        return self.store.part(np.where(common, run, np.where(often, context, alone))), common
 
-def _frequent_words(texts: DataFrame) -> tuple[int, ...]:
-    """Hashes of words with at least FREQUENT of all tokens.
 
-    Such a word has that share in one task at least, so each task names few candidates.
-    """
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        total = 0
-        for batch in batches:
-            words = b" ".join(t or b"" for t in batch.column(0).to_pylist()).lower().split()
-            total += len(words)
-            seen.update(words)
-            if len(seen) > 1_000_000:  # keep every word that can still reach the share
-                seen = Counter({w: n for w, n in seen.items() if n > 1})
-        often = [(w, n) for w, n in seen.items() if n >= FREQUENT * total]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([w for w, _ in often], pa.binary()), pa.array([n for _, n in often],
-                                                                    pa.int64()),
-             pa.array([0] * len(often), pa.int64())], ["word", "n", "total"])
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.binary()), pa.array([0], pa.int64()),
-                                          pa.array([total], pa.int64())], ["word", "n", "total"])
-
-    found = (texts.mapInArrow(candidates, "word binary, n long, total long").groupBy("word")
-             .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    rows = found.orderBy(F.col("word").isNotNull(), F.desc("n")).limit(1 + int(1 / FREQUENT)
-                                                                       ).collect()
-    total = sum(r.total for r in rows)
-    return tuple(sorted(xxhash.xxh3_64_intdigest(bytes(r.word)) for r in rows
-                        if r.word is not None and r.n >= FREQUENT * total))
-
-
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
-def _lists(parts: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """One row per part, with the values of each column as lists; parts are in order."""
-    edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
-    offsets = pa.array(np.append(edges, len(parts)), type=pa.int32())
-    return [pa.array(parts[edges], type=pa.int32())] + [
-        pa.ListArray.from_arrays(offsets, _signed(c) if c.dtype == np.uint64 else pa.array(c))
-        for c in columns]
-
-
-def _flat(table: pa.Table, name: str, kind=np.int64) -> np.ndarray:
-    return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False
-                                                                  ).astype(kind, copy=False)
-
-
-def _count_runs(parts: Parts):
-    def count(tokens: np.ndarray) -> pa.RecordBatch:
-        contexts, common = parts.contexts(tokens)
-        keys = _pair_keys(contexts, tokens)
-        keys, at, counts = np.unique(keys, return_index=True, return_counts=True)
-        contexts, common = contexts[at], common[at]
-        part = parts.of_runs(contexts, keys, common)
-        order = np.lexsort((contexts, part))
-        return pa.RecordBatch.from_arrays(
-            _lists(part[order], contexts[order], keys[order], counts[order].astype(np.int32),
-                   common[order]), ["part", "context", "key", "n", "common"])
-
-    return _in_chunks(count)
-
-
-def _merge_runs(parts: Parts):
-    def merge(table: pa.Table) -> pa.Table:
-        keys = _flat(table, "key").view(np.uint64)
-        _, at = np.unique(keys, return_index=True)
-        keys, counts = _sums(keys, _flat(table, "n"))
-        contexts = _flat(table, "context").view(np.uint64)[at]
-        common = _flat(table, "common", bool)[at]
-        part = table.column("part")[0].as_py()
-        parts.save("runs-keys", part, keys)
-        parts.save_counts("runs-values", part, counts)
-        if not common.all():
-            own, *fields = _sums(contexts[~common], *_followers(counts[~common]))
-            parts.save("contexts-keys", part, own)
-            parts.save_counts("contexts-values", part, np.stack(fields, axis=1))
-        # An empty context comes first, so that each part has a row for its totals.
-        shared, *fields = _sums(np.append(contexts[common], np.uint64(0)),
-                                *(np.append(f, 0) for f in _followers(counts[common])))
-        rows = _lists(parts.of_words(shared), shared, *fields)
-        exact = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        exact = pa.array([exact] + [[0] * 4] * (len(rows[0]) - 1), pa.list_(pa.int64()))
-        return pa.Table.from_arrays([*rows, exact], ["part", "context", *FOLLOWERS, "exact"])
+def _count_words(store: Store):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _blocks((b.column(0) for b in batches), COUNT_BYTES):
+            tokens, words, _ = tokenize(texts)
+            hashes = _hashes(words)
+            order = np.argsort(hashes)
+            counts = np.bincount(tokens, minlength=len(words))
+            yield _packed(WORDS, store.part(hashes[order]), hashes[order], counts[order])
 
-    return merge
+    return count
 
 
-def _merge_common(parts: Parts):
+def _merge_words(store: Store, frequent: float):
     def merge(table: pa.Table) -> pa.Table:
-        contexts, *fields = _sums(_flat(table, "context").view(np.uint64),
-                                  *(_flat(table, name) for name in FOLLOWERS))
-        part = table.column("part")[0].as_py()
-        parts.save("common-keys", part, contexts)
-        parts.save_counts("common-values", part, np.stack(fields, axis=1))
-        exact = _flat(table, "exact").reshape(-1, 4).sum(axis=0)
-        return pa.Table.from_arrays([pa.array([int(n)], pa.int64()) for n in exact], RUN_TOTALS)
+        part = table["part"][0].as_py()
+        hashes, counts = _unpacked(table, WORDS, 2)
+        at, counts = _sums(hashes, counts)
+        hashes = hashes[at]
+        store.save("word-hashes", part, hashes)
+        store.save("word-counts", part, counts)
+        often = np.flatnonzero((counts > frequent) | (hashes == _hashes([END])[0]))
+        return pa.table({"part": pa.array([part], pa.int32()), "words": [len(counts)],
+                         "tokens": [int(counts.sum())],
+                         "often": pa.array([often.tolist()], pa.list_(pa.int64()))})
 
     return merge
 
 
-def _count_pairs(parts: Parts):
-    def count(tokens: np.ndarray) -> pa.RecordBatch:
-        first = _previous(tokens)
-        keys = _pair_keys(first, tokens)
-        _, at, counts = np.unique(keys, return_index=True, return_counts=True)
-        first, second, keys = first[at], tokens[at], keys[at]
-        part = parts.of_pairs(first, keys)
-        order = np.lexsort((first, part))
-        return pa.RecordBatch.from_arrays(
-            _lists(part[order], first[order], second[order], counts[order].astype(np.int32)),
-            ["part", "first", "second", "n"])
-
-    return _in_chunks(count)
-
-
-def _in_chunks(count: Callable[[np.ndarray], pa.RecordBatch]):
-    """Apply ``count`` to the tokens of about COUNT_TOKENS at once, of whole texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for start in range(0, len(texts), 1000):
-                held.append(token_hashes(texts[start:start + 1000])[0])
-                size += len(held[-1])
-                if size >= COUNT_TOKENS:
-                    yield count(np.concatenate(held))
-                    held, size = [], 0
-        if size:
-            yield count(np.concatenate(held))
-
-    return run
-
-
-def _merge_pairs(parts: Parts):
+def _count_runs(vocabulary: Vocabulary):
+    kind = np.min_scalar_type(vocabulary.size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _blocks((b.column(0) for b in batches), COUNT_BYTES):
+            tokens, words, _ = tokenize(texts)
+            numbers, _ = vocabulary.numbers(words)
+            order = np.argsort(numbers)  # neighbours in order are packed more tightly
+            rank = np.empty(len(words), np.int32)
+            rank[order] = np.arange(len(words), dtype=np.int32)
+            *runs, counts = distinct_runs(rank[tokens], rank[words.index(END)], len(words))
+            first, middle, last = (numbers[order][r.astype(np.int64)] for r in runs)
+            context = _mixed(first, middle)
+            parts, _ = vocabulary.places(first, middle, context, _mixed(context, last))
+            yield _packed(0, parts, *(r.astype(kind) for r in (first, middle, last)), counts)
+
+    return count
+
+
+def _merge_runs(vocabulary: Vocabulary, end: int):
+    store = vocabulary.store
+
     def merge(table: pa.Table) -> pa.Table:
-        first, second = (_flat(table, c).view(np.uint64) for c in ("first", "second"))
-        keys = _pair_keys(first, second)
-        _, at = np.unique(keys, return_index=True)
-        keys, counts = _sums(keys, _flat(table, "n"))
-        first, second = first[at], second[at]
-        part = table.column("part")[0].as_py()
-        parts.save("pairs-keys", part, keys)
-        parts.save_counts("pairs-values", part, counts)
-        none, one = np.zeros_like(counts), np.ones_like(counts)
-        words, *fields = _sums(
-            np.concatenate([second, first]),
-            np.concatenate([counts, none]), np.concatenate([one, none]),
-            np.concatenate([none, counts]), np.concatenate([none, counts == 1]),
-            np.concatenate([none, counts == 2]), np.concatenate([none, counts > 2]))
-        rows = _lists(parts.of_words(words), words, *(f.astype(np.int64) for f in fields))
-        exact = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-        exact = pa.array([exact] + [[0] * 4] * (len(rows[0]) - 1), pa.list_(pa.int64()))
-        return pa.Table.from_arrays([*rows, exact], ["part", "word", *FIELDS, "exact"])
+        part = table["part"][0].as_py()
+        first, middle, last, counts = _unpacked(table, 0, 4)
+        first, middle, last = (c.astype(np.uint64) for c in (first, middle, last))
+        context = _mixed(first, middle)
+        keys = _mixed(context, last)
+        at, counts = _sums(keys, counts)
+        first, middle, last, context, keys = (c[at] for c in (first, middle, last, context, keys))
+        store.save_table("runs", part, keys, _small_counts(counts), counts)
+        totals = [_exact(counts)]
+        # What follows the first two words.
+        common = vocabulary.often(middle) & vocabulary.often(first)
+        at, *fields = _sums(context[~common], *_followers(counts[~common]))
+        store.save_table("contexts", part, context[~common][at], _small_followers(*fields), *fields)
+        at, *fields = _sums(context[common], *_followers(counts[common]))
+        shared = context[common][at]
+        rows = [_packed(CONTEXTS, store.part(shared), shared, *fields)]
+        # Different words before the last two. Nothing precedes a text: its starts are counted.
+        pairs = _mixed(middle, last)
+        at, before = _sums(pairs, np.where(middle == end, counts, 1))
+        pairs, middle, last = pairs[at], middle[at], last[at]
+        often = vocabulary.often(middle)
+        rows.append(_packed(PAIRS, vocabulary.part(last[often]), middle[often], last[often],
+                            before[often]))
+        pairs, middle, last, before = (c[~often] for c in (pairs, middle, last, before))
+        store.save_table("pairs", part, pairs, _small_counts(before), before)
+        totals.append(_exact(before))
+        none = np.zeros_like(before)
+        words = np.concatenate([last, middle])
+        at, *fields = _sums(words, np.concatenate([none + 1, none]),
+                            *(np.concatenate([none, f]) for f in _followers(before)))
+        rows.append(_packed(WORDS, vocabulary.part(words[at]), words[at], *fields))
+        # The totals travel with any part that the next step sees for sure.
+        some = vocabulary.part(np.array([end], np.uint64))
+        rows.append(_packed(TOTALS, np.repeat(some, 2), *np.array(totals).T))
+        return pa.Table.from_batches(rows)
 
     return merge
 
 
-def _merge_words(parts: Parts):
+def _merge_shared(vocabulary: Vocabulary):
+    """Add up what the parts know of the same contexts, pairs and words."""
+    store = vocabulary.store
+
     def merge(table: pa.Table) -> pa.Table:
-        words, *fields = _sums(_flat(table, "word").view(np.uint64),
-                               *(_flat(table, name) for name in FIELDS))
-        part = table.column("part")[0].as_py()
-        parts.save("words-keys", part, words)
-        parts.save_counts("words-values", part, np.stack(fields, axis=1))
-        seen, contexts = fields[0] > 0, fields[1]
-        exact = _flat(table, "exact").reshape(-1, 4).sum(axis=0)
-        totals = [fields[0].sum(), seen.sum(), contexts.sum(), *exact,
-                  *((contexts == k).sum() for k in (1, 2, 3, 4)), (contexts > 2).sum()]
-        return pa.Table.from_arrays([pa.array([int(t)], pa.int64()) for t in totals], TOTALS)
+        part = table["part"][0].as_py()
+        contexts, *fields = _unpacked(table, CONTEXTS, 5)
+        at, *fields = _sums(contexts, *fields)
+        store.save_table("common-contexts", part, contexts[at].astype(np.uint64),
+                         _small_followers(*fields), *fields)
+        middle, last, before = _unpacked(table, PAIRS, 3)
+        pairs = _mixed(middle.astype(np.uint64), last.astype(np.uint64))
+        at, before = _sums(pairs, before)
+        middle, last = middle[at], last[at]
+        store.save_table("common-pairs", part, pairs[at], _small_counts(before), before)
+        start, stop = vocabulary.starts[part:part + 2]
+        words, *fields = _unpacked(table, WORDS, 1 + 1 + len(FOLLOWERS))
+        sums = np.zeros((1 + len(FOLLOWERS), stop - start), np.int64)
+        for row, values in zip(sums, fields):
+            row[words.astype(np.int64) - start] = 0
+            np.add.at(row, words.astype(np.int64) - start, values)
+        np.add.at(sums[0], last.astype(np.int64) - start, 1)
+        for name, values in zip(("contexts", *FOLLOWERS), sums):
+            store.save(f"word-{name}", part, values)
+        totals = np.stack(_unpacked(table, TOTALS, 4), axis=1).reshape(-1, 2, 4).sum(axis=0)
+        seen = sums[0]
+        named = dict(zip(TOTAL_NAMES, [
+            *totals[0], *(totals[1] + _exact(before)), *_exact(seen), (seen > 2).sum(), seen.sum()]))
+        at, *fields = _sums(middle, *_followers(before))
+        found = [(-1, name, int(n)) for name, n in named.items()]
+        for name, values in zip(FOLLOWERS, fields):
+            found += [(int(w), name, int(n)) for w, n in zip(middle[at], values)]
+        return pa.table([pa.array(c) for c in zip(*found)], ["word", "name", "n"])
 
     return merge
 
 
-TOTALS = ["tokens", "words", "pairs", "p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4", "w_more"]
-RUN_TOTALS = ["r1", "r2", "r3", "r4"]
+# Runs, pairs and words by how often they were counted: once to four times, and words more than
+# twice; at last all pairs.
+TOTAL_NAMES = ("r1", "r2", "r3", "r4", "p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4", "w_more",
+               "pairs")
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -343,89 +460,109 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     return 0.5, 1.0, 1.5
 
 
+def _interpolated(counts: np.ndarray, followers: np.ndarray, found: tuple[float, ...],
+                  lower: np.ndarray) -> np.ndarray:
+    """Discounted share of each count, and what the discounts leave for the ``lower`` level."""
+    taken = np.array([0, *found])
+    after = np.maximum(followers[:, 0], 1)
+    rest = np.where(followers[:, 0] > 0, followers[:, 1:] @ taken[1:] / after, 1.0)
+    return (counts - taken[np.minimum(counts, 3).astype(np.int8)]) / after + rest * lower
+
+
 @dataclass(frozen=True)
 class RunModel:
-    """A trained model: where its arrays are, and its totals."""
+    """A trained model: where its arrays are, its totals, and what follows frequent words."""
 
-    parts: Parts
+    vocabulary: Vocabulary
     totals: dict[str, int]
-
-    def score(self, texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
+    frequent: np.ndarray = field(repr=False)
+
+    def _words(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Different words before each word, and its FOLLOWERS."""
+        words = self.vocabulary
+        found = np.zeros((len(numbers), 1 + len(FOLLOWERS)))
+        known = np.flatnonzero(numbers < words.size)
+        for part, rows in _by_part(words.part(numbers[known])):
+            at = numbers[known[rows]].astype(np.int64) - words.starts[part]
+            for i, name in enumerate(("contexts", *FOLLOWERS)):
+                found[known[rows], i] = _mapped(words.store.path(f"word-{name}", part))[at]
+        often = words.often(numbers)
+        found[often, 1:] = self.frequent[np.searchsorted(words.frequent, numbers[often])]
+        return found[:, 0], found[:, 1:]
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, smoothed word score and model score (log10) of each text."""
-        t = self.totals
-        tokens, lengths = token_hashes(texts)
-        words, at = np.unique(tokens, return_inverse=True)
-        found = self.parts.find("words", self.parts.of_words(words), words).astype(float)
-        own = found[at]
-        # Probability of a word by the number of different words that it follows.
-        low = np.array([0, *discounts(t["w1"], t["w2"], t["w3"], t["w4"])])
-        kinds = max(t["pairs"], 1)
-        spare = low[1:] @ [t["w1"], t["w2"], t["w_more"]] / kinds if t["pairs"] else 1.0
-        contexts = own[:, 1]
-        lower = ((contexts - low[np.minimum(contexts, 3).astype(int)]) / kinds
-                 + spare / (t["words"] + 1))
-        # Probability after the word before, which is found among the tokens or is an end.
-        first = _previous(tokens)
-        before = np.concatenate([own[lengths[0] - 1:lengths[0]], own[:-1]])
-        keys = _pair_keys(first, tokens)
-        counts = self.parts.find("pairs", self.parts.of_pairs(first, keys), keys).astype(float)
-        high = np.array([0, *discounts(t["p1"], t["p2"], t["p3"], t["p4"])])
-        after = np.maximum(before[:, 2], 1)
-        share = (counts - high[np.minimum(counts, 3).astype(int)]) / after
-        rest = np.where(before[:, 2] > 0, before[:, 3:] @ high[1:] / after, 1.0)
-        after_one = share + rest * lower
-        # Probability after the two words before.
-        contexts, common = self.parts.contexts(tokens)
-        keys = _pair_keys(contexts, tokens)
-        counts = self.parts.find("runs", self.parts.of_runs(contexts, keys, common), keys
-                                 ).astype(float)
-        before = np.zeros((len(tokens), len(FOLLOWERS)))
-        for kind, rows in (("common", common), ("contexts", ~common)):
-            if rows.any():
-                before[rows] = self.parts.find(kind, self.parts.of_words(contexts[rows]),
-                                               contexts[rows])
-        high = np.array([0, *discounts(t["r1"], t["r2"], t["r3"], t["r4"])])
-        after = np.maximum(before[:, 0], 1)
-        share = (counts - high[np.minimum(counts, 3).astype(int)]) / after
-        rest = np.where(before[:, 0] > 0, before[:, 1:] @ high[1:] / after, 1.0)
-        base = (own[:, 0] + 0.1) / (t["tokens"] + 0.1 * (t["words"] + 1))
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        return (lengths, np.add.reduceat((own[:, 0] > 0).astype(np.int64), starts),
-                np.add.reduceat(np.log10(base), starts),
-                np.add.reduceat(np.log10(share + rest * after_one), starts))
+        t, words, store = self.totals, self.vocabulary, self.vocabulary.store
+        tokens, distinct, lengths = tokenize(texts)
+        numbers, counts = words.numbers(distinct)
+        base = np.log10((counts + 0.1) / (t["tokens"] + 0.1 * (words.size + 1)))
+        # Probability of a word by the number of different words before it.
+        contexts, followers = self._words(numbers)
+        kinds = np.array([[t["pairs"], t["w1"], t["w2"], t["w_more"]]], float)
+        lower = _interpolated(contexts, kinds, discounts(t["w1"], t["w2"], t["w3"], t["w4"]),
+                              np.float64(1 / (words.size + 1)))
+        # After the word before.
+        earlier, before = _before(tokens, distinct.index(END))
+        first, middle, last = numbers[earlier], numbers[before], numbers[tokens]
+        pairs, context = _mixed(middle, last), _mixed(first, middle)
+        often = words.often(numbers)[before]
+        found = np.zeros(len(tokens))
+        found[~often] = store.find("pairs", store.part(_mixed(middle[~often], np.uint64(0))),
+                                   pairs[~often], 1)[:, 0]
+        found[often] = store.find("common-pairs", words.part(last[often]), pairs[often], 1)[:, 0]
+        lower = _interpolated(found, followers[before],
+                              discounts(t["p1"], t["p2"], t["p3"], t["p4"]), lower[tokens])
+        # After the two words before.
+        runs = _mixed(context, last)
+        parts, common = words.places(first, middle, context, runs)
+        found = store.find("runs", parts, runs, 1)[:, 0]
+        followers = np.zeros((len(tokens), len(FOLLOWERS)))
+        followers[~common] = store.find("contexts", parts[~common], context[~common], 4)
+        followers[common] = store.find("common-contexts", store.part(context[common]),
+                                       context[common], 4)
+        model = _interpolated(found, followers, discounts(t["r1"], t["r2"], t["r3"], t["r4"]),
+                              lower)
+        starts = np.cumsum(lengths) - lengths
+        return (lengths, np.add.reduceat((counts > 0).astype(np.int64)[tokens], starts),
+                np.add.reduceat(base[tokens], starts), np.add.reduceat(np.log10(model), starts))
 
 
 def train(docs: DataFrame, text_column: str = "text", folder: str | None = None) -> RunModel:
     """Count all texts and write the model's arrays.
 
     ``folder`` must be reachable under the same path on every machine; it defaults to a new
-    one under the session's ``spark.checkpoint.dir``. NULL texts count as empty.
+    one under the session's ``spark.checkpoint.dir``. NULL texts count as empty, repeated rows
+    each count, and an empty table gives a model that knows no word.
     """
-    spark = docs.sparkSession
-    place = urlparse(folder or scratch_path(spark, "language-model"))
+    place = urlparse(folder or scratch_path(docs.sparkSession, "language-model"))
     if place.scheme not in ("", "file"):
         raise ValueError("the model's folder must be mounted on every machine, as its files "
                          "are mapped into memory")
     os.makedirs(place.path, exist_ok=True)
-    texts = docs.select(F.col(text_column).cast("binary").alias("text"))
-    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    parts = Parts(place.path, bits, _frequent_words(texts))
-    pairs = texts.mapInArrow(_count_pairs(parts), "part int, first array<long>, "
-                             "second array<long>, n array<int>")
-    words = pairs.groupBy("part").applyInArrow(_merge_pairs(parts), ", ".join(
-        ["part int", *(f"{c} array<long>" for c in ("word", *FIELDS, "exact"))]))
-    totals = words.groupBy("part").applyInArrow(
-        _merge_words(parts), ", ".join(f"{name} long" for name in TOTALS))
-    found = totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS])
-    runs = texts.mapInArrow(_count_runs(parts), "part int, context array<long>, "
-                            "key array<long>, n array<int>, common array<boolean>")
-    common = runs.groupBy("part").applyInArrow(_merge_runs(parts), ", ".join(
-        ["part int", *(f"{c} array<long>" for c in ("context", *FOLLOWERS, "exact"))]))
-    run_totals = common.groupBy("part").applyInArrow(
-        _merge_common(parts), ", ".join(f"{name} long" for name in RUN_TOTALS))
-    of_runs = run_totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name)
-                               for name in RUN_TOTALS])
-    return RunModel(parts, found.first().asDict() | of_runs.first().asDict())
+    texts = docs.select(F.col(text_column).cast("string").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + F.lit(1))).first()[0] or 0
+    store = Store(place.path, max(1, (size // PART_BYTES).bit_length()))
+    found = (texts.mapInArrow(_count_words(store), PACKED).groupBy("part")
+             .applyInArrow(_merge_words(store, size * FREQUENT),
+                           "part int, words long, tokens long, often array<long>").collect())
+    starts = np.zeros((1 << store.bits) + 1, np.int64)
+    for r in found:
+        starts[r.part + 1] = r.words
+    starts = np.cumsum(starts)
+    frequent = np.array(sorted(int(starts[r.part]) + at for r in found for at in r.often),
+                        np.uint64)
+    words = Vocabulary(store, starts, frequent, sum(r.tokens for r in found))
+    end = int(words.numbers([END])[0][0])
+    rows = (texts.mapInArrow(_count_runs(words), PACKED)
+            .groupBy("part").applyInArrow(_merge_runs(words, end), PACKED)
+            .groupBy("part").applyInArrow(_merge_shared(words), "word long, name string, n long")
+            .groupBy("word", "name").agg(F.sum("n").alias("n")).collect())
+    totals = dict.fromkeys(TOTAL_NAMES, 0) | {r.name: r.n for r in rows if r.word < 0}
+    after = np.zeros((len(frequent), len(FOLLOWERS)))
+    for r in rows:
+        if r.word >= 0:
+            after[np.searchsorted(frequent, np.uint64(r.word)), FOLLOWERS.index(r.name)] = r.n
+    return RunModel(words, totals | {"tokens": words.tokens}, after)
 
 
 def text_scores(text: Column, model: RunModel) -> Column:
@@ -435,21 +572,13 @@ def text_scores(text: Column, model: RunModel) -> Column:
     have the end only. Unknown words get the share that smoothing sets aside.
     """
     names = ["n_tokens", "n_known", "base_score", "score"]
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def scores(texts: pa.Array) -> pa.Array:
-        found, block, size = [], [], 0
-        for text in texts.to_pylist():
-            block.append(text)
-            size += len(text or b"") // 6 + 1
-            if size >= SCORE_TOKENS:
-                found.append(model.score(block))
-                block, size = [], 0
-        if block:
-            found.append(model.score(block))
+        found = [model.score(block) for block in _blocks(iter([texts]), SCORE_BYTES)]
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 4
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         return pa.StructArray.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)],
                                           names)
 
-    return scores.asNondeterministic()(text.cast("binary"))
+    return scores.asNondeterministic()(text.cast("string"))

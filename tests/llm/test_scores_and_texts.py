@@ -88,7 +88,11 @@ def test_language_model_matches_counting_by_hand(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
     model = ngrams.train(docs)
     lines = [(t or "").lower().split() + ["\n"] for t in texts]
-    pairs = Counter(p for w in lines for p in zip(["\n"] + w, w))
+    runs = Counter(r for w in lines for r in zip(["\n", "\n"] + w, ["\n"] + w, w))
+    # Different words before each pair; nothing stands before a text, so its starts are counted.
+    pairs = Counter()
+    for (_, before, word), n in runs.items():
+        pairs[before, word] += n if before == "\n" else 1
     words = Counter(w for line in lines for w in line)
     follows = Counter(w for _, w in pairs)
     discount = lambda counts: (0, *ngrams.discounts(*(list(counts).count(k) for k in (1, 2, 3, 4))))
@@ -103,7 +107,6 @@ def test_language_model_matches_counting_by_hand(spark):
         total, n = sum(after.values()), after.get(word, 0)
         return (n - high[min(n, 3)] + sum(high[min(m, 3)] for m in after.values()) * lower) / total
 
-    runs = Counter(r for w in lines for r in zip(["\n", "\n"] + w, ["\n"] + w, w))
     top = discount(runs.values())
 
     def after_two(earlier: str, before: str, word: str) -> float:
@@ -126,15 +129,45 @@ def test_language_model_matches_counting_by_hand(spark):
             for a, b, w in zip(["\n", "\n"] + line, ["\n"] + line, line)))
 
 
-def test_counts_beyond_32_bits_are_kept(tmp_path):
-    many, parts = 5_000_000_000, ngrams.Parts(str(tmp_path), 1, ())
-    one = np.array([7], dtype=np.uint64)
-    table = pa.table({"part": [0], "first": [[7]], "second": [[7]], "n": [[many]]})
-    words = ngrams._merge_pairs(parts)(table)
-    ngrams._merge_words(parts)(words)
-    key = ngrams._pair_keys(one, one)
-    assert parts.find("pairs", np.array([0]), key).tolist() == [many]
-    assert parts.find("words", np.array([0]), one)[0, 0] == many
+def test_frequent_words_change_no_score(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", [40, 20, 9, 5, 3, 2, 1, 1], k=draw.randrange(40)))
+             for _ in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    found = []
+    for share, part in ((1.0, 10**9), (0.02, 500), (0.0, 500)):  # no word, some, and all of them
+        monkeypatch.setattr(ngrams, "FREQUENT", share)
+        monkeypatch.setattr(ngrams, "PART_BYTES", part)
+        model = ngrams.train(docs.repartition(3))
+        scores = docs.select("id", ngrams.text_scores(F.col("text"), model).alias("s"))
+        found.append([r.s.score for r in scores.orderBy("id").collect()])
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
+def test_counts_of_any_size_are_kept(tmp_path):
+    store, draw = ngrams.Store(str(tmp_path), 1), np.random.default_rng(3)
+    keys = draw.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    counts = draw.choice([1, 2, 254, 255, 256, 5_000_000_000], len(keys))
+    store.save_table("pairs", 0, keys, ngrams._small_counts(counts), counts)
+    parts = np.zeros(len(keys), np.int32)
+    assert (store.find("pairs", parts, keys, 1)[:, 0] == counts).all()
+    assert not store.find("pairs", parts, keys + np.uint64(1), 1).any()
+
+
+def test_tokens_are_words_and_ends():
+    texts = ["One  TWO\x0bone", None, "", " \n ", "\u00c9a\u00a0b\x1cc\u2003d \r\n", "x\x00 "]
+    tokens, words, lengths = ngrams.tokenize(pa.array(texts))
+    expected = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    assert [words[i] for i in tokens] == sum(expected, [])
+    assert lengths.tolist() == [len(e) for e in expected]
+    blocks = ngrams._blocks(iter([pa.array(texts), pa.array([], pa.string()), pa.array(texts)]), 9)
+    assert pa.concat_arrays(list(blocks)).to_pylist() == texts * 2
+
+
+def test_runs_of_a_large_vocabulary_are_counted_alike():
+    tokens = np.random.default_rng(1).integers(0, 5, 400).astype(np.int32)
+    packed, sorted_ = (ngrams.distinct_runs(tokens, 0, n) for n in (5, ngrams.PACKED_WORDS + 1))
+    assert all((a == b).all() for a, b in zip(packed, sorted_))
 
 
 def test_text_counts():
