@@ -22,6 +22,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -137,14 +138,13 @@ def _packed(kind: int, parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatc
     order = np.argsort(parts, kind="stable")
     parts = parts[order]
     edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])) if len(parts) else []
-    table = pa.record_batch([pa.array(c[order]) for c in columns],
-                            [str(i) for i in range(len(columns))])
+    table = pa.table([pa.array(c[order]) for c in columns], [str(i) for i in range(len(columns))])
     rows = []
     for start, stop in zip(edges, [*edges[1:], len(parts)]):
         sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, table.schema, options=options) as out:
-            out.write_batch(table.slice(start, stop - start))
+        pq.write_table(table.slice(start, stop - start), sink, compression="zstd",
+                       use_dictionary=False, write_statistics=False,
+                       column_encoding=dict.fromkeys(table.column_names, "BYTE_STREAM_SPLIT"))
         rows.append(sink.getvalue().to_pybytes())
     return pa.record_batch([pa.array(parts[edges] if len(parts) else [], pa.int32()),
                             pa.array([kind] * len(rows), pa.int32()), pa.array(rows, pa.binary())],
@@ -157,7 +157,7 @@ PACKED = "part int, kind int, data binary"
 def _unpacked(table: pa.Table, kind: int, width: int) -> list[np.ndarray]:
     """The columns of all rows of a kind."""
     rows = table.filter(pc.equal(table["kind"], kind))["data"]
-    found = [pa.ipc.open_stream(row.as_buffer()).read_all() for row in rows]
+    found = [pq.read_table(pa.BufferReader(row.as_buffer())) for row in rows]
     if not found:
         return [np.zeros(0, np.int64)] * width
     whole = pa.concat_tables(found)
@@ -266,7 +266,7 @@ def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 @cache
 def _mapped(path: str) -> np.ndarray | None:
     """An array of the shared folder, mapped into memory; None if its part is empty."""
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    return np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
 
 
 @dataclass(frozen=True)
@@ -305,16 +305,14 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.frequent, numbers), len(self.frequent) - 1)
         return self.frequent[at] == numbers
 
-    def places(self, first: np.ndarray, middle: np.ndarray, context: np.ndarray,
-               run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part of each run, and whether its first two words are both frequent.
+    def places(self, first_often: np.ndarray, often: np.ndarray, middle: np.ndarray,
+               context: np.ndarray, run: np.ndarray) -> np.ndarray:
+        """Part of each run, by which of its first two words are frequent.
 
         The middle word decides; if it is frequent the first two do, and if both are, all three.
         """
-        often = self.often(middle)
-        common = often & self.often(first)
         alone = _mixed(middle, np.uint64(0))
-        return self.store.part(np.where(common, run, np.where(often, context, alone))), common
+        return self.store.part(np.where(often, np.where(first_often, run, context), alone))
 
 
 def _count_words(store: Store):
@@ -357,8 +355,10 @@ def _count_runs(vocabulary: Vocabulary):
             rank[order] = np.arange(len(words), dtype=np.int32)
             *runs, counts = distinct_runs(rank[tokens], rank[words.index(END)], len(words))
             first, middle, last = (numbers[order][r.astype(np.int64)] for r in runs)
+            often = vocabulary.often(numbers[order])
             context = _mixed(first, middle)
-            parts, _ = vocabulary.places(first, middle, context, _mixed(context, last))
+            parts = vocabulary.places(*(often[r.astype(np.int64)] for r in runs[:2]), middle,
+                                      context, _mixed(context, last))
             yield _packed(0, parts, *(r.astype(kind) for r in (first, middle, last)), counts)
 
     return count
@@ -505,7 +505,8 @@ class RunModel:
         earlier, before = _before(tokens, distinct.index(END))
         first, middle, last = numbers[earlier], numbers[before], numbers[tokens]
         pairs, context = _mixed(middle, last), _mixed(first, middle)
-        often = words.often(numbers)[before]
+        frequent = words.often(numbers)
+        often = frequent[before]
         found = np.zeros(len(tokens))
         found[~often] = store.find("pairs", store.part(_mixed(middle[~often], np.uint64(0))),
                                    pairs[~often], 1)[:, 0]
@@ -514,7 +515,8 @@ class RunModel:
                               discounts(t["p1"], t["p2"], t["p3"], t["p4"]), lower[tokens])
         # After the two words before.
         runs = _mixed(context, last)
-        parts, common = words.places(first, middle, context, runs)
+        common = often & frequent[earlier]
+        parts = words.places(common, often, middle, context, runs)
         found = store.find("runs", parts, runs, 1)[:, 0]
         followers = np.zeros((len(tokens), len(FOLLOWERS)))
         followers[~common] = store.find("contexts", parts[~common], context[~common], 4)
