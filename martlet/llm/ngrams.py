@@ -354,12 +354,14 @@ def _count_runs(vocabulary: Vocabulary):
             rank = np.empty(len(words), np.int32)
             rank[order] = np.arange(len(words), dtype=np.int32)
             *runs, counts = distinct_runs(rank[tokens], rank[words.index(END)], len(words))
-            first, middle, last = (numbers[order][r.astype(np.int64)] for r in runs)
-            often = vocabulary.often(numbers[order])
+            numbers = numbers[order].astype(kind)
+            first, middle, last = (numbers[r.astype(np.int64)] for r in runs)
+            often = vocabulary.often(numbers)
             context = _mixed(first, middle)
             parts = vocabulary.places(*(often[r.astype(np.int64)] for r in runs[:2]), middle,
                                       context, _mixed(context, last))
-            yield _packed(0, parts, *(r.astype(kind) for r in (first, middle, last)), counts)
+            del runs, context
+            yield _packed(0, parts, first, middle, last, counts)
 
     return count
 
@@ -370,12 +372,10 @@ def _merge_runs(vocabulary: Vocabulary, end: int):
     def merge(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
         first, middle, last, counts = _unpacked(table, 0, 4)
-        first, middle, last = (c.astype(np.uint64) for c in (first, middle, last))
+        at, counts = _sums(_mixed(_mixed(first, middle), last), counts)
+        first, middle, last = first[at], middle[at], last[at]
         context = _mixed(first, middle)
-        keys = _mixed(context, last)
-        at, counts = _sums(keys, counts)
-        first, middle, last, context, keys = (c[at] for c in (first, middle, last, context, keys))
-        store.save_table("runs", part, keys, _small_counts(counts), counts)
+        store.save_table("runs", part, _mixed(context, last), _small_counts(counts), counts)
         totals = [_exact(counts)]
         # What follows the first two words.
         common = vocabulary.often(middle) & vocabulary.often(first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -55,6 +56,21 @@ def test_quality_scores(spark, odd_dir, docs):
     assert sum(g > p for g in good for p in poor) > 0.9 * len(good) * len(poor)
 
 
+def test_language_model_scores(spark, odd_dir, docs):
+    rows = queries.language_model_scores(spark, odd_dir).collect()
+    lines = [(i, [*t.encode().lower().split(), b"\n"]) for i, t in docs]
+    counts = Counter(w for i, line in lines if crc(i) % 10 for w in line)
+    total = sum(counts.values())
+    share = lambda word: math.log10((counts[word] + 0.1) / (total + 0.1 * (len(counts) + 1)))
+    expected = sorted((str(i), len(line), sum(w in counts for w in line), sum(map(share, line)))
+                      for i, line in lines)
+    found = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score) for r in rows)
+    assert [f[:3] for f in found] == [e[:3] for e in expected]
+    assert [f[3] for f in found] == pytest.approx([e[3] for e in expected])
+    assert all(r.held_out == (crc(r.doc_id) % 10 == 0) and r.train_tokens == total
+               and r.score < 0 for r in rows)
+
+
 def test_document_shards(spark, odd_dir, docs):
     rows = queries.document_shards(spark, odd_dir).collect()
     assert len(rows) == len(docs) and {r.shard for r in rows} <= set(range(40))
