@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,5 +61,8 @@ def completion_forecast(activity: DataFrame, at: dt.datetime, until: dt.datetime
     if learned < 2:
         return now.select(*KEYS, F.lit(0.5).alias("probability"))
     model = LogisticRegression(regParam=1e-4).fit(vectors.transform(known))
-    chance = vector_to_array("probability")[1]
-    return model.transform(vectors.transform(now)).select(*KEYS, chance.alias("probability"))
+    # Only the fitted numbers go to the tasks: the model itself holds on to the session.
+    odds = F.lit(float(model.intercept))
+    for feature, weight in zip(FEATURES, model.coefficients.toArray()):
+        odds += F.col(feature) * float(weight)
+    return now.select(*KEYS, (1 / (1 + F.exp(-odds))).alias("probability"))

@@ -11,6 +11,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martlet.operators.accounts import unexpired_sessions
@@ -273,3 +274,28 @@ def test_forecast_without_completions_to_learn_from(spark):
         rows, "username string, lesson_id string, seq long, ts timestamp_ntz, action string")
     found = completion_forecast(activity, dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1))
     assert [tuple(r) for r in found.collect()] == [("ada", "l1", 0.5)]
+
+
+def _two_months_of_lessons(spark):
+    """Made-up log: busy learners complete their lesson in April, others leave it open."""
+    rows = []
+    for learner in range(40):
+        busy = learner % 2
+        days = range(1, 29, 2 if busy else 9)
+        rows += [(f"u{learner}", "l1", dt.datetime(2026, 3, day, 8), "query_executed") for day in days]
+        if busy and learner % 10 != 1:
+            rows.append((f"u{learner}", "l1", dt.datetime(2026, 4, 9), "lesson_completed"))
+        rows.append((f"u{learner}", "l2", dt.datetime(2026, 4, 10 + busy), "query_executed"))
+    return spark.createDataFrame(
+        [(*row, seq) for seq, row in enumerate(rows)],
+        "username string, lesson_id string, ts timestamp_ntz, action string, seq long")
+
+
+def test_forecast_in_a_session_that_observed_a_table(spark):
+    activity = _two_months_of_lessons(spark)
+    activity.observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
+    found = completion_forecast(activity, dt.datetime(2026, 4, 1), dt.datetime(2026, 5, 1))
+    assert found.count() == len(found.collect()) == 40
+    found = completion_forecast(activity, dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 31))
+    chances = {(r.username, r.lesson_id): r.probability for r in found.collect()}
+    assert len(chances) == 64 and chances["u1", "l1"] > chances["u0", "l1"]
