@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martlet.operators.accounts import unexpired_sessions
 from martlet.operators.export import learner_documents
-from martlet.operators.forecast import completion_forecast
+from martlet.operators.forecast import completion_forecast, lesson_counts
 from martlet.operators.progress import progress_history
 from martlet.operators.retention import weekly_retention
 from martlet.operators.runs import run_failure_causes
@@ -299,3 +299,16 @@ def test_forecast_in_a_session_that_observed_a_table(spark):
     found = completion_forecast(activity, dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 31))
     chances = {(r.username, r.lesson_id): r.probability for r in found.collect()}
     assert len(chances) == 64 and chances["u1", "l1"] > chances["u0", "l1"]
+
+
+def test_forecast_shuffles_the_log_once_and_ignores_copies(spark):
+    activity = _two_months_of_lessons(spark)
+    moments = {"then": dt.datetime(2026, 4, 1), "now": dt.datetime(2026, 5, 1)}
+    counts = lesson_counts(activity.union(activity), moments)
+    rows = {(r.username, r.lesson_id): r for r in counts.collect()}
+    assert rows["u3", "l1"].asDict() == {
+        "username": "u3", "lesson_id": "l1", "first": dt.datetime(2026, 3, 1, 8), "n_then": 14,
+        "n_now": 15, "days_then": 14, "days_now": 15, "done_then": False, "done_now": True,
+        "of_learner_then": 14, "of_learner_now": 16}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "seq" in line for line in plan.splitlines()) <= 1
