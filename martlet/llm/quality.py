@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -127,18 +128,25 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(length > 0, length, 1)
 
 
-def _latent_axes(rows: np.ndarray) -> np.ndarray:
-    """The main right singular vectors, by repeated multiplication of a fixed random start."""
-    size = min(DIMENSIONS, *rows.shape)
-    found = np.random.default_rng(0).standard_normal((rows.shape[1], 2 * size))
+def _latent_axes(blocks: Callable[[], Iterable[np.ndarray]], n_rows: int) -> np.ndarray:
+    """The main right singular vectors, by repeated multiplication of a fixed random start.
+
+    ``blocks`` gives the rows block by block, anew for each pass.
+    """
+    size = min(DIMENSIONS, n_rows, COLUMNS)
+    found = np.random.default_rng(0).standard_normal((COLUMNS, 2 * size))
     for _ in range(8):
-        found, _ = np.linalg.qr(rows.T @ (rows @ found))
-    _, _, turned = np.linalg.svd(rows @ found, full_matrices=False)
+        found, _ = np.linalg.qr(sum(b.T @ (b @ found) for b in blocks()))
+    _, _, turned = np.linalg.svd(np.concatenate([b @ found for b in blocks()]), full_matrices=False)
     return np.ascontiguousarray((found @ turned.T)[:, :size], dtype=np.float32)
 
 
 def fit(counted: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> NeighbourModel:
-    """Fit the latent space on labelled documents."""
+    """Fit the latent space on labelled documents.
+
+    Only a block of documents at a time has a number for every column; together they would take
+    hundreds of megabytes.
+    """
     in_docs = np.zeros(COLUMNS, dtype=np.int64)
     for columns, _ in counted:
         in_docs[columns] += 1
@@ -148,10 +156,14 @@ def fit(counted: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> Neig
     model = NeighbourModel(weights, np.zeros((COLUMNS, 0), np.float32),
                            np.zeros((len(labels), 0), np.float32), known,
                            float(known.mean()) if len(known) else 0.5)
+
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, len(counted), BLOCK_DOCS):
+            yield model.rows(counted[start:start + BLOCK_DOCS])
+
     if len(labels):
-        rows = model.rows(counted)
-        model.axes = _latent_axes(rows)
-        model.vectors = _unit(rows @ model.axes)
+        model.axes = _latent_axes(blocks, len(counted))
+        model.vectors = _unit(np.concatenate([b @ model.axes for b in blocks()]))
     return model
 
 
@@ -178,9 +190,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     rows = (docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
             .join(F.broadcast(chosen), "_id")
             .select("_id", "_label", terms_of(F.col("_text").cast("binary")).alias("found"))
-            .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_rows).collect())
-    return fit([(np.array(r.found.terms, dtype=np.int64), np.array(r.found.counts))
-                for r in rows], [r._label for r in rows])
+            .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_rows)
+            .select("_label", "found.terms", "found.counts").toArrow().combine_chunks())
+    # Arrow keeps the numbers packed; as Python objects they would take several times the memory.
+    counted = [(r.values.to_numpy(), n.values.to_numpy())
+               for terms, counts in zip(rows["terms"].chunks, rows["counts"].chunks)
+               for r, n in zip(terms, counts)]
+    return fit(counted, rows["_label"].to_pylist())
 
 
 def quality_score(text: Column, model: NeighbourModel, spark,

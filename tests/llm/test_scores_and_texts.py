@@ -6,6 +6,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,18 @@ def test_halves_are_swapped_with_the_next_id(spark):
                             for i, t in rows if i == after[r.id]}
 
 
+def test_fitting_quality_never_holds_a_number_for_every_column():
+    draw = np.random.default_rng(1)
+    counted = [(np.sort(draw.choice(quality.COLUMNS, 20, replace=False)), np.ones(20, dtype=int))
+               for _ in range(6000)]
+    tracemalloc.start()
+    model = quality.fit(counted, [i % 2 for i in range(6000)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.vectors.shape == (6000, quality.DIMENSIONS)
+    assert peak < 6000 * quality.COLUMNS * 4
+
+
 def test_language_model_matches_counting_by_hand(spark):
     texts = ["the cat sat", "The cat ran on", "a dog sat", None, "the dog ran ran ran", ""]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
