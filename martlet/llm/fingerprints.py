@@ -144,17 +144,20 @@ def halves_swapped(docs: DataFrame, id_column: str = "doc_id", text_column: str
     The next document is that of the next greater id; where several share it, the smallest of
     their starts is used. Returns ``id, next_id, text, edited``.
     """
-    rows = docs.select(F.col(id_column).alias("id"),
-                       F.coalesce(text_column, F.lit("")).alias("text"))
+    # A struct equals another with the same id, NULL too. As a plain key, which null-safe equality is
+    # not, it lets the starts stay where they were grouped for the last join.
+    key = lambda column: F.struct(F.col(column).alias("id"))
+    rows = docs.select(key(id_column).alias("key"), F.coalesce(text_column, F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    wanted = (rows.groupBy("id").agg(F.max(half).alias("most"))
-              .join(next_ids(docs, id_column).withColumnRenamed("id", "of"),
-                    F.col("id").eqNullSafe(F.col("of"))).select("of", "next_id", "most"))
+    wanted = (rows.groupBy("key").agg(F.max(half).alias("most"))
+              .join(next_ids(docs, id_column).select(key("id").alias("of"),
+                                                     key("next_id").alias("next")),
+                    F.col("key") == F.col("of")).select("of", "next", "most"))
     wanted = stored(wanted, "next-documents")
-    starts = (rows.join(wanted, F.col("id").eqNullSafe(F.col("next_id")))
-              .select("of", "next_id", F.substring("text", F.lit(1), F.col("most")).alias("start"))
-              .groupBy("of", "next_id").agg(F.min("start").alias("start")))
-    return rows.join(starts, F.col("id").eqNullSafe(F.col("of"))).select(
-        "id", "next_id", "text",
+    starts = (rows.join(wanted, F.col("key") == F.col("next"))
+              .select("of", "next", F.substring("text", F.lit(1), F.col("most")).alias("start"))
+              .groupBy("of").agg(F.min("next").alias("next"), F.min("start").alias("start")))
+    return rows.join(starts, F.col("key") == F.col("of")).select(
+        F.col("key")["id"].alias("id"), F.col("next")["id"].alias("next_id"), "text",
         F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                  F.substring("start", F.lit(1), half)).alias("edited"))

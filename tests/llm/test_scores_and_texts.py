@@ -84,6 +84,18 @@ def test_halves_are_swapped_with_the_next_id(spark):
                             for i, t in rows if i == after[r.id]}
 
 
+def test_halves_are_swapped_with_one_shuffle_of_the_starts(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # join as large tables do
+    try:
+        found = fingerprints.halves_swapped(documents(spark, 80))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # The texts for either join, the next documents and the starts.
+    assert plan.count("Exchange hashpartitioning") == 4, plan
+
+
 def test_fitting_quality_never_holds_a_number_for_every_column():
     draw = np.random.default_rng(1)
     counted = [(np.sort(draw.choice(quality.COLUMNS, 20, replace=False)), np.ones(20, dtype=int))
